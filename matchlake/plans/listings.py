@@ -88,3 +88,39 @@ def listing_coverage(players: DataFrame, pages: DataFrame) -> DataFrame:
         F.coalesce(F.col("ids_listed"), F.lit(0)).cast("bigint").alias("ids_listed"),
         F.coalesce(complete, F.lit(False)).alias("complete"),
         F.col("_first_fail.status").alias("failed_status"))
+
+
+# Reference SQL (DuckDB, tables as views) for the listing views above.
+
+_RANKED = "status = 200 AND queue = 420 AND type = 'ranked'"
+_STRING_ARRAY = ("coalesce(CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN coalesce(list_bool_and("
+                 "list_transform(json_extract(body, '$[*]'), lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), true) END, false)")
+LISTED_SQL = f"""listed AS (
+  SELECT puuid, matchId, start, CAST(position AS INTEGER) AS position, fetched_at FROM (
+    SELECT puuid, start, fetched_at, unnest(json_extract_string(body, '$[*]')) AS matchId,
+           unnest(range(CAST(json_array_length(body) AS BIGINT))) AS position
+    FROM id_page_response WHERE {_RANKED} AND {_STRING_ARRAY}) WHERE matchId IS NOT NULL)"""
+
+RANKED_LISTING_PAGES_SQL = f"""
+SELECT puuid, start, fetched_at,
+       CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN CAST(json_array_length(body) AS INTEGER) END END AS n_ids
+FROM id_page_response WHERE {_RANKED}"""
+
+EXPLODE_ID_PAGES_SQL = f"WITH {LISTED_SQL} SELECT * FROM listed"
+
+MATCH_OWNER_SQL = f"""WITH {LISTED_SQL}
+SELECT matchId, min(puuid) AS owner, count(DISTINCT puuid) AS listers FROM listed
+WHERE puuid IN (SELECT puuid FROM player) GROUP BY matchId"""
+
+NEW_MATCH_IDS_SQL = f"""WITH {LISTED_SQL}
+SELECT DISTINCT puuid, matchId FROM listed
+WHERE matchId NOT IN (SELECT matchId FROM match_id WHERE matchId IS NOT NULL)"""
+
+SHARED_MATCH_IDS_SQL = """
+SELECT matchId, count(*) AS rows, count(DISTINCT puuid) AS owners FROM match_id
+WHERE matchId IS NOT NULL GROUP BY matchId HAVING count(*) > 1"""
+
+DISCOVER_MATCH_IDS_SQL = f"""WITH {LISTED_SQL}
+SELECT min(puuid) AS puuid, matchId FROM listed
+WHERE puuid IN (SELECT puuid FROM player) AND matchId NOT IN (SELECT matchId FROM match_id WHERE matchId IS NOT NULL)
+GROUP BY matchId"""

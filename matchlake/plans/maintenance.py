@@ -67,13 +67,16 @@ def export_by_patch(spark: SparkSession, facts: DataFrame, out_path: str) -> Dat
     Counts are taken from the written folder, so they are the rows that landed.
     """
     facts.select(*FACT_COLUMN_NAMES).write.mode("errorifexists").partitionBy("gameVersion").parquet(out_path)
-    written = spark.read.parquet(out_path)
-    return written.groupBy("gameVersion").agg(F.count("*").alias("rows"))
+    return read_export(spark, out_path).groupBy("gameVersion").agg(F.count("*").alias("rows"))
 
 
 def read_export(spark: SparkSession, out_path: str) -> DataFrame:
-    """Read an export folder back with the fact table's columns and order."""
-    return spark.read.parquet(out_path).select(*FACT_COLUMN_NAMES)
+    """Read an export folder back with the fact table's columns, order and types.
+
+    The declared schema keeps ``gameVersion`` a string; inferred partition types would read
+    ``15.10`` as the number 15.1.
+    """
+    return spark.read.schema(FACT_SCHEMA).parquet(out_path).select(*FACT_COLUMN_NAMES)
 
 
 def _violation_rules() -> list[tuple[str, Column]]:
@@ -110,3 +113,27 @@ def validate_match_facts(spark: SparkSession, facts: DataFrame, quarantine_path:
     """Quarantine violating fact rows with their rule; return ``matchId, puuid, rule``."""
     fact_violations(facts).write.mode("errorifexists").parquet(quarantine_path)
     return spark.read.parquet(quarantine_path).select("matchId", "puuid", "rule")
+
+
+# Reference SQL (DuckDB, tables as views) for the export report and the fact rules above.
+
+EXPORT_FACTS_BY_PATCH_SQL = "SELECT gameVersion, count(*) AS rows FROM match_fact GROUP BY gameVersion"
+
+
+def _validate_sql() -> str:
+    bigints = [f.name for f in FACT_SCHEMA.fields
+               if f.dataType.simpleString() == "bigint" and f.name not in FEAT_FIELDS]
+    negative = " OR ".join(f"coalesce({c} < 0, false)" for c in bigints)
+    feat = " OR ".join(f"coalesce({c} NOT IN (-1, 0, 1, 2), false)" for c in FEAT_FIELDS)
+    return f"""SELECT matchId, puuid, rule FROM (
+  SELECT matchId, puuid, CASE
+    WHEN matchId IS NULL OR matchId = '' OR puuid IS NULL OR puuid = '' THEN 'key'
+    WHEN NOT coalesce(teamId IN (100, 200), false) THEN 'team'
+    WHEN NOT coalesce(regexp_full_match(gameVersion, '[0-9]+\\.[0-9]+'), false) THEN 'version'
+    WHEN {negative} THEN 'negative'
+    WHEN {feat} THEN 'feat'
+    WHEN win IS NULL THEN 'null_win' END AS rule
+  FROM match_fact) WHERE rule IS NOT NULL"""
+
+
+VALIDATE_MATCH_FACTS_SQL = _validate_sql()

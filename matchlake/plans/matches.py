@@ -137,3 +137,64 @@ def load_summary(match_ids: DataFrame, facts: DataFrame, responses: DataFrame) -
         F.count_distinct(F.when(F.col("has_doc"), F.col("matchId"))).alias("usable_ids"),
         F.coalesce(F.sum("n_facts"), F.lit(0)).cast("bigint").alias("facts"),
         F.count_if(F.col("n_facts") == 0).alias("unresolved_pairs"))
+
+
+# Reference SQL (DuckDB, tables as views) for the document views above.
+
+_USABLE = "(status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false))"
+DOCUMENTS_SQL = f"""docs AS (
+  SELECT matchId, fetched_at, body FROM (
+    SELECT matchId, fetched_at, body, row_number() OVER (PARTITION BY matchId ORDER BY fetched_at, body) AS rn
+    FROM match_response WHERE {_USABLE}) WHERE rn = 1)"""
+
+DAILY_MATCH_COUNTS_SQL = f"""WITH c AS (
+  SELECT matchId, CASE WHEN {_USABLE} THEN
+           TRY_CAST(json_extract_string(body, '$.info.gameCreation') AS BIGINT) END AS created
+  FROM match_response),
+d AS (
+  SELECT matchId, min(DATE '1970-01-01' + CAST(floor(created / 86400000) AS INTEGER)) AS day
+  FROM c WHERE created IS NOT NULL GROUP BY matchId)
+SELECT day, count(*) AS matches FROM d GROUP BY day"""
+
+PATCH_VERSIONS_SQL = f"""WITH {DOCUMENTS_SQL}, v AS (
+  SELECT matchId, json_extract_string(body, '$.info.gameVersion') AS game_version FROM docs)
+SELECT matchId, game_version,
+       CASE WHEN length(game_version) - length(replace(game_version, '.', '')) < 2 THEN game_version
+            ELSE split_part(game_version, '.', 1) || '.' || split_part(game_version, '.', 2) END AS patch
+FROM v"""
+
+LATE_DOCUMENTS_SQL = f"""WITH {DOCUMENTS_SQL}, t AS (
+  SELECT matchId, fetched_at, TRY_CAST(json_extract_string(body, '$.info.gameEndTimestamp') AS BIGINT) AS end_ms
+  FROM docs)
+SELECT matchId, make_timestamp(end_ms * 1000) AS game_end, fetched_at,
+       (epoch_us(fetched_at) / 1000.0 - end_ms) / 3600000.0 AS delay_hours
+FROM t WHERE end_ms IS NOT NULL AND (epoch_us(fetched_at) / 1000.0 - end_ms) / 3600000.0 > 168"""
+
+MISSING_PARTICIPANTS_SQL = f"""WITH {DOCUMENTS_SQL}, p AS (
+  SELECT DISTINCT puuid, matchId FROM match_id),
+parts AS (
+  SELECT matchId, coalesce(json_array_length(body, '$.info.participants'), 0) AS n,
+         json_extract_string(body, '$.info.participants[*].puuid') AS ids FROM docs)
+SELECT p.puuid, p.matchId, CAST(parts.n AS INTEGER) AS n_participants FROM p JOIN parts USING (matchId)
+WHERE p.puuid IS NULL OR NOT coalesce(list_contains(parts.ids, p.puuid), false)"""
+
+PARSE_MATCH_DOCUMENTS_SQL = f"""
+SELECT matchId, fetched_at, status, ({_USABLE}) IS TRUE AS usable,
+       CASE WHEN {_USABLE} THEN json_extract_string(body, '$.metadata.matchId') END AS doc_match_id,
+       CASE WHEN {_USABLE} THEN json_extract_string(body, '$.metadata.matchId') IS NOT DISTINCT FROM matchId END AS id_matches,
+       CASE WHEN {_USABLE} THEN CAST(coalesce(json_array_length(body, '$.info.participants'), 0) AS INTEGER) END AS n_participants,
+       CASE WHEN {_USABLE} THEN CAST(coalesce(json_array_length(body, '$.info.teams'), 0) AS INTEGER) END AS n_teams,
+       CASE WHEN {_USABLE} THEN make_timestamp(TRY_CAST(json_extract_string(body, '$.info.gameCreation') AS BIGINT) * 1000) END AS game_creation
+FROM match_response"""
+
+LOAD_SUMMARY_SQL = f"""WITH {DOCUMENTS_SQL}, pending AS (
+  SELECT m.puuid, m.matchId FROM match_id m WHERE NOT EXISTS (
+    SELECT 1 FROM match_fact f WHERE f.puuid IS NOT DISTINCT FROM m.puuid AND f.matchId IS NOT DISTINCT FROM m.matchId)),
+o AS (
+  SELECT p.matchId, d.matchId IS NOT NULL AS has_doc,
+         p.matchId IN (SELECT matchId FROM match_response) AS fetched,
+         coalesce(len(list_filter(json_extract_string(d.body, '$.info.participants[*].puuid'), lambda x: x = p.puuid)), 0) AS n
+  FROM pending p LEFT JOIN docs d USING (matchId))
+SELECT count(*) AS pending_pairs, count(DISTINCT matchId) FILTER (WHERE fetched) AS fetched_ids,
+       count(DISTINCT matchId) FILTER (WHERE has_doc) AS usable_ids, coalesce(sum(n), 0)::BIGINT AS facts,
+       count(*) FILTER (WHERE n = 0) AS unresolved_pairs FROM o"""

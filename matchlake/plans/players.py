@@ -86,3 +86,30 @@ def merged_players(players: DataFrame, account_responses: DataFrame) -> DataFram
         "puuid",
         F.when(looked_up, F.col("n_gameName")).otherwise(F.col("s_gameName")).alias("gameName"),
         F.when(looked_up, F.col("n_tagLine")).otherwise(F.col("s_tagLine")).alias("tagLine"))
+
+
+# Reference SQL (DuckDB, tables as views) for the player views above whose keys need no
+# Unicode case mapping.
+
+ROUTE_PLAYER_REGION_SQL = """
+SELECT r.request_id, r.platform, coalesce(p.region, 'americas') AS region
+FROM player_request r LEFT JOIN platform_region p ON lower(trim(r.platform)) = lower(trim(p.platform))"""
+
+PARSE_ACCOUNT_RESPONSES_SQL = """
+SELECT request_id, fetched_at, json_extract_string(body, '$.gameName') AS gameName,
+       json_extract_string(body, '$.tagLine') AS tagLine, json_extract_string(body, '$.puuid') AS puuid
+FROM account_response
+WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+  AND json_extract_string(body, '$.puuid') IS NOT NULL AND json_extract_string(body, '$.gameName') IS NOT NULL
+  AND json_extract_string(body, '$.tagLine') IS NOT NULL"""
+
+TRACKED_PLAYERS_SQL = """
+SELECT puuid, count(DISTINCT (gameName, tagLine)) AS name_count FROM player WHERE puuid IS NOT NULL GROUP BY puuid"""
+
+PLAYER_RENAMES_SQL = """
+SELECT puuid, list_sort(list(DISTINCT gameName || '#' || tagLine)) AS names FROM player
+WHERE puuid IS NOT NULL GROUP BY puuid HAVING count(DISTINCT (gameName, tagLine)) >= 2"""
+
+UNTRACKED_OWNERS_SQL = """
+SELECT m.puuid, count(*) AS match_ids FROM match_id m
+WHERE m.puuid IS NULL OR m.puuid NOT IN (SELECT puuid FROM player WHERE puuid IS NOT NULL) GROUP BY m.puuid"""

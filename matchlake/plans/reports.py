@@ -97,3 +97,31 @@ def orphan_match_facts(facts: DataFrame, match_ids: DataFrame) -> DataFrame:
     condition = F.col("puuid").eqNullSafe(F.col("_lp")) & F.col("matchId").eqNullSafe(F.col("_lm"))
     orphans = facts.select("puuid", "matchId").join(listed, condition, "left_anti")
     return orphans.groupBy("puuid", "matchId").agg(F.count("*").alias("fact_rows"))
+
+
+# Reference SQL (DuckDB, tables as views) for the reports above.
+
+FETCH_ATTEMPT_STATS_SQL = """WITH u AS (
+  SELECT 'account' AS source, status, attempts FROM account_response
+  UNION ALL SELECT 'ids', status, attempts FROM id_page_response
+  UNION ALL SELECT 'match', status, attempts FROM match_response)
+SELECT source, status, count(*) AS responses, coalesce(sum(attempts), 0)::BIGINT AS attempts,
+       count(*) FILTER (WHERE attempts > 1) AS retried FROM u GROUP BY source, status"""
+
+PENDING_MATCHES_SQL = """
+SELECT m.puuid, m.matchId FROM match_id m
+WHERE NOT EXISTS (SELECT 1 FROM match_fact f
+                  WHERE f.puuid IS NOT DISTINCT FROM m.puuid AND f.matchId IS NOT DISTINCT FROM m.matchId)"""
+
+PENDING_BY_PLAYER_SQL = """WITH m AS (
+  SELECT puuid, NOT EXISTS (SELECT 1 FROM match_fact f WHERE f.puuid IS NOT DISTINCT FROM match_id.puuid
+                            AND f.matchId IS NOT DISTINCT FROM match_id.matchId) AS pending
+  FROM match_id)
+SELECT puuid, count(*) FILTER (WHERE pending) AS pending, count(*) AS stored FROM m
+GROUP BY puuid HAVING count(*) FILTER (WHERE pending) > 0"""
+
+ORPHAN_MATCH_FACTS_SQL = """
+SELECT puuid, matchId, count(*) AS fact_rows FROM match_fact f
+WHERE NOT EXISTS (SELECT 1 FROM match_id m WHERE f.puuid IS NOT DISTINCT FROM m.puuid
+                  AND f.matchId IS NOT DISTINCT FROM m.matchId)
+GROUP BY puuid, matchId"""

@@ -238,3 +238,107 @@ def approx_damage_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFra
         F.percentile_approx(damage, [0.5, 0.9, 0.99], accuracy).alias("q"))
     return grouped.select("teamPosition", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                           F.col("q")[2].alias("p99"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what the measures above return.
+
+_DISTINCT_FACTS = "WITH f AS (SELECT DISTINCT * FROM match_fact) "
+_WIN = ("count(*) AS games, count(*) FILTER (WHERE win) AS wins, "
+        "CAST(count(*) FILTER (WHERE win) AS DOUBLE) / count(*) AS win_rate")
+
+CHAMPION_WIN_RATES_SQL = _DISTINCT_FACTS + f"""
+SELECT championName, {_WIN} FROM f WHERE win IS NOT NULL AND championName IS NOT NULL
+GROUP BY championName"""
+
+CHAMPION_PATCH_WIN_RATES_SQL = _DISTINCT_FACTS + f"""
+SELECT gameVersion, championName, {_WIN} FROM f
+WHERE win IS NOT NULL AND championName IS NOT NULL AND gameVersion IS NOT NULL
+GROUP BY gameVersion, championName"""
+
+CHAMPION_PICK_RATES_SQL = _DISTINCT_FACTS + """, p AS (SELECT * FROM f WHERE gameVersion IS NOT NULL),
+t AS (SELECT gameVersion, count(*) AS patch_games FROM p GROUP BY gameVersion)
+SELECT p.gameVersion, championName, count(*) AS picks, CAST(count(*) AS DOUBLE) / any_value(patch_games) AS pick_rate
+FROM p JOIN t USING (gameVersion) WHERE championName IS NOT NULL GROUP BY p.gameVersion, championName"""
+
+CHAMPION_POOL_SIZES_SQL = _DISTINCT_FACTS + """, c AS (
+  SELECT puuid, championName, count(*) AS n FROM f WHERE championName IS NOT NULL GROUP BY puuid, championName)
+SELECT puuid, sum(n)::BIGINT AS games, count(*) AS champions,
+       arg_min(championName, (-n, championName)) AS top_champion, max(n) AS top_games
+FROM c GROUP BY puuid"""
+
+PLAYER_WIN_RATES_SQL = _DISTINCT_FACTS + f"""
+SELECT puuid, {_WIN}, coalesce(sum(kills), 0)::BIGINT AS kills, coalesce(sum(deaths), 0)::BIGINT AS deaths,
+       coalesce(sum(assists), 0)::BIGINT AS assists,
+       CAST(coalesce(sum(kills), 0) + coalesce(sum(assists), 0) AS DOUBLE) / greatest(coalesce(sum(deaths), 0), 1) AS kda
+FROM f WHERE win IS NOT NULL GROUP BY puuid"""
+
+PLAYER_CHAMPION_STATS_SQL = _DISTINCT_FACTS + f"""
+SELECT puuid, championName, {_WIN}, avg(kills) AS avg_kills, avg(deaths) AS avg_deaths,
+       avg(assists) AS avg_assists, avg(goldEarned) AS avg_gold
+FROM f WHERE win IS NOT NULL AND championName IS NOT NULL GROUP BY puuid, championName"""
+
+POSITION_WIN_RATES_SQL = _DISTINCT_FACTS + f"""
+SELECT teamPosition, {_WIN}, avg(goldEarned) AS avg_gold FROM f WHERE win IS NOT NULL GROUP BY teamPosition"""
+
+KDA_LEADERBOARD_SQL = _DISTINCT_FACTS + """, t AS (
+  SELECT puuid, count(*) AS games,
+         CAST(coalesce(sum(kills), 0) + coalesce(sum(assists), 0) AS DOUBLE) / greatest(coalesce(sum(deaths), 0), 1) AS kda
+  FROM f WHERE win IS NOT NULL GROUP BY puuid HAVING count(*) >= 20)
+SELECT CAST(row_number() OVER (ORDER BY kda DESC, puuid) AS INTEGER) AS rank, puuid, games, kda
+FROM t ORDER BY kda DESC, puuid LIMIT 100"""
+
+ITEM_WIN_RATES_SQL = _DISTINCT_FACTS + f""", i AS (
+  SELECT DISTINCT id, item_id, win FROM (
+    SELECT row_number() OVER () AS id, win,
+           unnest([item0, item1, item2, item3, item4, item5, item6]) AS item_id
+    FROM f WHERE win IS NOT NULL) WHERE item_id IS NOT NULL AND item_id <> 0)
+SELECT item_id, {_WIN} FROM i GROUP BY item_id"""
+
+KEYSTONE_WIN_RATES_SQL = _DISTINCT_FACTS + f"""
+SELECT championName, runeStylePrimaryFirst AS keystone, {_WIN} FROM f
+WHERE win IS NOT NULL AND championName IS NOT NULL AND runeStylePrimaryFirst IS NOT NULL
+GROUP BY championName, runeStylePrimaryFirst"""
+
+SUMMONER_SPELL_PAIRS_SQL = _DISTINCT_FACTS + f"""
+SELECT least(summoner1Id, summoner2Id) AS spell_a, greatest(summoner1Id, summoner2Id) AS spell_b, {_WIN}
+FROM f WHERE win IS NOT NULL AND summoner1Id IS NOT NULL AND summoner2Id IS NOT NULL GROUP BY 1, 2"""
+
+
+def _unpivot_sql(fields: list[str], name: str, value: str) -> str:
+    arms = " UNION ALL ".join(
+        f"SELECT '{c}' AS {name}, {c} AS {value}, win FROM f WHERE win IS NOT NULL AND {c} IS NOT NULL"
+        for c in fields)
+    return _DISTINCT_FACTS + f", u AS ({arms}) SELECT {name}, {value}, {_WIN} FROM u GROUP BY {name}, {value}"
+
+
+FEAT_WIN_RATES_SQL = _unpivot_sql(FEAT_FIELDS, "feat", "feat_state")
+OBJECTIVE_WIN_RATES_SQL = _unpivot_sql(OBJECTIVE_FIELDS, "objective", "kills")
+
+DURATION_WIN_RATES_SQL = _DISTINCT_FACTS + f"""
+SELECT CAST(floor(gameDuration / 300) * 5 AS BIGINT) AS bucket_min, {_WIN} FROM f
+WHERE win IS NOT NULL AND gameDuration IS NOT NULL GROUP BY 1"""
+
+SURRENDER_RATES_BY_PATCH_SQL = """WITH g AS (
+  SELECT matchId, gameVersion, bool_or(coalesce(gameEndedInSurrender, false)) AS s,
+         bool_or(coalesce(gameEndedInEarlySurrender, false)) AS e
+  FROM match_fact WHERE gameVersion IS NOT NULL GROUP BY matchId, gameVersion)
+SELECT gameVersion, count(*) AS games, count(*) FILTER (WHERE s) AS surrendered,
+       count(*) FILTER (WHERE e) AS early, CAST(count(*) FILTER (WHERE s) AS DOUBLE) / count(*) AS surrender_rate
+FROM g GROUP BY gameVersion"""
+
+VISION_BY_POSITION_SQL = _DISTINCT_FACTS + """
+SELECT teamPosition, count(*) AS games, avg(visionScore) AS avg_vision, avg(wardsPlaced) AS avg_wards_placed,
+       avg(wardsKilled) AS avg_wards_killed FROM f GROUP BY teamPosition"""
+
+CHAMPION_DAMAGE_PROFILE_SQL = _DISTINCT_FACTS + """
+SELECT championName, count(*) AS games,
+       avg(magicDamageDealtToChampions / totalDamageDealtToChampions) AS magic_share,
+       avg(physicalDamageDealtToChampions / totalDamageDealtToChampions) AS physical_share,
+       avg(trueDamageDealtToChampions / totalDamageDealtToChampions) AS true_share
+FROM f WHERE championName IS NOT NULL AND totalDamageDealtToChampions > 0 GROUP BY championName"""
+
+PLAYER_MAIN_ROLE_SQL = _DISTINCT_FACTS + """, c AS (
+  SELECT puuid, teamPosition, count(*) AS n FROM f WHERE teamPosition IS NOT NULL AND teamPosition <> ''
+  GROUP BY puuid, teamPosition)
+SELECT puuid, arg_min(teamPosition, (-n, teamPosition)) AS main_role, max(n) AS role_games,
+       CAST(max(n) AS DOUBLE) / sum(n) AS share FROM c GROUP BY puuid"""
