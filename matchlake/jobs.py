@@ -315,15 +315,15 @@ def stream_champion_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def register_players(spark: SparkSession, tables_dir: str, store: Store) -> DataFrame:
     return ingest.register_players(spark, store, _t(spark, tables_dir, "player_request"),
-                                   _t(spark, tables_dir, "account_response"))
+                                   _t(spark, tables_dir, "account_response")).rows
 
 
 def discover_match_ids(spark: SparkSession, tables_dir: str, store: Store) -> DataFrame:
-    return ingest.discover_match_ids(spark, store, _t(spark, tables_dir, "id_page_response"))
+    return ingest.discover_match_ids(spark, store, _t(spark, tables_dir, "id_page_response")).rows
 
 
 def load_match_facts(spark: SparkSession, tables_dir: str, store: Store) -> DataFrame:
-    return ingest.load_match_facts(spark, store, _responses(spark, tables_dir))
+    return ingest.load_match_facts(spark, store, _responses(spark, tables_dir)).rows
 
 
 def refresh_store(spark: SparkSession, tables_dir: str, store: Store) -> DataFrame:

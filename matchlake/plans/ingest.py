@@ -36,9 +36,20 @@ def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _append_nonempty(store: Store, df: DataFrame, name: str) -> None:
-    if not df.isEmpty():
+def _append_nonempty(store: Store, df: DataFrame, name: str) -> int:
+    """Append ``df`` (already materialised) when it has rows; return how many were appended."""
+    count = df.count()
+    if count:
         store.append(df, name)
+    return count
+
+
+@dataclass(frozen=True)
+class StageResult:
+    """What a load stage produced (``rows``) and how many rows it appended to its table."""
+
+    rows: DataFrame
+    written: int
 
 
 def latest_lookups(account_responses: DataFrame) -> DataFrame:
@@ -69,11 +80,13 @@ def registrations(requests: DataFrame, players: DataFrame, account_responses: Da
 
 
 def register_players(spark: SparkSession, store: Store, requests: DataFrame,
-                     account_responses: DataFrame) -> DataFrame:
-    """Append accounts for requested names not yet stored; return the appended rows.
+                     account_responses: DataFrame) -> StageResult:
+    """Register requested names not yet stored, as the service spells them.
 
-    Output columns: ``request_key``, ``gameName``, ``tagLine``, ``puuid``. A failed or missing
-    lookup writes one reject with its status instead. A second run appends nothing.
+    ``rows`` has one row per new key with a successful lookup: ``request_key``, ``gameName``,
+    ``tagLine``, ``puuid``. Accounts are appended to ``player`` unless that exact row is stored
+    already (a name typed with stray spaces resolves to an account stored under its clean
+    spelling), so a second run appends nothing. A failed or missing lookup writes one reject.
     """
     players = store.scan_or_empty(spark, "player")
     outcome = _materialise(spark, registrations(requests, players, account_responses))
@@ -83,9 +96,12 @@ def register_players(spark: SparkSession, store: Store, requests: DataFrame,
         F.when(F.col("status").isNull(), F.lit("no_response"))
         .when(F.col("status") != 200, F.lit("status")).otherwise(F.lit("body")).alias("reason"),
         "fetched_at")
-    _append_nonempty(store, added.select("gameName", "tagLine", "puuid"), "player")
+    accounts = added.select("gameName", "tagLine", "puuid").distinct()
+    new_accounts = _materialise(spark, accounts.join(
+        players.select("gameName", "tagLine", "puuid").distinct(), ["gameName", "tagLine", "puuid"], "left_anti"))
+    written = _append_nonempty(store, new_accounts, "player")
     _append_nonempty(store, rejects.to(REJECT_SCHEMA), REJECTS)
-    return added
+    return StageResult(added, written)
 
 
 def discovered_ids(players: DataFrame, id_pages: DataFrame, stored_ids: DataFrame) -> DataFrame:
@@ -106,7 +122,7 @@ def page_rejects(players: DataFrame, id_pages: DataFrame) -> DataFrame:
 
 
 def discover_match_ids(spark: SparkSession, store: Store, id_pages: DataFrame,
-                       n_batches: int = 1) -> DataFrame:
+                       n_batches: int = 1) -> StageResult:
     """Append newly listed ranked match IDs of every tracked player; return the appended rows.
 
     With ``n_batches > 1`` players are split into hash batches of their ``puuid``; each batch is
@@ -114,21 +130,21 @@ def discover_match_ids(spark: SparkSession, store: Store, id_pages: DataFrame,
     rerun resumes. Non-200 pages are recorded as rejects (``puuid@start``).
     """
     players = store.scan_or_empty(spark, "player")
-    written = []
+    batches, written = [], 0
     for batch in range(n_batches):
         pages = id_pages
         if n_batches > 1:
             pages = id_pages.filter(F.pmod(F.xxhash64("puuid"), F.lit(n_batches)) == batch)
         stored = store.scan_or_empty(spark, "match_id")
         new_rows = _materialise(spark, discovered_ids(players, pages, stored))
-        _append_nonempty(store, new_rows, "match_id")
-        written.append(new_rows)
+        written += _append_nonempty(store, new_rows, "match_id")
+        batches.append(new_rows)
     _append_nonempty(store, _materialise(spark, page_rejects(players, id_pages)).to(REJECT_SCHEMA),
                      REJECTS)
-    result = written[0]
-    for part in written[1:]:
+    result = batches[0]
+    for part in batches[1:]:
         result = result.unionByName(part)
-    return result
+    return StageResult(result, written)
 
 
 def pair_outcomes(pending: DataFrame, match_responses: DataFrame) -> DataFrame:
@@ -163,7 +179,7 @@ def facts_from_outcomes(outcomes: DataFrame, match_id_from: str = "request") ->
 
 
 def load_match_facts(spark: SparkSession, store: Store, match_responses: DataFrame,
-                     match_id_from: str = "request") -> DataFrame:
+                     match_id_from: str = "request") -> StageResult:
     """Append the fact rows of every pending (puuid, matchId) pair; return the appended rows.
 
     A pair with no usable document, or whose document lacks the player, writes a reject and
@@ -179,9 +195,9 @@ def load_match_facts(spark: SparkSession, store: Store, match_responses: DataFra
         F.when(F.col("has_doc"), F.lit("missing_participant")).otherwise(F.lit("no_document")).alias("reason"),
         F.lit(None).cast("timestamp").alias("fetched_at"))
     facts = _materialise(spark, facts)
-    _append_nonempty(store, facts, "match_fact")
+    written = _append_nonempty(store, facts, "match_fact")
     _append_nonempty(store, rejects.to(REJECT_SCHEMA), REJECTS)
-    return facts
+    return StageResult(facts, written)
 
 
 @dataclass(frozen=True)
@@ -200,8 +216,7 @@ def refresh_store(spark: SparkSession, store: Store, requests: DataFrame,
     Returns one row per stage with ``written_rows``. A failing stage leaves earlier stages'
     appends committed; rerunning the whole job then appends nothing for finished work.
     """
-    counts = []
-    counts.append(("players", register_players(spark, store, requests, responses.account).count()))
-    counts.append(("match_ids", discover_match_ids(spark, store, responses.id_pages).count()))
-    counts.append(("matches", load_match_facts(spark, store, responses.matches).count()))
+    counts = [("players", register_players(spark, store, requests, responses.account).written)]
+    counts.append(("match_ids", discover_match_ids(spark, store, responses.id_pages).written))
+    counts.append(("matches", load_match_facts(spark, store, responses.matches).written))
     return spark.createDataFrame(counts, "stage STRING, written_rows BIGINT")

@@ -152,6 +152,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "account_response": ACCOUNT_RESPONSE_SCHEMA,
     "id_page_response": ID_PAGE_RESPONSE_SCHEMA,
     "match_response": MATCH_RESPONSE_SCHEMA,
+    "rejects": REJECT_SCHEMA,
 }
 
 # Payload schemas. Only fields some job reads are declared, so the JSON reader skips the rest.
