@@ -2,9 +2,9 @@
 
 A match may have been fetched several times, or have failed before it succeeded. The document of
 a match is its earliest-fetched response with status 200 whose body is a JSON object; equal fetch
-times are broken by the smaller body. The choice runs as a top-1-per-key window: Spark applies
-the limit per partition before the shuffle, so repeated fetches do not all cross the network.
-Bodies are parsed after the choice, once per chosen document.
+times are broken by the smaller body. Responses are shuffled once by ``matchId``; the validity
+check, the top-1 window and the full parse all run after that shuffle, and bodies are parsed in
+full only once, for the chosen document.
 """
 
 from __future__ import annotations
@@ -30,13 +30,25 @@ def usable_responses(responses: DataFrame) -> DataFrame:
     return responses.filter(F.col("status").eqNullSafe(200) & is_json_object("body"))
 
 
+def responses_by_match(responses: DataFrame) -> DataFrame:
+    """Status-200 responses hash-partitioned by ``matchId``.
+
+    This is the one shuffle every per-match step needs anyway; doing it before any JSON work
+    spreads the parsing over all tasks however few input splits the raw table has, and the
+    per-match window or aggregate that follows reuses the partitioning without another shuffle.
+    """
+    return (responses.select("matchId", "status", "body", "fetched_at")
+            .filter(F.col("status").eqNullSafe(200))
+            .repartition("matchId"))
+
+
 def choose_documents(responses: DataFrame) -> DataFrame:
     """One row per requested ``matchId``: its earliest usable response, with ``doc`` parsed.
 
     Output columns: ``matchId`` (as requested), ``fetched_at``, ``doc``.
     """
     order = Window.partitionBy("matchId").orderBy(F.col("fetched_at").asc(), F.col("body").asc())
-    chosen = (usable_responses(responses.select("matchId", "status", "body", "fetched_at"))
+    chosen = (usable_responses(responses_by_match(responses))
               .withColumn("_rank", F.row_number().over(order))
               .filter(F.col("_rank") == 1))
     return chosen.select("matchId", "fetched_at", parse_match("body").alias("doc"))

@@ -40,12 +40,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _unconverged(edges: DataFrame) -> bool:
-    """True while some edge points to a node that is not a root, or a node has two parents."""
-    parents = edges.select(F.col("hi").alias("lo")).distinct()
-    chained = not edges.join(parents, "lo", "left_semi").isEmpty()
-    if chained:
-        return True
-    return not edges.groupBy("hi").count().filter(F.col("count") > 1).isEmpty()
+    """True while some edge points to a node that is not a root, or a node has two parents.
+
+    Both tests run as one job: a grouped count of each node as child and as parent.
+    """
+    roles = (edges.select(F.col("hi").alias("node"), F.lit(1).alias("as_child"), F.lit(0).alias("as_parent"))
+             .unionByName(edges.select(F.col("lo").alias("node"), F.lit(0).alias("as_child"),
+                                       F.lit(1).alias("as_parent"))))
+    per_node = roles.groupBy("node").agg(F.sum("as_child").alias("c"), F.sum("as_parent").alias("p"))
+    return not per_node.filter((F.col("c") > 1) | ((F.col("c") > 0) & (F.col("p") > 0))).isEmpty()
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
