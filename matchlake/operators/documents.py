@@ -2,14 +2,14 @@
 
 A match may have been fetched several times, or have failed before it succeeded. The document of
 a match is its earliest-fetched response with status 200 whose body is a JSON object; equal fetch
-times are broken by the smaller body. Responses are shuffled once by ``matchId``; the validity
-check, the top-1 window and the full parse all run after that shuffle, and bodies are parsed in
-full only once, for the chosen document.
+times are broken by the smaller body. The validity check runs where the rows are read, the pick
+is an aggregate combined map-side, and only the chosen body of each match is parsed in full,
+after the one shuffle by ``matchId``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.keys import patch_version
@@ -30,16 +30,18 @@ def usable_responses(responses: DataFrame) -> DataFrame:
     return responses.filter(F.col("status").eqNullSafe(200) & is_json_object("body"))
 
 
-def responses_by_match(responses: DataFrame) -> DataFrame:
-    """Status-200 responses hash-partitioned by ``matchId``.
+def earliest_usable(responses: DataFrame) -> DataFrame:
+    """Per requested ``matchId``, its earliest usable response (ties: smallest body).
 
-    This is the one shuffle every per-match step needs anyway; doing it before any JSON work
-    spreads the parsing over all tasks however few input splits the raw table has, and the
-    per-match window or aggregate that follows reuses the partitioning without another shuffle.
+    The pick is ``min`` over ``(fetched_at, body)``, an aggregate: every map task keeps only its
+    current earliest row per match before the shuffle, so a match fetched many times, or a key
+    holding a large share of all rows, never gathers its rows in one task.
+    Columns: ``matchId``, ``fetched_at``, ``body``.
     """
-    return (responses.select("matchId", "status", "body", "fetched_at")
-            .filter(F.col("status").eqNullSafe(200))
-            .repartition("matchId"))
+    usable = usable_responses(responses.select("matchId", "status", "body", "fetched_at"))
+    first = usable.groupBy("matchId").agg(F.min(F.struct("fetched_at", "body")).alias("_first"))
+    return first.select("matchId", F.col("_first.fetched_at").alias("fetched_at"),
+                        F.col("_first.body").alias("body"))
 
 
 def choose_documents(responses: DataFrame) -> DataFrame:
@@ -47,11 +49,7 @@ def choose_documents(responses: DataFrame) -> DataFrame:
 
     Output columns: ``matchId`` (as requested), ``fetched_at``, ``doc``.
     """
-    order = Window.partitionBy("matchId").orderBy(F.col("fetched_at").asc(), F.col("body").asc())
-    chosen = (usable_responses(responses_by_match(responses))
-              .withColumn("_rank", F.row_number().over(order))
-              .filter(F.col("_rank") == 1))
-    return chosen.select("matchId", "fetched_at", parse_match("body").alias("doc"))
+    return earliest_usable(responses).select("matchId", "fetched_at", parse_match("body").alias("doc"))
 
 
 def team_index(participant: Column) -> Column:

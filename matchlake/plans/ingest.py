@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.config import work_root
@@ -55,13 +55,17 @@ class StageResult:
 def latest_lookups(account_responses: DataFrame) -> DataFrame:
     """Per requested key, its latest account lookup (ties: smallest body) and whether it succeeded.
 
+    The pick is a ``min`` aggregate over ``(-fetched_at, body)``, combined map-side.
+
     Columns: ``request_key``, ``status``, ``fetched_at``, ``ok``, ``gameName``, ``tagLine``,
     ``puuid`` (the last three from the body, as the service spells them).
     """
     keyed = account_responses.withColumn("request_key", player_key("gameName", "tagLine")).filter(
         F.col("request_key").isNotNull())
-    order = Window.partitionBy("request_key").orderBy(F.col("fetched_at").desc(), F.col("body").asc())
-    latest = keyed.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") == 1)
+    pick = F.min(F.struct(F.negative(F.unix_micros("fetched_at")).alias("_order"), "body", "status",
+                          "fetched_at"))
+    latest = keyed.groupBy("request_key").agg(pick.alias("_l")).select(
+        "request_key", "_l.status", "_l.body", "_l.fetched_at")
     account = parse_account("body")
     return latest.select(
         "request_key", "status", "fetched_at",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.payloads import json_array_length, parse_id_page
@@ -50,8 +50,9 @@ def listing_coverage(players: DataFrame, pages: DataFrame) -> DataFrame:
     end, and the status of the first failed page.
 
     The listing is complete when some successful page is empty and every page start below it
-    (0, count, 2 * count, ...) has a successful page. Work is done on per-(puuid, start) summaries,
-    so a player with many pages is combined map-side before any per-player step.
+    (0, count, 2 * count, ...) has a successful page. Work is done on per-(puuid, start) summaries
+    and per-player aggregates joined back, so a player with very many pages is combined map-side
+    and never sorted in one task.
     """
     tracked = players.select("puuid").filter(F.col("puuid").isNotNull()).distinct()
     ranked = tracked_pages(pages.filter(F.col("queue").eqNullSafe(420) & F.col("type").eqNullSafe("ranked")),
@@ -64,8 +65,8 @@ def listing_coverage(players: DataFrame, pages: DataFrame) -> DataFrame:
         F.bool_or(ok & (length == 0)).alias("has_empty"),
         F.max("count").alias("page_size"),
         F.min(F.when(~ok, F.struct("fetched_at", "status"))).alias("failed"))
-    by_player = Window.partitionBy("puuid")
-    per_start = per_start.withColumn("_end", F.min(F.when(F.col("has_empty"), F.col("start"))).over(by_player))
+    ends = per_start.groupBy("puuid").agg(F.min(F.when(F.col("has_empty"), F.col("start"))).alias("_end"))
+    per_start = per_start.join(ends, "puuid")
     below = F.col("start") < F.col("_end")
     summary = per_start.groupBy("puuid").agg(
         F.sum("n_pages").alias("pages"),

@@ -9,7 +9,6 @@ from matchlake.functions.keys import patch_version
 from matchlake.functions.payloads import is_json_object, parse_match
 from matchlake.operators.documents import (
     choose_documents,
-    responses_by_match,
     usable_responses,
     facts_for_all_participants,
     facts_for_pairs,
@@ -114,7 +113,7 @@ def late_documents(responses: DataFrame, threshold_hours: float = 168.0) -> Data
 def creation_days(responses: DataFrame) -> DataFrame:
     """Per requested matchId, the earliest UTC day of ``gameCreation`` over its usable rows."""
     creation = F.from_json("body", "info STRUCT<gameCreation: BIGINT>")["info"]["gameCreation"]
-    usable = usable_responses(responses_by_match(responses))
+    usable = usable_responses(responses)
     days = usable.select("matchId", utc_day_of_millis(creation).alias("day")).filter(F.col("day").isNotNull())
     return days.groupBy("matchId").agg(F.min("day").alias("day"))
 

@@ -74,8 +74,17 @@ def _snapshot(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _append_new(store: Store, spark: SparkSession, df: DataFrame, name: str, keys: list[str]) -> None:
-    """Append rows whose key is not in the table yet; a replayed batch appends nothing."""
+def _append_new(store: Store, spark: SparkSession, df: DataFrame, name: str, keys: list[str],
+                batch_id: int, writer_id: str) -> None:
+    """Append a micro-batch to a store table so that a replayed batch appends nothing.
+
+    Delta tables take the batch as an idempotent transaction (``txnAppId``/``txnVersion``); for
+    other formats rows whose key is already in the table are dropped first.
+    """
+    if store.fmt == "delta":
+        (df.write.format("delta").mode("append").option("txnAppId", writer_id)
+         .option("txnVersion", batch_id).save(store.path(name)))
+        return
     current = store.scan_or_empty(spark, name).select(*keys).distinct()
     condition = None
     for key in keys:
@@ -140,10 +149,13 @@ def _first_listing(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     """Emit a match ID once, owned by its earliest-fetched listing (ties: smallest puuid)."""
     if state.exists:
         return
-    frame = pd.concat(list(batches), ignore_index=True)
-    first = frame.sort_values(["fetched_at", "puuid"], kind="mergesort").iloc[0]
+    best = None
+    for frame in batches:
+        row = frame.sort_values(["fetched_at", "puuid"], kind="mergesort").iloc[0]
+        candidate = (row["fetched_at"], row["puuid"])
+        best = candidate if best is None or candidate < best else best
     state.update((True,))
-    yield pd.DataFrame({"puuid": [first["puuid"]], "matchId": [key[0]]})
+    yield pd.DataFrame({"puuid": [best[1]], "matchId": [key[0]]})
 
 
 def stream_match_ids(spark: SparkSession, store: Store, source: str, checkpoint: str, sink: str,
@@ -167,7 +179,7 @@ def stream_match_ids(spark: SparkSession, store: Store, source: str, checkpoint:
     def commit(df: DataFrame, batch_id: int) -> None:
         df.persist()
         _write_batch(df, sink, batch_id)
-        _append_new(store, spark, df, "match_id", ["matchId"])
+        _append_new(store, spark, df, "match_id", ["matchId"], batch_id, checkpoint)
         df.unpersist()
 
     _run(owners.writeStream.outputMode("append").foreachBatch(commit), checkpoint)
@@ -220,10 +232,13 @@ def _first_document(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     """Pass on a match's earliest usable document once (ties: smallest body)."""
     if state.exists:
         return
-    frame = pd.concat(list(batches), ignore_index=True)
-    first = frame.sort_values(["fetched_at", "body"], kind="mergesort").iloc[0]
+    best = None
+    for frame in batches:
+        row = frame.sort_values(["fetched_at", "body"], kind="mergesort").iloc[0]
+        candidate = (row["fetched_at"], row["body"])
+        best = candidate if best is None or candidate < best else best
     state.update((True,))
-    yield pd.DataFrame({"matchId": [key[0]], "body": [first["body"]]})
+    yield pd.DataFrame({"matchId": [key[0]], "body": [best[1]]})
 
 
 def stream_match_facts(spark: SparkSession, store: Store, source: str, checkpoint: str, sink: str,
@@ -248,7 +263,7 @@ def stream_match_facts(spark: SparkSession, store: Store, source: str, checkpoin
         docs = df.select("matchId", parse_match("body").alias("doc"))
         facts = facts_for_pairs(pending, docs).select(*FACT_COLUMN_NAMES).persist()
         _write_batch(facts, sink, batch_id)
-        _append_new(store, spark, facts, "match_fact", ["puuid", "matchId"])
+        _append_new(store, spark, facts, "match_fact", ["puuid", "matchId"], batch_id, checkpoint)
         facts.unpersist()
 
     _run(documents.writeStream.outputMode("append").foreachBatch(commit), checkpoint)
