@@ -183,25 +183,36 @@ def facts_from_outcomes(outcomes: DataFrame, match_id_from: str = "request") ->
 
 
 def load_match_facts(spark: SparkSession, store: Store, match_responses: DataFrame,
-                     match_id_from: str = "request") -> StageResult:
+                     match_id_from: str = "request", n_batches: int = 1) -> StageResult:
     """Append the fact rows of every pending (puuid, matchId) pair; return the appended rows.
 
     A pair with no usable document, or whose document lacks the player, writes a reject and
     stays pending. A second run appends nothing new for pairs that produced facts.
+
+    With ``n_batches > 1`` the pending pairs are split into hash batches of their ``matchId``;
+    each batch rereads the fact table, is committed on its own, and a failure keeps the batches
+    committed before it, so a rerun resumes where the load stopped.
     """
-    pending = pending_pairs(store.scan_or_empty(spark, "match_id"), store.scan_or_empty(spark, "match_fact"))
-    outcomes = _materialise(spark, pair_outcomes(pending, match_responses))
-    facts = facts_from_outcomes(outcomes, match_id_from).select(*FACT_COLUMN_NAMES)
-    unresolved = outcomes.filter(~F.col("has_doc") | (F.size(F.coalesce("entries", F.array())) == 0))
-    rejects = unresolved.select(
-        F.lit("match").alias("stage"), F.col("matchId").alias("request_key"),
-        F.lit(None).cast("int").alias("status"),
-        F.when(F.col("has_doc"), F.lit("missing_participant")).otherwise(F.lit("no_document")).alias("reason"),
-        F.lit(None).cast("timestamp").alias("fetched_at"))
-    facts = _materialise(spark, facts)
-    written = _append_nonempty(store, facts, "match_fact")
-    _append_nonempty(store, rejects.to(REJECT_SCHEMA), REJECTS)
-    return StageResult(facts, written)
+    batches, written = [], 0
+    for batch in range(n_batches):
+        pending = pending_pairs(store.scan_or_empty(spark, "match_id"), store.scan_or_empty(spark, "match_fact"))
+        if n_batches > 1:
+            pending = pending.filter(F.pmod(F.xxhash64("matchId"), F.lit(n_batches)) == batch)
+        outcomes = _materialise(spark, pair_outcomes(pending, match_responses))
+        facts = _materialise(spark, facts_from_outcomes(outcomes, match_id_from).select(*FACT_COLUMN_NAMES))
+        unresolved = outcomes.filter(~F.col("has_doc") | (F.size(F.coalesce("entries", F.array())) == 0))
+        rejects = unresolved.select(
+            F.lit("match").alias("stage"), F.col("matchId").alias("request_key"),
+            F.lit(None).cast("int").alias("status"),
+            F.when(F.col("has_doc"), F.lit("missing_participant")).otherwise(F.lit("no_document")).alias("reason"),
+            F.lit(None).cast("timestamp").alias("fetched_at"))
+        written += _append_nonempty(store, facts, "match_fact")
+        _append_nonempty(store, rejects.to(REJECT_SCHEMA), REJECTS)
+        batches.append(facts)
+    result = batches[0]
+    for part in batches[1:]:
+        result = result.unionByName(part)
+    return StageResult(result, written)
 
 
 @dataclass(frozen=True)

@@ -61,6 +61,14 @@ def test_load_match_facts_then_rerun_appends_nothing(spark, sf001, tmp_path):
     assert ingest.load_match_facts(spark, store, responses).written == 0
 
 
+def test_batched_fact_load_equals_one_batch(spark, sf001, tmp_path):
+    responses = read_tables(spark, sf001).scan(spark, "match_response")
+    one = ingest.load_match_facts(spark, staged(spark, sf001, tmp_path, "a"), responses)
+    many = ingest.load_match_facts(spark, staged(spark, sf001, tmp_path, "b"), responses, n_batches=3)
+    assert Counter(tuple(r) for r in one.rows.collect()) == Counter(tuple(r) for r in many.rows.collect())
+    assert one.written == many.written
+
+
 def test_refresh_store_second_run_writes_nothing(spark, sf001, tmp_path):
     store = staged(spark, sf001, tmp_path)
     first = dict(jobs.refresh_store(spark, sf001, store).collect())
