@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.config import work_root
 from matchlake.operators.documents import choose_documents
 from matchlake.operators.graph import component_sizes, connected_components
 
@@ -82,13 +83,19 @@ def lane_matchups(responses: DataFrame) -> DataFrame:
         games.alias("games"), wins.alias("wins"), (wins / games).cast("double").alias("win_rate"))
 
 
-def coplay_graph(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+def coplay_graph(spark: SparkSession, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes (every participant puuid) and star edges linking each player to the smallest puuid
-    of the same document; a star per game connects exactly what all its pairs would."""
+    of the same document; a star per game connects exactly what all its pairs would.
+
+    The (player, game root) rows are materialised once, so the documents are parsed once even
+    though nodes and edges are both read again after the component rounds.
+    """
     docs = _documents_with_entries(responses).select(
         F.array_distinct(F.filter(F.transform("parts", lambda p: p["puuid"]), lambda x: x.isNotNull()))
         .alias("members"))
-    members = docs.select(F.array_min("members").alias("root"), F.explode("members").alias("node"))
+    work_root(spark)
+    members = (docs.select(F.array_min("members").alias("root"), F.explode("members").alias("node"))
+               .checkpoint(eager=True))
     nodes = members.select("node")
     edges = members.filter(F.col("node") != F.col("root")).select(F.col("node").alias("src"),
                                                                   F.col("root").alias("dst"))
@@ -97,6 +104,6 @@ def coplay_graph(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def coplay_components(spark: SparkSession, responses: DataFrame) -> DataFrame:
     """Each player with the smallest puuid of its co-play community and the community's size."""
-    nodes, edges = coplay_graph(responses)
-    labels = connected_components(spark, nodes, edges)
+    nodes, edges = coplay_graph(spark, responses)
+    labels = connected_components(spark, nodes, edges).checkpoint(eager=True)
     return component_sizes(labels).select(F.col("node").alias("puuid"), "component", "component_size")
