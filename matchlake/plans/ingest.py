@@ -29,6 +29,7 @@ from matchlake.schemas import FACT_COLUMN_NAMES, REJECT_SCHEMA
 from matchlake.sources.store import Store
 
 REJECTS = "rejects"
+REGISTRATIONS = "registrations"
 
 
 def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -74,12 +75,17 @@ def latest_lookups(account_responses: DataFrame) -> DataFrame:
         account["puuid"].alias("puuid"))
 
 
-def registrations(requests: DataFrame, players: DataFrame, account_responses: DataFrame) -> DataFrame:
+def registrations(requests: DataFrame, players: DataFrame, account_responses: DataFrame,
+                  registered: DataFrame | None = None) -> DataFrame:
     """Outcome of every new identity key: its lookup, or a null lookup when none was made.
 
-    Known names are removed before any lookup is consulted.
+    Known names are removed before any lookup is consulted: keys of stored players, and keys
+    an earlier run registered (``registered.request_key``), which matters for names typed
+    differently from the service's spelling.
     """
     fresh = new_player_requests(requests, players).select(F.col("player_key").alias("request_key"))
+    if registered is not None:
+        fresh = fresh.join(registered.select("request_key").distinct(), "request_key", "left_anti")
     return fresh.join(latest_lookups(account_responses), "request_key", "left")
 
 
@@ -88,22 +94,22 @@ def register_players(spark: SparkSession, store: Store, requests: DataFrame,
     """Register requested names not yet stored, as the service spells them.
 
     ``rows`` has one row per new key with a successful lookup: ``request_key``, ``gameName``,
-    ``tagLine``, ``puuid``. Accounts are appended to ``player`` unless that exact row is stored
-    already (a name typed with stray spaces resolves to an account stored under its clean
-    spelling), so a second run appends nothing. A failed or missing lookup writes one reject.
+    ``tagLine``, ``puuid``; each is appended to ``player`` and its key to ``registrations``. A
+    name typed with stray spaces keeps a key that differs from the stored spelling, so the
+    registrations log is what makes a second run append nothing. A failed or missing lookup
+    writes one reject.
     """
     players = store.scan_or_empty(spark, "player")
-    outcome = _materialise(spark, registrations(requests, players, account_responses))
+    registered = store.scan_or_empty(spark, REGISTRATIONS)
+    outcome = _materialise(spark, registrations(requests, players, account_responses, registered))
     added = outcome.filter(F.col("ok")).select("request_key", "gameName", "tagLine", "puuid")
     rejects = outcome.filter(~F.coalesce(F.col("ok"), F.lit(False))).select(
         F.lit("account").alias("stage"), "request_key", "status",
         F.when(F.col("status").isNull(), F.lit("no_response"))
         .when(F.col("status") != 200, F.lit("status")).otherwise(F.lit("body")).alias("reason"),
         "fetched_at")
-    accounts = added.select("gameName", "tagLine", "puuid").distinct()
-    new_accounts = _materialise(spark, accounts.join(
-        players.select("gameName", "tagLine", "puuid").distinct(), ["gameName", "tagLine", "puuid"], "left_anti"))
-    written = _append_nonempty(store, new_accounts, "player")
+    written = _append_nonempty(store, added.select("gameName", "tagLine", "puuid"), "player")
+    _append_nonempty(store, added, REGISTRATIONS)
     _append_nonempty(store, rejects.to(REJECT_SCHEMA), REJECTS)
     return StageResult(added, written)
 

@@ -143,6 +143,10 @@ REJECT_SCHEMA = struct_of([
     ("fetched_at", "timestamp"),
 ])
 
+REGISTRATION_SCHEMA = struct_of([
+    ("request_key", "string"), ("gameName", "string"), ("tagLine", "string"), ("puuid", "string"),
+])
+
 TABLE_SCHEMAS: dict[str, StructType] = {
     "player": PLAYER_SCHEMA,
     "match_id": MATCH_ID_SCHEMA,
@@ -153,6 +157,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "id_page_response": ID_PAGE_RESPONSE_SCHEMA,
     "match_response": MATCH_RESPONSE_SCHEMA,
     "rejects": REJECT_SCHEMA,
+    "registrations": REGISTRATION_SCHEMA,
 }
 
 # Payload schemas. Only fields some job reads are declared, so the JSON reader skips the rest.

@@ -88,9 +88,9 @@ def test_register_players_appends_new_accounts_once(spark, data_root, scale, tmp
     added = ingest.register_players(spark, store, read_tables(spark, d).scan(spark, "player_request"),
                                     read_tables(spark, d).scan(spark, "account_response"))
     assert _multiset(added.rows) == expected
-    new_accounts = {k[1:] for k in expected} - stored
-    assert added.written == len(new_accounts)
-    assert store.scan(spark, "player").count() == before + len(new_accounts)
+    assert added.written == sum(expected.values())
+    assert store.scan(spark, "player").count() == before + sum(expected.values())
+    assert {tuple(r) for r in store.scan(spark, "player").collect()} == stored | {k[1:] for k in expected}
     rejects = store.scan_or_empty(spark, "rejects").filter("stage = 'account'").count()
     assert rejects == len(_new_keys(d)) - sum(expected.values())
     again = ingest.register_players(spark, store, read_tables(spark, d).scan(spark, "player_request"),
