@@ -334,12 +334,12 @@ def refresh_store(spark: SparkSession, tables_dir: str, store: Store) -> DataFra
 
 def upsert_players(spark: SparkSession, tables_dir: str, store: Store) -> DataFrame:
     merged = players.merged_players(store.scan_or_empty(spark, "player"), _t(spark, tables_dir, "account_response"))
-    return maintenance.upsert_players(spark, store, merged)
+    return maintenance.upsert_players(spark, store, merged).rows
 
 
 def upsert_match_facts(spark: SparkSession, tables_dir: str, store: Store) -> DataFrame:
     rebuilt = matches.attributed_facts(store.scan_or_empty(spark, "match_id"), _responses(spark, tables_dir))
-    return maintenance.upsert_match_facts(spark, store, rebuilt)
+    return maintenance.upsert_match_facts(spark, store, rebuilt).rows
 
 
 def stream_match_ids(spark: SparkSession, tables_dir: str, store: Store) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,26 +41,42 @@ def merge_facts(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return kept.select(*FACT_COLUMN_NAMES).unionByName(rebuilt.select(*FACT_COLUMN_NAMES))
 
 
-def replace_table(spark: SparkSession, store: Store, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` in place of a store table that ``df`` itself was computed from.
+@dataclass(frozen=True)
+class Replacement:
+    """The store after a table was replaced, and the table's new contents."""
+
+    store: Store
+    rows: DataFrame
+
+
+def replace_table(spark: SparkSession, store: Store, name: str, df: DataFrame) -> Replacement:
+    """Put ``df`` in place of a store table that ``df`` itself was computed from.
 
-    The new contents are materialised first with a reliable checkpoint, so the overwrite does not
-    read the files it replaces. With a transactional format (delta) the swap is atomic.
+    The new contents are materialised first with a reliable checkpoint, so nothing reads the
+    files being replaced. A Delta table is overwritten in one transaction (its history keeps the
+    old version). Parquet has no atomic swap and this job deletes nothing it did not write, so
+    the new version goes to a fresh folder beside the old one and the returned store reads the
+    table from there; dropping the old folder is left to the operator.
     """
     work_root(spark)
     snapshot = df.checkpoint(eager=True)
-    store.overwrite(snapshot, name)
-    return store.scan(spark, name)
+    if store.fmt == "delta":
+        snapshot.write.format("delta").mode("overwrite").save(store.path(name))
+        return Replacement(store, store.scan(spark, name))
+    location = f"{store.root.rstrip('/')}/{name}@{uuid.uuid4().hex[:12]}"
+    snapshot.write.format(store.fmt).mode("errorifexists").save(location)
+    replaced = store.relocated(name, location)
+    return Replacement(replaced, replaced.scan(spark, name))
 
 
-def upsert_match_facts(spark: SparkSession, store: Store, rebuilt: DataFrame) -> DataFrame:
+def upsert_match_facts(spark: SparkSession, store: Store, rebuilt: DataFrame) -> Replacement:
     """Merge rebuilt facts into the store's fact table by (puuid, matchId)."""
     merged = merge_facts(store.scan_or_empty(spark, "match_fact"), rebuilt)
     return replace_table(spark, store, "match_fact", merged)
 
 
-def upsert_players(spark: SparkSession, store: Store, merged: DataFrame) -> DataFrame:
-    """Write the merged player table (one current name per account) in place of ``player``."""
+def upsert_players(spark: SparkSession, store: Store, merged: DataFrame) -> Replacement:
+    """Put the merged player table (one current name per account) in place of ``player``."""
     return replace_table(spark, store, "player", merged.select(*PLAYER_SCHEMA.fieldNames()))
 
 

@@ -2,12 +2,13 @@
 
 A store table is a folder (or a single file) at ``{root}/{name}{suffix}``. The three tables the
 loaders maintain are append-only: they are created by the first append and never updated in
-place, except by the explicit rewrite jobs in :mod:`matchlake.plans.maintenance`.
+place. The rewrite jobs in :mod:`matchlake.plans.maintenance` write a new version of a table and
+return a store that reads it (``Store.relocated``); a Delta table is replaced in one transaction.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,19 @@ class Store:
     root: str
     fmt: str = "parquet"
     suffix: str = ""
+    locations: tuple[tuple[str, str], ...] = ()
 
     def path(self, name: str) -> str:
+        for table, location in self.locations:
+            if table == name:
+                return location
         return f"{self.root.rstrip('/')}/{name}{self.suffix}"
 
+    def relocated(self, name: str, location: str) -> "Store":
+        """This store with table ``name`` read from and written to ``location``."""
+        kept = tuple((t, loc) for t, loc in self.locations if t != name)
+        return replace(self, locations=kept + ((name, location),))
+
     def exists(self, spark: SparkSession, name: str) -> bool:
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -71,9 +81,6 @@ class Store:
         """Append rows, creating the table on first write."""
         df.write.format(self.fmt).mode("append").save(self.path(name))
 
-    def overwrite(self, df: DataFrame, name: str) -> None:
-        df.write.format(self.fmt).mode("overwrite").save(self.path(name))
-
 
 def _is_empty_folder_error(exc: AnalysisException) -> bool:
     message = str(exc)

@@ -2,9 +2,9 @@
 
 Every stream reads a folder (or file) of Parquet rows with a declared schema, keeps its progress
 and its per-key state (seen match IDs, seen names, earliest day per match, row fingerprints) in
-the checkpoint folder, and writes each micro-batch idempotently: result batches overwrite
-``{sink}/batch_id=N``, and appends to a store table are anti-joined against what the table
-already holds, so a batch replayed after a failure adds nothing twice. Streams run with the
+the checkpoint folder, and writes each micro-batch idempotently: each result batch is written
+once to ``{sink}/batch_id=N``, and appends to a store table are anti-joined against what the
+table already holds, so a batch replayed after a failure adds nothing twice. Streams run with the
 ``availableNow`` trigger: they process everything that has landed, then stop; rerunning with the
 same checkpoint picks up only new files.
 """
@@ -56,8 +56,21 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def _exists(spark: SparkSession, location: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+
+
 def _write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+    """Write one micro-batch to ``{sink}/batch_id=N`` unless a committed copy is there already.
+
+    A replayed batch finds the earlier attempt's ``_SUCCESS`` marker and writes nothing; an
+    attempt that failed before committing left no visible files, so nothing is ever deleted.
+    """
+    location = f"{sink}/batch_id={batch_id}"
+    if _exists(df.sparkSession, f"{location}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(location)
 
 
 def _read_sink(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
@@ -118,7 +131,8 @@ def stream_daily_match_counts(spark: SparkSession, source: str, checkpoint: str,
     return per_match.groupBy("day").agg(F.count("*").alias("matches"))
 
 
-CHAMPION_SCHEMA = struct_of([("championName", "string"), ("games", "bigint"), ("wins", "bigint")])
+CHAMPION_BATCH_SCHEMA = struct_of([("championName", "string"), ("games", "bigint"), ("wins", "bigint"),
+                                   ("batch_id", "bigint")])
 
 
 def stream_champion_win_rates(spark: SparkSession, source: str, checkpoint: str, sink: str,
@@ -136,10 +150,12 @@ def stream_champion_win_rates(spark: SparkSession, source: str, checkpoint: str,
     totals = (unique.filter(F.col("win").isNotNull() & F.col("championName").isNotNull())
               .groupBy("championName").agg(F.count("*").alias("games"), F.count_if("win").alias("wins")))
     writer = (totals.writeStream.outputMode("complete")
-              .foreachBatch(lambda df, batch_id: df.write.mode("overwrite").parquet(f"{sink}/latest")))
+              .foreachBatch(lambda df, batch_id: _write_batch(df, sink, batch_id)))
     _run(writer, checkpoint)
-    result = _read_sink(spark, f"{sink}/latest", CHAMPION_SCHEMA)
-    return result.withColumn("win_rate", (F.col("wins") / F.col("games")).cast("double"))
+    batches = _read_sink(spark, sink, CHAMPION_BATCH_SCHEMA)
+    latest = batches.join(batches.agg(F.max("batch_id").alias("batch_id")), "batch_id")
+    return latest.select("championName", "games", "wins",
+                         (F.col("wins") / F.col("games")).cast("double").alias("win_rate"))
 
 
 OWNER_SCHEMA = struct_of([("puuid", "string"), ("matchId", "string")])

@@ -110,7 +110,7 @@ def test_dedupe_keeps_one_row_per_pair(spark, data_root, tmp_path):
 def test_upsert_players_keeps_newest_lookup_name(spark, sf001, tmp_path):
     store = staged(spark, sf001, tmp_path)
     merged = merged_players(store.scan(spark, "player"), read_tables(spark, sf001).scan(spark, "account_response"))
-    result = maintenance.upsert_players(spark, store, merged)
+    result = maintenance.upsert_players(spark, store, merged).rows
     newest = {}
     for r in brute.rows(sf001, "account_response"):
         body = brute.load_json(r["body"])
@@ -132,7 +132,10 @@ def test_upsert_match_facts_replaces_pairs(spark, sf001, tmp_path):
     store = staged(spark, sf001, tmp_path)
     rebuilt = matches.attributed_facts(store.scan(spark, "match_id"),
                                        read_tables(spark, sf001).scan(spark, "match_response"))
-    merged = maintenance.upsert_match_facts(spark, store, rebuilt)
+    replaced = maintenance.upsert_match_facts(spark, store, rebuilt)
+    merged = replaced.rows
+    assert replaced.store.scan(spark, "match_fact").count() == merged.count()
+    assert store.scan(spark, "match_fact").count() == len(brute.rows(sf001, "match_fact"))
     keys = {(r.puuid, r.matchId) for r in rebuilt.select("puuid", "matchId").collect()}
     kept = [f for f in brute.rows(sf001, "match_fact") if (f["puuid"], f["matchId"]) not in keys]
     assert merged.count() == len(kept) + rebuilt.count()
