@@ -7,7 +7,7 @@ logarithm of the component size, not its diameter. Edges are kept as ``(hi, lo)`
 When the rounds end, every edge points from a node straight to the smallest node of its component.
 
 Lineage is cut after each round with a reliable checkpoint, so a lost executor recomputes one
-round, not the whole loop. The only values the driver sees are two counts per round.
+round, not the whole loop. The only value the driver sees is one emptiness check per round.
 """
 
 from __future__ import annotations
