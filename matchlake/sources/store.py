@@ -44,10 +44,7 @@ class Store:
         return replace(self, locations=kept + ((name, location),))
 
     def exists(self, spark: SparkSession, name: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return bool(path.getFileSystem(conf).exists(path))
+        return path_exists(spark, self.path(name))
 
     def scan(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table's current contents with its declared schema."""
@@ -82,6 +79,12 @@ class Store:
         df.write.format(self.fmt).mode("append").save(self.path(name))
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark is configured for."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+
+
 def _is_empty_folder_error(exc: AnalysisException) -> bool:
     message = str(exc)
     return "UNABLE_TO_INFER_SCHEMA" in message or "PATH_NOT_FOUND" in message

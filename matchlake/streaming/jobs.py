@@ -35,7 +35,7 @@ from matchlake.schemas import (
     PLAYER_REQUEST_SCHEMA,
     struct_of,
 )
-from matchlake.sources.store import Store
+from matchlake.sources.store import Store, path_exists
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType,
@@ -56,11 +56,6 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _exists(spark: SparkSession, location: str) -> bool:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
-    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
-
-
 def _write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     """Write one micro-batch to ``{sink}/batch_id=N`` unless a committed copy is there already.
 
@@ -68,15 +63,13 @@ def _write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     attempt that failed before committing left no visible files, so nothing is ever deleted.
     """
     location = f"{sink}/batch_id={batch_id}"
-    if _exists(df.sparkSession, f"{location}/_SUCCESS"):
+    if path_exists(df.sparkSession, f"{location}/_SUCCESS"):
         return
     df.write.mode("append").parquet(location)
 
 
 def _read_sink(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(sink)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if not path_exists(spark, sink):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(sink).select(*schema.fieldNames())
 
