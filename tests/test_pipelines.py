@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -247,3 +249,18 @@ def test_distinct_facts_counts_exact_repeats_once(spark):
     rows = [tuple([f"m{i % 3}", "p"] + [None] * (len(FACT_COLUMN_NAMES) - 2)) for i in range(6)]
     df = spark.createDataFrame(rows, FACT_SCHEMA)
     assert stats.distinct_facts(df, ["matchId"]).count() == 3
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_unresolved_pairs_are_missing_documents_or_missing_players(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    summary = jobs.load_summary(spark, d).collect()[0]
+    pending = jobs.pending_matches(spark, d)
+    with_docs = matches.choose_documents(read_tables(spark, d).scan(spark, "match_response")).select("matchId")
+    no_doc = pending.join(with_docs, "matchId", "left_anti").count()
+    missing = jobs.missing_participants(spark, d).select(F.col("puuid").alias("mp"), F.col("matchId").alias("mm"))
+    lacking = pending.join(missing, pending["puuid"].eqNullSafe(missing["mp"])
+                           & pending["matchId"].eqNullSafe(missing["mm"])).count()
+    assert summary["unresolved_pairs"] == no_doc + lacking
+    assert summary["pending_pairs"] == pending.count()
+    assert summary["facts"] == jobs.pending_match_facts(spark, d).count()
