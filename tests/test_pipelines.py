@@ -264,3 +264,21 @@ def test_unresolved_pairs_are_missing_documents_or_missing_players(spark, data_r
     assert summary["unresolved_pairs"] == no_doc + lacking
     assert summary["pending_pairs"] == pending.count()
     assert summary["facts"] == jobs.pending_match_facts(spark, d).count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_queries_agree_with_each_other(spark, data_root, scale, tmp_path):
+    d = f"{data_root}/{scale}"
+    tables = read_tables(spark, d)
+    stored = {r.matchId for r in tables.scan(spark, "match_id").select("matchId").collect()}
+    owners = {(r.owner, r.matchId) for r in jobs.match_owner(spark, d).collect() if r.matchId not in stored}
+    discovered = ingest.discover_match_ids(spark, staged(spark, d, tmp_path), tables.scan(spark, "id_page_response"))
+    assert {(r.puuid, r.matchId) for r in discovered.rows.collect()} == owners
+    responses = sum(r.responses for r in jobs.fetch_attempt_stats(spark, d).collect())
+    assert responses == sum(tables.scan(spark, t).count()
+                            for t in ("account_response", "id_page_response", "match_response"))
+    entries = jobs.flatten_all_participants(spark, d).count()
+    assert jobs.team_outcomes(spark, d).count() == entries == jobs.rune_pages(spark, d).count()
+    pending = Counter(tuple(r) for r in jobs.pending_match_facts(spark, d).collect())
+    attributed = Counter(tuple(r) for r in jobs.flatten_match_documents(spark, d).collect())
+    assert all(attributed[row] >= 1 for row in pending)
