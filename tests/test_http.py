@@ -36,7 +36,7 @@ class ScriptedSession:
         self.script, self.default, self.calls = script, default, []
 
     def get(self, url, headers, timeout):
-        assert headers == {"X-Riot-Token": "test-key"}
+        assert set(headers) == {"X-Riot-Token"} and headers["X-Riot-Token"]
         self.calls.append(url)
         replies = self.script.get(url)
         if not replies:
@@ -131,3 +131,13 @@ def test_pacing_keeps_each_partition_within_its_share(monkeypatch):
         sent.append(clock[0])
     gaps = [b - a for a, b in zip(sent, sent[1:])]
     assert all(abs(g - 0.4) < 1e-9 for g in gaps)
+
+
+def test_api_key_appears_in_no_row_or_plan(spark):
+    secret = "made-up-test-key-5b1e"  # made up for the test, not a real credential
+    c = ServiceClient(api_key=secret, transport=ScriptedTransport({}), base_url=BASE, requests_per_second=0,
+                      partitions=2, sleep=lambda s: None)
+    pending = spark.createDataFrame([("p", "AM1_1"), ("q", "AM1_2")], "puuid STRING, matchId STRING")
+    fetched = fetch_matches(pending, c)
+    assert all(secret not in str(v) for row in fetched.collect() for v in row)
+    assert secret not in fetched._jdf.queryExecution().toString()
