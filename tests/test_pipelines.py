@@ -282,3 +282,30 @@ def test_queries_agree_with_each_other(spark, data_root, scale, tmp_path):
     pending = Counter(tuple(r) for r in jobs.pending_match_facts(spark, d).collect())
     attributed = Counter(tuple(r) for r in jobs.flatten_match_documents(spark, d).collect())
     assert all(attributed[row] >= 1 for row in pending)
+
+
+def test_interrupted_then_resumed_load_equals_clean_load(spark, sf001, tmp_path):
+    responses = read_tables(spark, sf001).scan(spark, "match_response")
+    clean = staged(spark, sf001, tmp_path, "clean")
+    ingest.load_match_facts(spark, clean, responses)
+    resumed = staged(spark, sf001, tmp_path, "resumed")
+    first_half = responses.filter(F.pmod(F.xxhash64("matchId"), F.lit(2)) == 0)
+    ingest.load_match_facts(spark, resumed, first_half)
+    ingest.load_match_facts(spark, resumed, responses)
+    def rows(store):
+        return Counter(tuple(r) for r in store.scan(spark, "match_fact").collect())
+
+    assert rows(resumed) == rows(clean)
+
+
+@pytest.mark.parametrize("job", ["champion_win_rates", "frequent_teammates", "listing_coverage", "coplay_components"])
+def test_results_do_not_depend_on_partition_count(spark, sf001, job):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = sorted(map(tuple, getattr(jobs, job)(spark, sf001).collect()), key=str)
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = sorted(map(tuple, getattr(jobs, job)(spark, sf001).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many
