@@ -141,3 +141,12 @@ def test_api_key_appears_in_no_row_or_plan(spark):
     fetched = fetch_matches(pending, c)
     assert all(secret not in str(v) for row in fetched.collect() for v in row)
     assert secret not in fetched._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("page", [3, 100, 250])
+def test_listed_ids_do_not_depend_on_page_size(spark, page):
+    players = spark.createDataFrame([("p1",)], "puuid STRING")
+    pages = fetch_id_pages(players, client(_pages("p1", 250, page=page)), page_size=page).collect()
+    ids = [i for p in sorted(pages, key=lambda p: p.start) for i in json.loads(p.body)]
+    assert ids == [f"AM1_{i}" for i in range(250)]
+    assert len(pages) == -(-250 // page) + 1
