@@ -309,3 +309,10 @@ def test_results_do_not_depend_on_partition_count(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+def test_inspect_store_preview_is_untruncated(spark, sf001, capsys):
+    reports.inspect_store(spark, read_tables(spark, sf001), preview_rows=20, show_preview=True)
+    out = capsys.readouterr().out
+    assert "only showing top 20 rows" in out
+    assert any(len(p["puuid"]) > 20 and p["puuid"] in out for p in brute.rows(sf001, "player"))
