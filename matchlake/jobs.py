@@ -289,7 +289,7 @@ def export_facts_by_patch(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Models.
 
 def win_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, _ = models.win_probability(spark, _facts(spark, tables_dir), fresh_dir(spark, "win-model"))
+    scored, _ = models.win_probability(spark, _facts(spark, tables_dir), fresh_dir(spark, "win-probability"))
     return scored
 
 

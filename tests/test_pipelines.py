@@ -228,13 +228,14 @@ def test_stream_player_registrations_match_batch(spark, sf001, tmp_path):
 
 def test_win_probability_model_held_out_auc(spark, sf001, tmp_path):
     facts = read_tables(spark, sf001).scan(spark, "match_fact")
-    scored, auc = models.win_probability(spark, facts, str(tmp_path / "model"))
+    scored, auc = models.win_probability(spark, facts, str(tmp_path / "win"))
     assert auc >= 0.75
     held = (facts.filter(F.col("win").isNotNull()).select("puuid", "matchId").distinct()
             .filter(F.substring(F.substring_index("matchId", "_", -1), -1, 1).isin("0", "1")))
     assert scored.count() == held.count()
     assert scored.filter((F.col("p_win") < 0) | (F.col("p_win") > 1)).count() == 0
-    assert (tmp_path / "model").exists()
+    assert (tmp_path / "win" / "model").exists() and (tmp_path / "win" / "held_out_scores").exists()
+    assert spark.read.parquet(str(tmp_path / "win" / "metrics")).collect()[0].held_out_auc == pytest.approx(auc)
 
 
 def test_champion_role_clusters_cover_every_champion(spark, sf001):
