@@ -41,6 +41,7 @@ def distinct_facts(facts: DataFrame, columns: list[str], condition: Column | Non
 
 
 def win_measures() -> list[Column]:
+    """``games``, ``wins`` and ``win_rate`` (DOUBLE) aggregates over fact rows with a known result."""
     games = F.count("*")
     wins = F.count_if(F.col("win"))
     return [games.alias("games"), wins.alias("wins"), (wins / games).cast("double").alias("win_rate")]
@@ -58,14 +59,17 @@ def _win_rates(facts: DataFrame, keys: list[str], condition: Column | None = Non
 
 
 def champion_win_rates(facts: DataFrame) -> DataFrame:
+    """Win rate per champion; rows with a null result or champion are left out."""
     return _win_rates(facts, ["championName"])
 
 
 def champion_patch_win_rates(facts: DataFrame) -> DataFrame:
+    """Win rate per (patch, champion), patches compared as text."""
     return _win_rates(facts, ["gameVersion", "championName"])
 
 
 def keystone_win_rates(facts: DataFrame) -> DataFrame:
+    """Win rate per (champion, first primary rune)."""
     rows = distinct_facts(facts, ["championName", "runeStylePrimaryFirst", "win"],
                           F.col("win").isNotNull() & F.col("championName").isNotNull()
                           & F.col("runeStylePrimaryFirst").isNotNull())
@@ -73,6 +77,7 @@ def keystone_win_rates(facts: DataFrame) -> DataFrame:
 
 
 def summoner_spell_pairs(facts: DataFrame) -> DataFrame:
+    """Win rate per unordered pair of summoner spells."""
     rows = distinct_facts(facts, ["summoner1Id", "summoner2Id", "win"],
                           F.col("win").isNotNull() & F.col("summoner1Id").isNotNull()
                           & F.col("summoner2Id").isNotNull())
@@ -81,6 +86,7 @@ def summoner_spell_pairs(facts: DataFrame) -> DataFrame:
 
 
 def duration_win_rates(facts: DataFrame) -> DataFrame:
+    """Win rate per five-minute bucket of game length, keyed by the bucket's start."""
     rows = distinct_facts(facts, ["gameDuration", "win"],
                           F.col("win").isNotNull() & F.col("gameDuration").isNotNull())
     bucket = (F.floor(F.col("gameDuration") / F.lit(300)) * F.lit(5)).cast("bigint")
@@ -88,6 +94,7 @@ def duration_win_rates(facts: DataFrame) -> DataFrame:
 
 
 def position_win_rates(facts: DataFrame) -> DataFrame:
+    """Win rate and mean gold per team position; empty and null are their own groups."""
     rows = distinct_facts(facts, ["teamPosition", "win", "goldEarned"], F.col("win").isNotNull())
     return rows.groupBy("teamPosition").agg(*win_measures(), F.avg("goldEarned").alias("avg_gold"))
 
@@ -100,10 +107,12 @@ def _unpivoted_win_rates(facts: DataFrame, fields: list[str], name: str, value:
 
 
 def feat_win_rates(facts: DataFrame) -> DataFrame:
+    """Win rate per (feat column, feat state)."""
     return _unpivoted_win_rates(facts, FEAT_FIELDS, "feat", "feat_state")
 
 
 def objective_win_rates(facts: DataFrame) -> DataFrame:
+    """Win rate per (objective column, kills)."""
     return _unpivoted_win_rates(facts, OBJECTIVE_FIELDS, "objective", "kills")
 
 
@@ -116,6 +125,7 @@ def item_win_rates(facts: DataFrame) -> DataFrame:
 
 
 def player_win_rates(facts: DataFrame) -> DataFrame:
+    """Per player: win rate, summed kills, deaths, assists (0 when all null) and KDA."""
     rows = distinct_facts(facts, ["puuid", "win", "kills", "deaths", "assists"], F.col("win").isNotNull())
     totals = rows.groupBy("puuid").agg(
         *win_measures(),
@@ -127,6 +137,7 @@ def player_win_rates(facts: DataFrame) -> DataFrame:
 
 
 def player_champion_stats(facts: DataFrame) -> DataFrame:
+    """Per (player, champion): win rate and mean kills, deaths, assists and gold."""
     rows = distinct_facts(facts, ["puuid", "championName", "win", "kills", "deaths", "assists", "goldEarned"],
                           F.col("win").isNotNull() & F.col("championName").isNotNull())
     return rows.groupBy("puuid", "championName").agg(
@@ -155,6 +166,7 @@ def kda_leaderboard(facts: DataFrame, top: int = 100, min_games: int = 20) -> Da
 
 
 def champion_pick_rates(facts: DataFrame) -> DataFrame:
+    """Picks per (patch, champion) and their share of the patch's games."""
     rows = distinct_facts(facts, ["gameVersion", "championName"], F.col("gameVersion").isNotNull())
     per_pick = rows.groupBy("gameVersion", "championName").agg(F.count("*").alias("picks"))
     patch_games = F.sum("picks").over(Window.partitionBy("gameVersion"))
@@ -172,6 +184,7 @@ def _top_by_count(counts: DataFrame, owner: str, item: str, count: str) -> DataF
 
 
 def champion_pool_sizes(facts: DataFrame) -> DataFrame:
+    """Per player: games, distinct champions, and the most played one (ties: smallest name)."""
     rows = distinct_facts(facts, ["puuid", "championName"], F.col("championName").isNotNull())
     counts = rows.groupBy("puuid", "championName").agg(F.count("*").alias("n"))
     top = _top_by_count(counts, "puuid", "championName", "n")
@@ -181,6 +194,7 @@ def champion_pool_sizes(facts: DataFrame) -> DataFrame:
 
 
 def player_main_role(facts: DataFrame) -> DataFrame:
+    """Per player: most played non-empty position (ties: smallest) and its share of games."""
     rows = distinct_facts(facts, ["puuid", "teamPosition"],
                           F.col("teamPosition").isNotNull() & (F.col("teamPosition") != ""))
     counts = rows.groupBy("puuid", "teamPosition").agg(F.count("*").alias("n"))
@@ -191,6 +205,7 @@ def player_main_role(facts: DataFrame) -> DataFrame:
 
 
 def vision_by_position(facts: DataFrame) -> DataFrame:
+    """Games and mean vision score, wards placed and wards killed per team position."""
     rows = distinct_facts(facts, ["teamPosition", "visionScore", "wardsPlaced", "wardsKilled"])
     return rows.groupBy("teamPosition").agg(
         F.count("*").alias("games"), F.avg("visionScore").alias("avg_vision"),
@@ -198,6 +213,7 @@ def vision_by_position(facts: DataFrame) -> DataFrame:
 
 
 def champion_damage_profile(facts: DataFrame) -> DataFrame:
+    """Per champion, mean magic, physical and true shares of damage to champions."""
     parts = ["magicDamageDealtToChampions", "physicalDamageDealtToChampions", "trueDamageDealtToChampions"]
     rows = distinct_facts(facts, ["championName", "totalDamageDealtToChampions", *parts],
                           F.col("championName").isNotNull() & (F.col("totalDamageDealtToChampions") > 0))
@@ -210,6 +226,7 @@ def champion_damage_profile(facts: DataFrame) -> DataFrame:
 
 
 def surrender_rates_by_patch(facts: DataFrame) -> DataFrame:
+    """Per patch: games, games surrendered, games surrendered early, surrender rate."""
     games = (facts.filter(F.col("gameVersion").isNotNull())
              .groupBy("matchId", "gameVersion")
              .agg(F.bool_or(F.coalesce("gameEndedInSurrender", F.lit(False))).alias("s"),

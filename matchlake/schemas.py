@@ -114,6 +114,7 @@ _TYPES: dict[str, DataType] = {
 
 
 def struct_of(columns: list[tuple[str, str]]) -> StructType:
+    """A ``StructType`` of nullable fields from ``(name, type)`` pairs."""
     return StructType([StructField(n, _TYPES[t], True) for n, t in columns])
 
 

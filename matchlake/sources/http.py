@@ -42,17 +42,23 @@ RAW_RESPONSE_SCHEMA = struct_of([
 
 
 class Session(Protocol):
+    """One partition's connection to the service."""
+
     def get(self, url: str, headers: dict[str, str], timeout: float) -> tuple[int, str, dict[str, str]]:
         """Send one GET; return status, body text and response headers."""
 
 
 class Transport(Protocol):
+    """Opens sessions; picklable, so it travels to executors inside the client."""
+
     def open(self, urls: list[str]) -> Session:
         """Open a session for one partition's requests. ``urls`` lists the URLs it will send, or
         for paged listings the URL each player's pages start with."""
 
 
 class UrllibSession:
+    """GET requests through ``urllib``; HTTP errors come back as statuses, not exceptions."""
+
     def get(self, url: str, headers: dict[str, str], timeout: float) -> tuple[int, str, dict[str, str]]:
         import urllib.error
         import urllib.request
