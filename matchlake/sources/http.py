@@ -136,7 +136,8 @@ def _call(client: ServiceClient, session: Session, pacer: _Pacer, url: str) -> t
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    """The current instant, time-zone aware, so Spark stores it correctly whatever the session zone."""
+    return datetime.now(timezone.utc)
 
 
 def fetch_paths(requests: DataFrame, client: ServiceClient) -> DataFrame:
