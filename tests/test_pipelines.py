@@ -317,3 +317,17 @@ def test_inspect_store_preview_is_untruncated(spark, sf001, capsys):
     out = capsys.readouterr().out
     assert "only showing top 20 rows" in out
     assert any(len(p["puuid"]) > 20 and p["puuid"] in out for p in brute.rows(sf001, "player"))
+
+
+@pytest.mark.parametrize("job", ["daily_match_counts", "late_documents", "parse_match_documents"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, job):
+    def instants(zone):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        df = getattr(jobs, job)(spark, sf001)
+        cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+        return sorted(map(tuple, df.select(*cols).collect()), key=str)
+
+    try:
+        assert instants("UTC") == instants("Asia/Tokyo")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
