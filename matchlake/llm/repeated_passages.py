@@ -11,10 +11,12 @@ numbering has to be sent back. Positions whose rank is unique drop out after eac
    the same anchor and one position in about ``u`` is shuffled instead of every byte.
 2. The windows that share an anchor are ranked as one longer string (their extent). If all strings
    around a repeated anchor are equal, every window in them repeats and nothing is left to decide.
-3. Where the surroundings differ, which is at the edges of a repeated passage, each window start
-   is ranked at full threshold length by its rank pair, and again only repeats stay.
+3. Where the surroundings differ, which is at the edges of a repeated passage, the windows are
+   ranked in short groups by the long string that all windows of a group contain, and what is
+   unique drops out. In the groups that are left, a window is the pair of that rank and the few
+   bytes around it, which is compared exactly.
 
-No position is sampled away: each window of the threshold length is decided in round 2 or 3.
+No position is sampled away: each window of the threshold length is decided in round 1, 2 or 3.
 """
 
 from __future__ import annotations
@@ -34,8 +36,11 @@ _BYTE_RANKS = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.u
 _FIRST = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
 
-ANCHORS = "doc_key long, core long, extent long, start long, width int"
-PROBES = "rank_1 long, rank_2 long, copies int, doc_key long, start long"
+# Windows ranked together in the last round.
+GROUP = 16
+
+ANCHORS = "doc_key long, core long, extent long, start long, width int, lead int"
+GROUPS = "doc_key long, shared long, edges binary, low long, first int, last int, copies int"
 SPANS = "array<struct<start:long,end:long>>"
 
 
@@ -87,7 +92,11 @@ def _pieces(offsets: np.ndarray, threshold: int) -> Iterator[list[tuple[int, int
 
 
 def _anchors_of(data: np.ndarray, pieces, threshold: int) -> list[np.ndarray]:
-    """Row, core rank, extent rank, first window and width for each anchor of one block."""
+    """For each anchor of a block: row, core rank, extent rank, first window, width and lead.
+
+    An anchor's windows start at ``first .. first + width``, and it lies ``lead`` bytes after the
+    first of them.
+    """
     pieces = [p for p in pieces if p[3] - p[2] >= threshold]
     if not pieces:
         return []
@@ -115,12 +124,13 @@ def _anchors_of(data: np.ndarray, pieces, threshold: int) -> list[np.ndarray]:
     extent = _string_rank(rank, first, last - first + threshold, unit, threshold + 2 * unit)
     shift = np.array([p[1] for p in pieces]) - starts
     return [np.array([p[0] for p in pieces])[piece], rank[chosen[first]].view(np.int64),
-            extent.view(np.int64), first + shift[piece], (last - first).astype(np.int32)]
+            extent.view(np.int64),
+            first + shift[piece], (last - first).astype(np.int32), (chosen[first] - first).astype(np.int32)]
 
 
 def _find_anchors(threshold: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_key", "core", "extent", "start", "width"]
+        names = ["doc_key", "core", "extent", "start", "width", "lead"]
         for batch in batches:
             keys = batch.column("doc_key").to_numpy(zero_copy_only=False)
             data, offsets = text_bytes(batch.column("text"))
@@ -131,40 +141,50 @@ def _find_anchors(threshold: int):
     return run
 
 
-def _rank_windows(threshold: int):
-    """For each listed anchor, the rank pair of every window that picked it."""
-    unit = _unit(threshold)
+def _group_windows(threshold: int):
+    """Split the windows of each listed anchor into groups and rank what a group's windows share.
+
+    Groups are counted back from the anchor, so equal windows fall into the same group at the same
+    place. ``edges`` holds the bytes before and after the shared string: window ``i`` of a group
+    is the shared string with ``GROUP - 1`` of them, from byte ``i`` on.
+    """
+    unit, shared = _unit(threshold), threshold - GROUP + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["rank_1", "rank_2", "copies", "doc_key", "start"]
-        half = -(-threshold // unit // 2) * unit
         for batch in batches:
+            keys = batch.column("doc_key").to_numpy(zero_copy_only=False)
             data, offsets = text_bytes(batch.column("text"))
-            for row, (key, probes) in enumerate(zip(batch.column("doc_key").to_pylist(),
-                                                    batch.column("probes"))):
-                text = data[offsets[row]:offsets[row + 1]]
-                fields = probes.values
-                start, width, copies = (fields.field(i).to_numpy() for i in range(3))
-                order = np.argsort(start)
-                for part in np.array_split(order, -(-len(order) // 512)):
-                    size = width[part].astype(np.int64) + 1
-                    begin = np.concatenate(([0], np.cumsum(size)[:-1]))
-                    at = np.repeat(start[part] - begin, size) + np.arange(size.sum())
-                    first = np.empty(len(at), np.uint64)
-                    second = np.empty(len(at), np.uint64)
-                    done = 0
-                    while done < len(at):  # stretches of text near enough to be ranked together
-                        upto = int(np.searchsorted(at, at[done] + BLOCK, "left"))
-                        near, low = at[done:upto], at[done]
-                        rank, _ = ranks(text[low:near[-1] + threshold], unit)
-                        first[done:upto] = _string_rank(rank, near - low, half, unit, half)
-                        second[done:upto] = _string_rank(rank, near - low + half, threshold - half,
-                                                         unit, threshold - half)
-                        done = upto
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(first.view(np.int64)), pa.array(second.view(np.int64)),
-                         pa.array(np.repeat(copies[part], size)), pa.array(np.full(len(at), key)),
-                         pa.array(at)], names)
+            probes = batch.column("probes")
+            rows = np.repeat(np.arange(len(probes)), np.diff(probes.offsets.to_numpy()))
+            start, width, lead, copies = (c.to_numpy() for c in probes.flatten().flatten())
+            nearest, farthest = (lead - width) // GROUP, lead // GROUP
+            count = farthest - nearest + 1
+            probe = np.repeat(np.arange(len(start)), count)
+            back = np.arange(len(probe)) - np.repeat(np.cumsum(count) - count, count) + nearest[probe]
+            row, start = rows[probe], start[probe]
+            low = start + lead[probe] - back * GROUP - (GROUP - 1)
+            first = np.maximum(start - low, 0)
+            last = np.minimum(start + width[probe] - low, GROUP - 1)
+            at = low + offsets[row]
+            around = np.concatenate((np.arange(GROUP - 1), np.arange(GROUP - 1) + threshold))
+            places = at[:, None] + around
+            inside = (places >= offsets[row][:, None]) & (places < offsets[row + 1][:, None])
+            edges = np.where(inside, data[np.clip(places, 0, len(data) - 1)], 0).astype(np.uint8)
+            rank = np.empty(len(at), np.uint64)
+            order = np.argsort(at)
+            at, done = at[order] + GROUP - 1, 0
+            while done < len(at):  # stretches of text near enough to be ranked together
+                upto = int(np.searchsorted(at, at[done] + BLOCK, "left"))
+                near = at[done:upto]
+                ranked, _ = ranks(data[near[0]:near[-1] + shared], unit)
+                rank[order[done:upto]] = _string_rank(ranked, near - near[0], shared, unit, shared)
+                done = upto
+            ends = np.arange(len(at) + 1, dtype=np.int32) * edges.shape[1]
+            edges = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(edges)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[row]), pa.array(rank.view(np.int64)), edges, pa.array(low),
+                 pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(copies[probe])],
+                ["doc_key", "shared", "edges", "low", "first", "last", "copies"])
     return run
 
 
@@ -232,13 +252,19 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
                       "extents")
     decided = mixed.join(extents, ["core", "extent"])
     open_ = decided.where((F.col("n") == 1) | (F.struct("doc_key", "start") == F.col("first")))
-    probes = (open_.groupBy("doc_key").agg(F.collect_list(F.struct(
-        "start", "width", F.least("n", F.lit(2)).cast("int").alias("copies"))).alias("probes")))
+    probes = open_.groupBy("doc_key").agg(F.collect_list(F.struct(
+        "start", "width", "lead", F.least("n", F.lit(2)).cast("int").alias("copies"))).alias("probes"))
     texts = source.select("doc_key", "text").join(probes, "doc_key")
-    windows = written(texts.mapInArrow(_rank_windows(threshold), PROBES), "windows")
-    pairs = written(windows.groupBy("rank_1", "rank_2").agg(F.sum("copies").alias("n"))
-                    .where("n > 1").select("rank_1", "rank_2"), "window-ranks")
-    edges = windows.where("copies = 1").join(pairs, ["rank_1", "rank_2"])
+    groups = written(texts.mapInArrow(_group_windows(threshold), GROUPS), "window-groups")
+    shared = written(groups.groupBy("shared").agg(F.sum("copies").alias("n")).where("n > 1")
+                     .select("shared"), "shared-strings")
+    windows = (groups.join(shared, "shared").withColumn("i", F.explode(F.sequence("first", "last")))
+               .select("doc_key", "shared", F.col("edges").substr(F.col("i") + 1, F.lit(GROUP - 1)).alias("edge"),
+                       (F.col("low") + F.col("i")).alias("start"), "copies"))
+    windows = written(windows, "windows")
+    pairs = written(windows.groupBy("shared", "edge").agg(F.sum("copies").alias("n")).where("n > 1")
+                    .select("shared", "edge"), "window-pairs")
+    edges = windows.where("copies = 1").join(pairs, ["shared", "edge"])
     found = (repeated.where("not mixed").select("doc_key", "start", "width")
              .unionByName(decided.where("n > 1").select("doc_key", "start", "width"))
              .unionByName(edges.select("doc_key", "start", F.lit(0).alias("width"))))
