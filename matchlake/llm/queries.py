@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.repeated_passages import remove_repeated_passages
+from matchlake.llm.simhash import simhash_components
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -18,3 +19,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of each document by SimHash of three-word shingles within two bits."""
+    found = simhash_components(_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
