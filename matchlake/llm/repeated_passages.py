@@ -146,7 +146,8 @@ def _group_windows(threshold: int):
 
     Groups are counted back from the anchor, so equal windows fall into the same group at the same
     place. ``edges`` holds the bytes before and after the shared string: window ``i`` of a group
-    is the shared string with ``GROUP - 1`` of them, from byte ``i`` on.
+    is the shared string with ``GROUP - 1`` of them, from byte ``i`` on. Two more bytes tell how
+    many on each side lie inside the text, since the others are zero.
     """
     unit, shared = _unit(threshold), threshold - GROUP + 1
 
@@ -170,6 +171,8 @@ def _group_windows(threshold: int):
             places = at[:, None] + around
             inside = (places >= offsets[row][:, None]) & (places < offsets[row + 1][:, None])
             edges = np.where(inside, data[np.clip(places, 0, len(data) - 1)], 0).astype(np.uint8)
+            held = inside.reshape(len(at), 2, GROUP - 1).sum(axis=2, dtype=np.uint8)
+            edges = np.hstack((edges, held))
             rank = np.empty(len(at), np.uint64)
             order = np.argsort(at)
             at, done = at[order] + GROUP - 1, 0
@@ -256,18 +259,23 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         "start", "width", "lead", F.least("n", F.lit(2)).cast("int").alias("copies"))).alias("probes"))
     texts = source.select("doc_key", "text").join(probes, "doc_key")
     groups = written(texts.mapInArrow(_group_windows(threshold), GROUPS), "window-groups")
-    shared = written(groups.groupBy("shared").agg(F.sum("copies").alias("n")).where("n > 1")
-                     .select("shared"), "shared-strings")
-    windows = (groups.join(shared, "shared").withColumn("i", F.explode(F.sequence("first", "last")))
-               .select("doc_key", "shared", F.col("edges").substr(F.col("i") + 1, F.lit(GROUP - 1)).alias("edge"),
-                       (F.col("low") + F.col("i")).alias("start"), "copies"))
+    shared = written(groups.groupBy("shared")
+                     .agg(F.sum("copies").alias("n"), (F.min("edges") != F.max("edges")).alias("mixed"))
+                     .where("n > 1").select("shared", "mixed"), "shared-strings")
+    place = F.when(F.col("mixed"), F.sequence("first", "last")).otherwise(F.array("first"))
+    windows = groups.join(shared, "shared").withColumn("i", F.explode(place)).select(
+        "doc_key", "shared", (F.col("low") + F.col("i")).alias("start"), "copies",
+        F.when(F.col("mixed"), F.lit(0)).otherwise(F.col("last") - F.col("first")).alias("width"),
+        F.when(F.col("mixed"), F.col("edges").substr(F.col("i") + 1, F.lit(GROUP - 1))).alias("edge"))
     windows = written(windows, "windows")
-    pairs = written(windows.groupBy("shared", "edge").agg(F.sum("copies").alias("n")).where("n > 1")
-                    .select("shared", "edge"), "window-pairs")
-    edges = windows.where("copies = 1").join(pairs, ["shared", "edge"])
+    pairs = written(windows.where("edge is not null").groupBy("shared", "edge")
+                    .agg(F.sum("copies").alias("n")).where("n > 1").select("shared", "edge"), "window-pairs")
+    single = windows.where("copies = 1")
+    edges = (single.where("edge is null").select("doc_key", "start", "width")
+             .unionByName(single.join(pairs, ["shared", "edge"]).select("doc_key", "start", "width")))
     found = (repeated.where("not mixed").select("doc_key", "start", "width")
              .unionByName(decided.where("n > 1").select("doc_key", "start", "width"))
-             .unionByName(edges.select("doc_key", "start", F.lit(0).alias("width"))))
+             .unionByName(edges))
     runs = found.groupBy("doc_key").agg(F.collect_list(F.struct("start", "width")).alias("runs"))
     id_type = docs.schema[id_column].dataType.simpleString()
     out = source.join(runs, "doc_key", "left").mapInArrow(
