@@ -60,3 +60,41 @@ def row_groups(offsets: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1)
         yield first, min(last, n)
         first = last
+
+
+def text_blocks(data: np.ndarray, offsets: np.ndarray, most: int = 1 << 18
+                ) -> Iterator[tuple[int, int, int, int]]:
+    """Ranges (first row, end row, first byte, end byte) to work through the rows in small arrays.
+
+    A row of over ``most`` bytes is cut after spaces, at places that depend on its own text only.
+    """
+    for first, last in row_groups(offsets, most):
+        at, end = int(offsets[first]), int(offsets[last])
+        while last == first + 1 and end - at > most:
+            spaces = np.flatnonzero(data[at + most:min(end, at + 2 * most)] == 32)
+            cut = at + most + int(spaces[0]) + 1 if len(spaces) else min(end, at + 2 * most)
+            yield first, last, at, cut
+            at = cut
+        yield first, last, at, end
+
+
+def word_spans(member: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each run of true values in ``member``; runs also end at ``breaks``."""
+    edges = np.diff(member.astype(np.int8), prepend=0, append=0)
+    inner = breaks[(breaks > 0) & (breaks < len(member))]
+    inner = np.unique(inner[member[inner] & member[inner - 1]])
+    return (np.sort(np.concatenate((np.flatnonzero(edges == 1), inner))),
+            np.sort(np.concatenate((np.flatnonzero(edges == -1), inner))))
+
+
+def prefix_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lengths: tuple[int, ...]
+                  ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length: which words have that many bytes, and 32-bit hashes of their first bytes."""
+    value = np.zeros(len(start), np.uint32)
+    for i in range(max(lengths)):
+        inside = start + i < end
+        byte = data[np.minimum(start + i, len(data) - 1)].astype(np.uint32) + np.uint32(1)
+        value = np.where(inside, (value ^ byte) * np.uint32(0x9E3779B1), value)
+        value ^= np.where(inside, value >> np.uint32(15), np.uint32(0))
+        if i + 1 in lengths:
+            yield inside, value * np.uint32(0x85EBCA6B) + np.uint32(i)
