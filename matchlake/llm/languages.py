@@ -70,7 +70,7 @@ def learn_profiles(labelled: DataFrame, text_column: str = "text", lang_column:
     Rows without a language or text teach nothing.
     """
     rows = labelled.select(F.col(lang_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
-    rows = bounded_sample(rows.where("lang is not null and text is not null"), "text", ["lang"], most)
+    rows = bounded_sample(rows.where("lang is not null and text is not null"), "lang", most)
     counts = (rows.mapInArrow(_count_by_language, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.tables import bounded_sample, prefix_hashes, text_blocks, text_bytes, word_spans
+from matchlake.llm.tables import prefix_hashes, text_blocks, text_bytes, word_spans
 
 ROWS = 1 << 14
 _REPEATED_WORD = 0
@@ -56,7 +56,6 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """The label and the share of each hashed row among the tokens, for each text."""
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
-        shares = np.zeros((len(batch), ROWS), np.float32) if len(batch) <= 64 else None
         for part in range(0, len(batch), 64):
             upto = min(part + 64, len(batch))
             shares = np.zeros((upto - part, ROWS), np.float32)
@@ -101,15 +100,15 @@ def train(labels: np.ndarray, used: list, share: list, width: int = 8, epochs: i
     return vectors @ (output[:, 1] - output[:, 0]), float(bias[1] - bias[0])
 
 
-def learn_quality(labelled: DataFrame, text_column: str = "text", label_column: str = "quality",
-                  most: int = 1500) -> tuple[np.ndarray, float]:
-    """Train on about ``most`` texts of each label, chosen by a hash of the text.
+def learn_quality(sample: DataFrame, text_column: str = "text", label_column: str = "quality"
+                  ) -> tuple[np.ndarray, float]:
+    """Train on a bounded sample of labelled texts with labels 0 and 1, best in equal parts.
 
     Rows without a label or text teach nothing. Without both labels, the model scores every text
-    as the one there is, or 0.5. Results are probabilities for classes in equal parts.
+    as the one there is, or 0.5.
     """
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
-    rows = bounded_sample(rows.where("text is not null and label in (0, 1)"), "text", ["label"], most)
+    rows = sample.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
+    rows = rows.where("text is not null and label in (0, 1)")
     found = (rows.mapInArrow(_feature_rows, "label int, used array<int>, share array<float>").toArrow())
     labels = found.column("label").to_numpy()
     if len(set(labels)) < 2:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.llm.languages import identify_languages, learn_profiles
+from matchlake.llm.quality import learn_quality, score_quality
 from matchlake.llm.repeated_passages import remove_repeated_passages
 from matchlake.llm.simhash import simhash_components
+from matchlake.llm.tables import fold_of, labelled_sample
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,3 +28,19 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of each document by SimHash of three-word shingles within two bits."""
     found = simhash_components(_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document by n-gram profiles learned from the documents not held out."""
+    docs, held_out = _table(spark, tables_dir, "documents"), fold_of(F.col("doc_id")) == 0
+    found = identify_languages(docs, learn_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of each document by a model of the labelled documents not held out."""
+    docs = _table(spark, tables_dir, "documents")
+    model = learn_quality(labelled_sample(docs, _table(spark, tables_dir, "labels"), "quality", most=1500))
+    return score_quality(docs, model).select(
+        "doc_id", (fold_of(F.col("doc_id")) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -30,15 +30,33 @@ def fold_of(key: Column, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds, F.lit(0)).cast("int")
 
 
-def bounded_sample(df: DataFrame, key: str, strata: list[str], most: int) -> DataFrame:
-    """About ``most`` rows of each stratum, chosen by a hash of ``key``; all rows of smaller ones.
+def bounded_sample(df: DataFrame, by: str, most: int, groups: int = 200) -> DataFrame:
+    """About ``most`` different rows for each value of ``by``, chosen by a hash of the whole row.
 
-    The same rows are chosen whatever the partitioning. ``strata`` are columns with few values.
+    Smaller groups are taken whole. The same rows are chosen whatever the partitioning, and a row
+    that is repeated many times counts once. At most ``groups`` values take part, the most
+    frequent ones, so the sample has a fixed largest size.
     """
-    sizes = df.groupBy(*strata).agg(F.count("*").alias("_n"))
-    share = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000)) / 1_000_000.0
-    joined = df.join(F.broadcast(sizes), strata)
-    return joined.where(share * F.col("_n") < most).drop("_n")
+    mark = F.xxhash64(*df.columns)
+    sizes = (df.where(F.col(by).isNotNull()).groupBy(by).agg(F.approx_count_distinct(mark).alias("n"))
+             .orderBy(F.desc("n"), by).limit(groups).collect())
+    if not sizes:
+        return df.limit(0)
+    shares = F.create_map(*(F.lit(v) for row in sizes for v in (row[by], most / max(row["n"], 1))))
+    return df.where(F.pmod(mark, F.lit(1_000_003)) / 1_000_003.0 < F.element_at(shares, F.col(by))).distinct()
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, by: str, most: int, id_column: str = "doc_id",
+                    text_column: str = "text") -> DataFrame:
+    """``text`` and the label columns of about ``most`` documents for each value of the label ``by``.
+
+    Documents that the fold rule holds out, and those without a text or a label, are never chosen.
+    The labels are sampled first, so only a few thousand short rows are sent to every task.
+    """
+    known = labels.where((fold_of(F.col(id_column)) != 0) & F.col(by).isNotNull())
+    chosen = F.broadcast(bounded_sample(known, by, most))
+    texts = docs.select(id_column, F.col(text_column).alias("text")).where("text is not null")
+    return texts.join(chosen, id_column).drop(id_column)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
