@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.llm.decontamination import benchmark_leaks
 from matchlake.llm.languages import identify_languages, learn_profiles
 from matchlake.llm.quality import learn_quality, score_quality
 from matchlake.llm.repeated_passages import remove_repeated_passages
+from matchlake.llm.sharding import shuffled_shards
 from matchlake.llm.simhash import simhash_components
 from matchlake.llm.tables import fold_of, labelled_sample
 
@@ -44,3 +46,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_quality(docs, model).select(
         "doc_id", (fold_of(F.col("doc_id")) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item, also with other numbers, names or units."""
+    return benchmark_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen shards of all documents in a reproducible random order, at most one row apart."""
+    placed = shuffled_shards(_table(spark, tables_dir, "documents"), shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
