@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.decontamination import benchmark_leaks
 from matchlake.llm.languages import identify_languages, learn_profiles
+from matchlake.llm.packing import pack_sequences
 from matchlake.llm.quality import learn_quality, score_quality
 from matchlake.llm.repeated_passages import remove_repeated_passages
 from matchlake.llm.sharding import shuffled_shards
@@ -58,3 +61,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = shuffled_shards(_table(spark, tables_dir, "documents"), shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in full training sequences of at most 2,048 tokens."""
+    return pack_sequences(_table(spark, tables_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
