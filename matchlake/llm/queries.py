@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.decontamination import benchmark_leaks
+from matchlake.llm.html_text import extract_text
 from matchlake.llm.languages import identify_languages, learn_profiles
+from matchlake.llm.neighbours import nearest_neighbours
 from matchlake.llm.packing import pack_sequences
 from matchlake.llm.quality import learn_quality, score_quality
 from matchlake.llm.repeated_passages import remove_repeated_passages
 from matchlake.llm.sharding import shuffled_shards
 from matchlake.llm.simhash import simhash_components
 from matchlake.llm.tables import fold_of, labelled_sample
+from matchlake.llm.toxicity import classify_toxicity, learn_toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -66,3 +69,23 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in full training sequences of at most 2,048 tokens."""
     return pack_sequences(_table(spark, tables_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that are toxic, with the probabilities of abuse in prose, in junk, and of any."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    labels = labels.select(
+        "doc_id", "toxic", (F.col("toxic") * F.coalesce("quality", F.lit(1))).alias("toxic_prose"),
+        (F.col("toxic") * (1 - F.coalesce("quality", F.lit(1)))).alias("toxic_junk"))
+    chain = learn_toxicity(labelled_sample(docs, labels, "toxic", most=4000), ["toxic_prose", "toxic_junk", "toxic"])
+    return classify_toxicity(docs, chain).where("toxic >= 0.5")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of each web page in the page's layout."""
+    return extract_text(_table(spark, tables_dir, "pages"))
