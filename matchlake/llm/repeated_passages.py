@@ -259,9 +259,11 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         "start", "width", "lead", F.least("n", F.lit(2)).cast("int").alias("copies"))).alias("probes"))
     texts = source.select("doc_key", "text").join(probes, "doc_key")
     groups = written(texts.mapInArrow(_group_windows(threshold), GROUPS), "window-groups")
+    # Two anchors can list parts of one group, which is then still one place.
+    groups = groups.withColumn("at", F.xxhash64("doc_key", "low"))
     shared = written(groups.groupBy("shared")
-                     .agg(F.sum("copies").alias("n"), (F.min("edges") != F.max("edges")).alias("mixed"))
-                     .where("n > 1").select("shared", "mixed"), "shared-strings")
+                     .agg((F.min("at") != F.max("at")).alias("repeated"), (F.min("edges") != F.max("edges")).alias("mixed"))
+                     .where("repeated").select("shared", "mixed"), "shared-strings")
     place = F.when(F.col("mixed"), F.sequence("first", "last")).otherwise(F.array("first"))
     windows = groups.join(shared, "shared").withColumn("i", F.explode(place)).select(
         "doc_key", "shared", (F.col("low") + F.col("i")).alias("start"), "copies",

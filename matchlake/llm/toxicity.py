@@ -95,7 +95,7 @@ def learn_toxicity(sample: DataFrame, categories: list[str], text_column: str =
     """Train a chain on a bounded sample of texts with a 0/1 column for each category.
 
     The words used are the ``most_words`` whose presence differs most between texts with and
-    without some category. Rows without a text or a label teach nothing; without any rows, every
+    without some category; those that are as frequent in both tell nothing. Rows without a text or a label teach nothing; without any rows, every
     text gets 0.5.
     """
     labels = F.array(*(F.col(c).cast("double") for c in categories))
@@ -110,7 +110,7 @@ def learn_toxicity(sample: DataFrame, categories: list[str], text_column: str =
     spread = F.sqrt(F.col("n") / size * (1 - F.col("n") / size) + 1 / size)
     apart = [F.abs(F.col(f"n{i}") - F.col("n") * p / size) / (spread * (p * (1 - p / size) + 1) ** 0.5)
              for i, p in enumerate(positives)]
-    top = (held.where("n > 2").withColumn("apart", F.greatest(*apart, F.lit(0.0)))
+    top = (held.where("n > 2").withColumn("apart", F.greatest(*apart, F.lit(0.0))).where("apart > 1")
            .orderBy(F.desc("apart"), "word").limit(most_words).collect())
     words = {row["word"]: i for i, row in enumerate(top)}
     kept = F.array_intersect("words", F.lit(list(words)) if words else F.array().cast("array<string>"))
