@@ -17,15 +17,27 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _is_one_value(body: Column) -> Column:
+    """True when all of the body is one JSON value.
+
+    Spark's JSON functions ignore text after a complete value. It shows when the body stands in an
+    array and in an object, since no text can continue both.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
+    return F.coalesce(in_array & in_object, F.lit(False))
+
+
 def is_json_object(body: Column | str) -> Column:
-    """True when the body parses as a JSON object (false for null, arrays, scalars, truncation)."""
-    return F.coalesce(F.json_object_keys(_col(body)).isNotNull(), F.lit(False))
+    """True when all of the body parses as a JSON object (false for null, arrays, scalars,
+    truncation, and for text after the object)."""
+    return F.coalesce(_col(body).rlike(r"^\s*\{"), F.lit(False)) & _is_one_value(_col(body))
 
 
 def is_string_array(body: Column | str) -> Column:
     """True when the body parses as a JSON array whose elements are all strings or null."""
     shape = F.schema_of_variant(F.try_parse_json(_col(body)))
-    return F.coalesce(shape.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.lit(False))
+    return F.coalesce(shape.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.lit(False)) & _is_one_value(_col(body))
 
 
 def json_array_length(body: Column | str) -> Column:
@@ -39,8 +51,14 @@ def parse_id_page(body: Column | str) -> Column:
 
 
 def parse_account(body: Column | str) -> Column:
-    """The account document as ``STRUCT<puuid, gameName, tagLine>``."""
-    return F.from_json(_col(body), ACCOUNT_PAYLOAD_DDL)
+    """The account document as ``STRUCT<puuid, gameName, tagLine>``; null when one of the three
+    is no string, since ``from_json`` would turn a number into text."""
+    account = F.try_parse_json(_col(body))
+    strings = F.lit(True)
+    for field in ("puuid", "gameName", "tagLine"):
+        kind = F.schema_of_variant(F.try_variant_get(account, f"$.{field}", "variant"))
+        strings = strings & F.coalesce(kind == "STRING", F.lit(False))
+    return F.when(strings & is_json_object(body), F.from_json(_col(body), ACCOUNT_PAYLOAD_DDL))
 
 
 def parse_match(body: Column | str) -> Column:

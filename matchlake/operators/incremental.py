@@ -8,7 +8,7 @@ into several tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.keys import player_key
@@ -61,7 +61,9 @@ def listed_ids(pages: DataFrame) -> DataFrame:
 
 def tracked_pages(pages: DataFrame, players: DataFrame) -> DataFrame:
     """Pages of tracked players only (a semi join on ``puuid``, which never duplicates pages)."""
-    tracked = players.select("puuid").filter(F.col("puuid").isNotNull()).distinct()
+    # Repeated players change nothing in a semi join, and without an aggregate on the join key
+    # adaptive execution can split the partition of a hot account.
+    tracked = players.select("puuid").filter(F.col("puuid").isNotNull())
     return pages.join(tracked, "puuid", "left_semi")
 
 
@@ -95,7 +97,10 @@ def route_region(requests: DataFrame, regions: DataFrame, default: str = "americ
 
     The region table is a fixed list of platform codes, so it is broadcast.
     """
-    lookup = regions.select(F.lower(F.trim("platform")).alias("_platform_code"), "region")
-    keyed = requests.withColumn("_platform_code", F.lower(F.trim("platform")))
+    def code(platform: str) -> Column:
+        return F.lower(F.regexp_replace(platform, r"(?U)^\s+|\s+$", ""))
+
+    lookup = regions.select(code("platform").alias("_platform_code"), "region")
+    keyed = requests.withColumn("_platform_code", code("platform"))
     joined = keyed.join(F.broadcast(lookup), "_platform_code", "left")
     return joined.withColumn("region", F.coalesce("region", F.lit(default))).drop("_platform_code")

@@ -45,6 +45,16 @@ def _append_nonempty(store: Store, df: DataFrame, name: str) -> int:
     return count
 
 
+def _append_rejects(spark: SparkSession, store: Store, rejects: DataFrame) -> None:
+    """Append rejects that are not stored yet, so a rerun repeats none."""
+    stored = store.scan_or_empty(spark, REJECTS, REJECT_SCHEMA)
+    rejects = rejects.to(REJECT_SCHEMA).alias("new")
+    same = F.lit(True)
+    for name in REJECT_SCHEMA.fieldNames():
+        same = same & F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}"))
+    _append_nonempty(store, _materialise(spark, rejects.join(stored.alias("stored"), same, "left_anti")), REJECTS)
+
+
 @dataclass(frozen=True)
 class StageResult:
     """What a load stage produced (``rows``) and how many rows it appended to its table."""
@@ -110,7 +120,7 @@ def register_players(spark: SparkSession, store: Store, requests: DataFrame,
         "fetched_at")
     written = _append_nonempty(store, added.select("gameName", "tagLine", "puuid"), "player")
     _append_nonempty(store, added, REGISTRATIONS)
-    _append_nonempty(store, rejects.to(REJECT_SCHEMA), REJECTS)
+    _append_rejects(spark, store, rejects)
     return StageResult(added, written)
 
 
@@ -135,22 +145,19 @@ def discover_match_ids(spark: SparkSession, store: Store, id_pages: DataFrame,
                        n_batches: int = 1) -> StageResult:
     """Append newly listed ranked match IDs of every tracked player; return the appended rows.
 
-    With ``n_batches > 1`` players are split into hash batches of their ``puuid``; each batch is
+    With ``n_batches > 1`` matches are split into hash batches of their ID, so each batch sees all
+    players who list a match and owners do not depend on the number of batches; each batch is
     committed on its own and rereads ``match_id`` first, so a failure keeps earlier batches and a
     rerun resumes. Non-200 pages are recorded as rejects (``puuid@start``).
     """
     players = store.scan_or_empty(spark, "player")
     batches, written = [], 0
     for batch in range(n_batches):
-        pages = id_pages
-        if n_batches > 1:
-            pages = id_pages.filter(F.pmod(F.xxhash64("puuid"), F.lit(n_batches)) == batch)
-        stored = store.scan_or_empty(spark, "match_id")
-        new_rows = _materialise(spark, discovered_ids(players, pages, stored))
+        fresh = discovered_ids(players, id_pages, store.scan_or_empty(spark, "match_id"))
+        new_rows = _materialise(spark, fresh.filter(F.pmod(F.xxhash64("matchId"), F.lit(n_batches)) == batch))
         written += _append_nonempty(store, new_rows, "match_id")
         batches.append(new_rows)
-    _append_nonempty(store, _materialise(spark, page_rejects(players, id_pages)).to(REJECT_SCHEMA),
-                     REJECTS)
+    _append_rejects(spark, store, page_rejects(players, id_pages))
     result = batches[0]
     for part in batches[1:]:
         result = result.unionByName(part)
@@ -213,7 +220,7 @@ def load_match_facts(spark: SparkSession, store: Store, match_responses: DataFra
             F.when(F.col("has_doc"), F.lit("missing_participant")).otherwise(F.lit("no_document")).alias("reason"),
             F.lit(None).cast("timestamp").alias("fetched_at"))
         written += _append_nonempty(store, facts, "match_fact")
-        _append_nonempty(store, rejects.to(REJECT_SCHEMA), REJECTS)
+        _append_rejects(spark, store, rejects)
         batches.append(facts)
     result = batches[0]
     for part in batches[1:]:

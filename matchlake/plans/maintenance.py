@@ -81,20 +81,21 @@ def upsert_players(spark: SparkSession, store: Store, merged: DataFrame) -> Repl
 
 
 def export_by_patch(spark: SparkSession, facts: DataFrame, out_path: str) -> DataFrame:
-    """Write every fact row into a folder partitioned by ``gameVersion``; report rows per patch.
+    """Write every fact row into a folder partitioned by ``patch``; report rows per patch.
 
+    ``patch`` is a copy of ``gameVersion``, which stays in the files, since a folder name cannot
+    tell an empty version from a missing one. A patch is written by eight tasks at most.
     Counts are taken from the written folder, so they are the rows that landed.
     """
-    facts.select(*FACT_COLUMN_NAMES).write.mode("errorifexists").partitionBy("gameVersion").parquet(out_path)
+    rows = facts.select(*FACT_COLUMN_NAMES, F.col("gameVersion").alias("patch"))
+    rows = rows.repartition("patch", F.pmod(F.xxhash64("matchId"), F.lit(8)))
+    rows.write.mode("errorifexists").partitionBy("patch").parquet(out_path)
     return read_export(spark, out_path).groupBy("gameVersion").agg(F.count("*").alias("rows"))
 
 
 def read_export(spark: SparkSession, out_path: str) -> DataFrame:
     """Read an export folder back with the fact table's columns, order and types.
-
-    The declared schema keeps ``gameVersion`` a string; inferred partition types would read
-    ``15.10`` as the number 15.1.
-    """
+"""
     return spark.read.schema(FACT_SCHEMA).parquet(out_path).select(*FACT_COLUMN_NAMES)
 
 
@@ -113,7 +114,7 @@ def _violation_rules() -> list[tuple[str, Column]]:
     return [
         ("key", blank("matchId") | blank("puuid")),
         ("team", ~F.coalesce(F.col("teamId").isin(100, 200), F.lit(False))),
-        ("version", ~F.coalesce(F.col("gameVersion").rlike(r"^[0-9]+\.[0-9]+$"), F.lit(False))),
+        ("version", ~F.coalesce(F.col("gameVersion").rlike(r"^[0-9]+\.[0-9]+\z"), F.lit(False))),
         ("negative", negative),
         ("feat", bad_feat),
         ("null_win", F.col("win").isNull()),

@@ -50,14 +50,14 @@ def player_renames(players: DataFrame) -> DataFrame:
              .select("puuid", F.concat_ws("#", "gameName", "tagLine").alias("name"), "gameName", "tagLine")
              .dropDuplicates(["puuid", "gameName", "tagLine"]))
     grouped = names.groupBy("puuid").agg(F.count("*").alias("_n"), F.collect_list("name").alias("names"))
-    return grouped.filter(F.col("_n") >= 2).select("puuid", F.array_sort("names").alias("names"))
+    return grouped.filter(F.col("_n") >= 2).select("puuid", F.array_sort(F.array_distinct("names")).alias("names"))
 
 
 def untracked_owners(match_ids: DataFrame, players: DataFrame) -> DataFrame:
     """Work-list owners that are not stored players (null reported as its own owner)."""
-    known = players.select("puuid").filter(F.col("puuid").isNotNull()).distinct()
-    orphans = match_ids.join(known, "puuid", "left_anti")
-    return orphans.groupBy("puuid").agg(F.count("*").alias("match_ids"))
+    known = players.select("puuid").filter(F.col("puuid").isNotNull())
+    owners = match_ids.groupBy("puuid").agg(F.count("*").alias("match_ids"))
+    return owners.join(known, "puuid", "left_anti")
 
 
 def merged_players(players: DataFrame, account_responses: DataFrame) -> DataFrame:

@@ -85,6 +85,13 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a path names a folder, on any file system Spark is configured for."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(files.exists(path) and files.getFileStatus(path).isDirectory())
+
+
 def _is_empty_folder_error(exc: AnalysisException) -> bool:
     message = str(exc)
     return "UNABLE_TO_INFER_SCHEMA" in message or "PATH_NOT_FOUND" in message

@@ -35,12 +35,18 @@ from matchlake.schemas import (
     PLAYER_REQUEST_SCHEMA,
     struct_of,
 )
-from matchlake.sources.store import Store, path_exists
+from matchlake.sources.store import Store, is_folder, path_exists
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
-    """Stream the Parquet files landing in folder ``path`` (only names matching ``file_glob``)."""
+    """Stream the Parquet files landing in folder ``path``.
+
+    ``file_glob`` names one table in that folder. A table stored as a folder is streamed itself; a
+    single file is streamed from the folder it lies in.
+    """
+    if file_glob and is_folder(spark, f"{path}/{file_glob}"):
+        path, file_glob = f"{path}/{file_glob}", None
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
