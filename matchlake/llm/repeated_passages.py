@@ -251,12 +251,11 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     repeated = written(anchors.join(cores, "core"), "repeated-anchors")
     mixed = repeated.where("mixed")
     extents = written(mixed.groupBy("core", "extent")
-                      .agg(F.count("*").alias("n"), F.min(F.struct("doc_key", "start")).alias("first")),
+                      .agg(F.count("*").alias("n"), F.min(F.struct("doc_key", "start", "width", "lead")).alias("first")),
                       "extents")
-    decided = mixed.join(extents, ["core", "extent"])
-    open_ = decided.where((F.col("n") == 1) | (F.struct("doc_key", "start") == F.col("first")))
-    probes = open_.groupBy("doc_key").agg(F.collect_list(F.struct(
-        "start", "width", "lead", F.least("n", F.lit(2)).cast("int").alias("copies"))).alias("probes"))
+    decided = mixed.join(extents.where("n > 1").select("core", "extent"), ["core", "extent"])
+    probes = extents.groupBy("first.doc_key").agg(F.collect_list(F.struct(
+        "first.start", "first.width", "first.lead", F.least("n", F.lit(2)).cast("int").alias("copies"))).alias("probes"))
     texts = source.select("doc_key", "text").join(probes, "doc_key")
     groups = written(texts.mapInArrow(_group_windows(threshold), GROUPS), "window-groups")
     # Two anchors can list parts of one group, which is then still one place.
@@ -276,7 +275,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     edges = (single.where("edge is null").select("doc_key", "start", "width")
              .unionByName(single.join(pairs, ["shared", "edge"]).select("doc_key", "start", "width")))
     found = (repeated.where("not mixed").select("doc_key", "start", "width")
-             .unionByName(decided.where("n > 1").select("doc_key", "start", "width"))
+             .unionByName(decided.select("doc_key", "start", "width"))
              .unionByName(edges))
     runs = found.groupBy("doc_key").agg(F.collect_list(F.struct("start", "width")).alias("runs"))
     id_type = docs.schema[id_column].dataType.simpleString()
