@@ -6,8 +6,10 @@ is two aggregations and two equi-joins over the edge list, and the number of rou
 logarithm of the component size, not its diameter. Edges are kept as ``(hi, lo)`` with ``hi > lo``.
 When the rounds end, every edge points from a node straight to the smallest node of its component.
 
-Lineage is cut after each round with a reliable checkpoint, so a lost executor recomputes one
-round, not the whole loop. The only value the driver sees is one emptiness check per round.
+Lineage is cut with reliable checkpoints, so a lost executor recomputes one step, not the whole
+loop. The smallest neighbours are checkpointed before they are joined back: adaptive execution
+splits a hot key of a join only when no aggregate on that key stands below it, and the root of a
+giant component is such a key. The only value the driver sees is one emptiness check per round.
 """
 
 from __future__ import annotations
@@ -25,14 +27,14 @@ def _normalise(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node of its closed neighbourhood."""
-    smallest = edges.groupBy("hi").agg(F.min("lo").alias("m")).withColumnRenamed("hi", "node")
+    smallest = edges.groupBy("hi").agg(F.min("lo").alias("m")).withColumnRenamed("hi", "node").checkpoint()
     joined = edges.join(smallest, edges["lo"] == smallest["node"], "left")
     return joined.select("hi", F.coalesce(F.col("m"), F.col("lo")).alias("lo")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    smallest = edges.groupBy("hi").agg(F.min("lo").alias("m")).checkpoint()
     joined = edges.join(smallest, "hi")
     to_root = joined.select(F.col("hi"), F.col("m").alias("lo"))
     siblings = joined.filter(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
@@ -59,9 +61,9 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     without edges are their own component. Returns ``node``, ``component``.
     """
     work_root(spark)
-    current = _normalise(edges).checkpoint(eager=True)
+    current = _normalise(edges).checkpoint()
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        current = _small_star(_large_star(current).checkpoint()).checkpoint()
         if not _unconverged(current):
             break
     else:
@@ -75,8 +77,8 @@ def component_sizes(labels: DataFrame) -> DataFrame:
     """Add ``component_size`` from an aggregate joined back on the component.
 
     A giant component is one hot key on the joined side; the other side has one row per
-    component, which adaptive execution either broadcasts (when measured small) or joins with the
-    hot partition split across tasks.
+    component and is checkpointed first, so that adaptive execution can split the hot key.
     """
-    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
+    work_root(labels.sparkSession)
+    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size")).checkpoint()
     return labels.join(sizes, "component").select("node", "component", "component_size")
