@@ -331,11 +331,6 @@ def validate_match_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintenance.validate_match_facts(spark, _facts(spark, tables_dir), fresh_dir(spark, "fact-quarantine"))
 
 
-def dedupe_match_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fact table rewritten with one row per (puuid, matchId)."""
-    return maintenance.dedupe_match_facts(spark, _facts(spark, tables_dir), fresh_dir(spark, "facts-deduped"))
-
-
 def export_facts_by_patch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table written as a folder partitioned by patch; rows per patch."""
     return maintenance.export_by_patch(spark, _facts(spark, tables_dir), fresh_dir(spark, "facts-by-patch"))
@@ -398,13 +393,18 @@ def refresh_store(spark: SparkSession, tables_dir: str, store: Store) -> DataFra
 def upsert_players(spark: SparkSession, tables_dir: str, store: Store) -> DataFrame:
     """Replace the player table with one current name per account."""
     merged = players.merged_players(store.scan_or_empty(spark, "player"), _t(spark, tables_dir, "account_response"))
-    return maintenance.upsert_players(spark, store, merged).rows
+    return maintenance.upsert_players(spark, store, merged)
 
 
 def upsert_match_facts(spark: SparkSession, tables_dir: str, store: Store) -> DataFrame:
     """Replace stored facts of every pair rebuilt from the documents, adding new pairs."""
     rebuilt = matches.attributed_facts(store.scan_or_empty(spark, "match_id"), _responses(spark, tables_dir))
-    return maintenance.upsert_match_facts(spark, store, rebuilt).rows
+    return maintenance.upsert_match_facts(spark, store, rebuilt)
+
+
+def dedupe_match_facts(spark: SparkSession, tables_dir: str, store: Store) -> DataFrame:
+    """The store's fact table rewritten with one row per (puuid, matchId)."""
+    return maintenance.dedupe_match_facts(spark, store)
 
 
 def stream_match_ids(spark: SparkSession, tables_dir: str, store: Store) -> DataFrame:

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.config import work_root
 from matchlake.plans.stats import row_fingerprint
 from matchlake.schemas import FACT_COLUMN_NAMES, FACT_SCHEMA, PLAYER_SCHEMA
 from matchlake.sources.store import Store
@@ -27,10 +23,9 @@ def one_fact_per_pair(facts: DataFrame) -> DataFrame:
     return best.select("row.*")
 
 
-def dedupe_match_facts(spark: SparkSession, facts: DataFrame, out_path: str) -> DataFrame:
-    """Write the fact table with one row per (puuid, matchId) to ``out_path`` and read it back."""
-    one_fact_per_pair(facts).write.mode("errorifexists").parquet(out_path)
-    return spark.read.schema(FACT_SCHEMA).parquet(out_path)
+def dedupe_match_facts(spark: SparkSession, store: Store) -> DataFrame:
+    """Rewrite the store's fact table with one row per (puuid, matchId)."""
+    return store.replace(one_fact_per_pair(store.scan_or_empty(spark, "match_fact")), "match_fact")
 
 
 def merge_facts(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -41,43 +36,14 @@ def merge_facts(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return kept.select(*FACT_COLUMN_NAMES).unionByName(rebuilt.select(*FACT_COLUMN_NAMES))
 
 
-@dataclass(frozen=True)
-class Replacement:
-    """The store after a table was replaced, and the table's new contents."""
-
-    store: Store
-    rows: DataFrame
-
-
-def replace_table(spark: SparkSession, store: Store, name: str, df: DataFrame) -> Replacement:
-    """Put ``df`` in place of a store table that ``df`` itself was computed from.
-
-    The new contents are materialised first with a reliable checkpoint, so nothing reads the
-    files being replaced. A Delta table is overwritten in one transaction (its history keeps the
-    old version). Parquet has no atomic swap and this job deletes nothing it did not write, so
-    the new version goes to a fresh folder beside the old one and the returned store reads the
-    table from there; dropping the old folder is left to the operator.
-    """
-    work_root(spark)
-    snapshot = df.checkpoint(eager=True)
-    if store.fmt == "delta":
-        snapshot.write.format("delta").mode("overwrite").save(store.path(name))
-        return Replacement(store, store.scan(spark, name))
-    location = f"{store.root.rstrip('/')}/{name}@{uuid.uuid4().hex[:12]}"
-    snapshot.write.format(store.fmt).mode("errorifexists").save(location)
-    replaced = store.relocated(name, location)
-    return Replacement(replaced, replaced.scan(spark, name))
-
-
-def upsert_match_facts(spark: SparkSession, store: Store, rebuilt: DataFrame) -> Replacement:
+def upsert_match_facts(spark: SparkSession, store: Store, rebuilt: DataFrame) -> DataFrame:
     """Merge rebuilt facts into the store's fact table by (puuid, matchId)."""
-    merged = merge_facts(store.scan_or_empty(spark, "match_fact"), rebuilt)
-    return replace_table(spark, store, "match_fact", merged)
+    return store.replace(merge_facts(store.scan_or_empty(spark, "match_fact"), rebuilt), "match_fact")
 
 
-def upsert_players(spark: SparkSession, store: Store, merged: DataFrame) -> Replacement:
+def upsert_players(spark: SparkSession, store: Store, merged: DataFrame) -> DataFrame:
     """Put the merged player table (one current name per account) in place of ``player``."""
-    return replace_table(spark, store, "player", merged.select(*PLAYER_SCHEMA.fieldNames()))
+    return store.replace(merged.select(*PLAYER_SCHEMA.fieldNames()), "player")
 
 
 def export_by_patch(spark: SparkSession, facts: DataFrame, out_path: str) -> DataFrame:
@@ -94,8 +60,7 @@ def export_by_patch(spark: SparkSession, facts: DataFrame, out_path: str) -> Dat
 
 
 def read_export(spark: SparkSession, out_path: str) -> DataFrame:
-    """Read an export folder back with the fact table's columns, order and types.
-"""
+    """Read an export folder back with the fact table's columns, order and types."""
     return spark.read.schema(FACT_SCHEMA).parquet(out_path).select(*FACT_COLUMN_NAMES)
 
 

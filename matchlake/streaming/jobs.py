@@ -95,7 +95,7 @@ def _append_new(store: Store, spark: SparkSession, df: DataFrame, name: str, key
     """
     if store.fmt == "delta":
         (df.write.format("delta").mode("append").option("txnAppId", writer_id)
-         .option("txnVersion", batch_id).save(store.path(name)))
+         .option("txnVersion", batch_id).save(store.path(spark, name)))
         return
     current = store.scan_or_empty(spark, name).select(*keys).distinct()
     condition = None
@@ -103,7 +103,7 @@ def _append_new(store: Store, spark: SparkSession, df: DataFrame, name: str, key
         part = df[key].eqNullSafe(current[key])
         condition = part if condition is None else condition & part
     fresh = df.join(current, condition, "left_anti")
-    fresh.write.format(store.fmt).mode("append").save(store.path(name))
+    fresh.write.format(store.fmt).mode("append").save(store.path(spark, name))
 
 
 DAY_SCHEMA = struct_of([("matchId", "string"), ("day", "date")])
@@ -233,7 +233,7 @@ def stream_player_registrations(spark: SparkSession, store: Store, account_respo
             player_key("gameName", "tagLine").alias("_key")).distinct()
         fresh = df.join(current, df["request_key"] == current["_key"], "left_anti")
         fresh.select("gameName", "tagLine", "puuid").write.format(store.fmt).mode("append").save(
-            store.path("player"))
+            store.path(spark, "player"))
         df.unpersist()
 
     _run(registered.writeStream.outputMode("append").foreachBatch(commit), checkpoint)

@@ -101,7 +101,10 @@ def test_export_by_patch_round_trip(spark, sf001, tmp_path):
 
 def test_dedupe_keeps_one_row_per_pair(spark, data_root, tmp_path):
     facts = read_tables(spark, f"{data_root}/odd").scan(spark, "match_fact")
-    out = maintenance.dedupe_match_facts(spark, facts, str(tmp_path / "dedup"))
+    store = Store(str(tmp_path / "store"))
+    store.append(facts, "match_fact")
+    out = maintenance.dedupe_match_facts(spark, store)
+    assert Store(store.root).scan(spark, "match_fact").count() == out.count()
     pairs = facts.select("puuid", "matchId").distinct().count()
     assert out.count() == pairs
     assert out.groupBy("puuid", "matchId").count().filter("count > 1").count() == 0
@@ -111,7 +114,7 @@ def test_dedupe_keeps_one_row_per_pair(spark, data_root, tmp_path):
 def test_upsert_players_keeps_newest_lookup_name(spark, sf001, tmp_path):
     store = staged(spark, sf001, tmp_path)
     merged = merged_players(store.scan(spark, "player"), read_tables(spark, sf001).scan(spark, "account_response"))
-    result = maintenance.upsert_players(spark, store, merged).rows
+    result = maintenance.upsert_players(spark, store, merged)
     newest = {}
     for r in brute.rows(sf001, "account_response"):
         body = brute.load_json(r["body"])
@@ -133,10 +136,9 @@ def test_upsert_match_facts_replaces_pairs(spark, sf001, tmp_path):
     store = staged(spark, sf001, tmp_path)
     rebuilt = matches.attributed_facts(store.scan(spark, "match_id"),
                                        read_tables(spark, sf001).scan(spark, "match_response"))
-    replaced = maintenance.upsert_match_facts(spark, store, rebuilt)
-    merged = replaced.rows
-    assert replaced.store.scan(spark, "match_fact").count() == merged.count()
-    assert store.scan(spark, "match_fact").count() == len(brute.rows(sf001, "match_fact"))
+    merged = maintenance.upsert_match_facts(spark, store, rebuilt)
+    assert Store(store.root).scan(spark, "match_fact").exceptAll(merged).isEmpty()
+    assert Store(store.root).scan(spark, "match_fact").count() == merged.count()
     keys = {(r.puuid, r.matchId) for r in rebuilt.select("puuid", "matchId").collect()}
     kept = [f for f in brute.rows(sf001, "match_fact") if (f["puuid"], f["matchId"]) not in keys]
     assert merged.count() == len(kept) + rebuilt.count()

@@ -13,7 +13,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 WRITES_OR_LOOPS = {"coplay_components", "win_probability_model", "champion_role_clusters", "inspect_store",
                    "stream_daily_match_counts", "stream_champion_win_rates", "export_facts_by_patch",
-                   "validate_match_facts", "dedupe_match_facts"}
+                   "validate_match_facts"}
 
 READ_ONLY = sorted(
     name for name, fn in vars(jobs).items()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,21 @@ def _store(spark, tables_dir, folder) -> Store:
     return store
 
 
+def test_replaced_table_is_read_by_every_store_and_survives_a_failed_write(spark, tmp_path):
+    store = Store(str(tmp_path))
+    rows = spark.createDataFrame([("a", "1", "p"), ("b", "2", "q")], "gameName string, tagLine string, puuid string")
+    store.append(rows, "player")
+    store.replace(store.scan(spark, "player").where("puuid = 'p'"), "player")
+    store.append(rows.where("puuid = 'q'"), "player")
+    broken = store.scan(spark, "player").withColumn(
+        "gameName", F.when(F.col("puuid") == "q", F.raise_error(F.lit("made to fail"))).otherwise(F.col("gameName")))
+    with pytest.raises(Exception, match="made to fail"):
+        store.replace(broken, "player")
+    assert sorted(r.puuid for r in Store(str(tmp_path)).scan(spark, "player").collect()) == ["p", "q"]
+    store.replace(rows.limit(0), "player")
+    assert Store(str(tmp_path)).scan_or_empty(spark, "player").isEmpty()
+
+
 def test_second_refresh_changes_no_table(spark, data_root, tmp_path):
     store = _store(spark, f"{data_root}/odd", tmp_path)
 
