@@ -11,6 +11,7 @@ same checkpoint picks up only new files.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 from matchlake.config import work_root
 from matchlake.functions.keys import player_key
 from matchlake.functions.payloads import is_json_object, parse_match
-from matchlake.operators.documents import facts_for_pairs
+from matchlake.operators.documents import choose_documents, facts_for_pairs
 from matchlake.operators.incremental import listed_ids, pending_pairs
 from matchlake.plans.ingest import latest_lookups
 from matchlake.plans.matches import utc_day_of_millis
@@ -256,6 +257,20 @@ def _first_document(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     yield pd.DataFrame({"matchId": [key[0]], "body": [best[1]]})
 
 
+def _catch_up_facts(spark: SparkSession, store: Store, responses: DataFrame, sink: str) -> None:
+    """Append facts of pairs that were stored after the stream had read their document.
+
+    Their documents are read again from the source; only those of pending matches are parsed.
+    """
+    pending = _snapshot(spark, pending_pairs(store.scan_or_empty(spark, "match_id"),
+                                             store.scan_or_empty(spark, "match_fact")))
+    wanted = responses.join(pending.select("matchId"), "matchId", "left_semi")
+    facts = _snapshot(spark, facts_for_pairs(pending, choose_documents(wanted)).select(*FACT_COLUMN_NAMES))
+    if not facts.isEmpty():
+        facts.write.parquet(f"{sink}/batch_id=late-{uuid.uuid4().hex[:12]}")
+        store.append(facts, "match_fact")
+
+
 def stream_match_facts(spark: SparkSession, store: Store, source: str, checkpoint: str, sink: str,
                        max_files_per_trigger: int | None = None,
                        file_glob: str | None = None) -> DataFrame:
@@ -263,8 +278,10 @@ def stream_match_facts(spark: SparkSession, store: Store, source: str, checkpoin
 
     Pending pairs are computed once at start from the store. Each match's first usable document
     is taken once (its flag lives in the stream state); its facts are appended to ``match_fact``
-    guarded by (puuid, matchId), and each batch's facts are also written to the sink.
+    guarded by (puuid, matchId), and each batch's facts are also written to the sink. A run that
+    continues an earlier one ends by catching up on pairs stored since their document was read.
     """
+    continued = path_exists(spark, checkpoint)
     pending = pending_pairs(store.scan_or_empty(spark, "match_id"), store.scan_or_empty(spark, "match_fact"))
     pending = _snapshot(spark, pending)
     wanted = pending.select("matchId").filter(F.col("matchId").isNotNull()).distinct()
@@ -282,4 +299,7 @@ def stream_match_facts(spark: SparkSession, store: Store, source: str, checkpoin
         facts.unpersist()
 
     _run(documents.writeStream.outputMode("append").foreachBatch(commit), checkpoint)
+    if continued:
+        location = f"{source}/{file_glob}" if file_glob else source
+        _catch_up_facts(spark, store, spark.read.schema(MATCH_RESPONSE_SCHEMA).parquet(location), sink)
     return _read_sink(spark, sink, FACT_SCHEMA)

@@ -12,6 +12,7 @@ from matchlake.operators.incremental import route_region
 from matchlake.plans import ingest, maintenance, players
 from matchlake.schemas import FACT_COLUMN_NAMES
 from matchlake.sources.store import Store
+from matchlake.streaming import jobs as streams
 
 TABLES = ("player", "match_id", "match_fact")
 
@@ -90,3 +91,24 @@ def test_white_space_names_and_versions(spark, sf001, tmp_path):
     assert back.columns == FACT_COLUMN_NAMES
     assert {r["gameVersion"] for r in back.collect()} == {"", None, "15.7\n", "15.7"}
     assert maintenance.fact_violations(versions).where("rule = 'version'").count() == 3
+
+
+def test_stream_catches_up_on_pairs_stored_after_their_document(spark, data_root, tmp_path):
+    tables_dir = f"{data_root}/odd"
+    given = spark.read.parquet(f"{tables_dir}/match_id.parquet")
+    early = F.pmod(F.xxhash64("matchId"), F.lit(2)) == 0
+    store = Store(str(tmp_path / "store"))
+    store.append(given.where(early), "match_id")
+    store.append(spark.read.parquet(f"{tables_dir}/match_fact.parquet"), "match_fact")
+    expected = jobs.pending_match_facts(spark, tables_dir).select("puuid", "matchId").distinct()
+
+    def run():
+        facts = streams.stream_match_facts(spark, store, tables_dir, str(tmp_path / "checkpoint"),
+                                           str(tmp_path / "sink"), file_glob="match_response.parquet")
+        return {tuple(r) for r in facts.select("puuid", "matchId").collect()}, facts.count()
+
+    first, _ = run()
+    store.append(given.where(~early), "match_id")
+    second, n = run()
+    assert first < second == {tuple(r) for r in expected.collect()}
+    assert run() == (second, n)
