@@ -8,14 +8,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: adaptive execution re-plans joins from runtime sizes (broadcasting
-# only sides measured below the broadcast threshold), splits skewed partitions of hot keys, and
-# all day arithmetic is done in UTC.
+# only sides measured below the broadcast threshold), splits skewed partitions of hot keys, all day
+# arithmetic is done in UTC, and streams keep their seen keys on disk instead of in executor memory.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
