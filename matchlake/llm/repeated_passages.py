@@ -13,8 +13,8 @@ numbering has to be sent back. Positions whose rank is unique drop out after eac
    around a repeated anchor are equal, every window in them repeats and nothing is left to decide.
 3. Where the surroundings differ, which is at the edges of a repeated passage, the windows are
    ranked in short groups by the long string that all windows of a group contain, and what is
-   unique drops out. In the groups that are left, a window is the pair of that rank and the few
-   bytes around it, which is compared exactly.
+   unique drops out. In the groups that are left, a window is that rank, its place in the group and
+   the few bytes around the long string, which are compared exactly.
 
 No position is sampled away: each window of the threshold length is decided in round 1, 2 or 3.
 """
@@ -265,15 +265,16 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
                      .where("repeated").select("shared", "mixed"), "shared-strings")
     place = F.when(F.col("mixed"), F.sequence("first", "last")).otherwise(F.array("first"))
     windows = groups.join(shared, "shared").withColumn("i", F.explode(place)).select(
-        "doc_key", "shared", (F.col("low") + F.col("i")).alias("start"), "copies",
+        "doc_key", "shared", "i", (F.col("low") + F.col("i")).alias("start"), "copies",
         F.when(F.col("mixed"), F.lit(0)).otherwise(F.col("last") - F.col("first")).alias("width"),
         F.when(F.col("mixed"), F.col("edges").substr(F.col("i") + 1, F.lit(GROUP - 1))).alias("edge"))
     windows = written(windows, "windows")
-    pairs = written(windows.where("edge is not null").groupBy("shared", "edge")
-                    .agg(F.sum("copies").alias("n")).where("n > 1").select("shared", "edge"), "window-pairs")
+    # The same edge bytes make another string when they are split before and after at another place.
+    pairs = written(windows.where("edge is not null").groupBy("shared", "edge", "i")
+                    .agg(F.sum("copies").alias("n")).where("n > 1").select("shared", "edge", "i"), "window-pairs")
     single = windows.where("copies = 1")
     edges = (single.where("edge is null").select("doc_key", "start", "width")
-             .unionByName(single.join(pairs, ["shared", "edge"]).select("doc_key", "start", "width")))
+             .unionByName(single.join(pairs, ["shared", "edge", "i"]).select("doc_key", "start", "width")))
     found = (repeated.where("not mixed").select("doc_key", "start", "width")
              .unionByName(decided.select("doc_key", "start", "width"))
              .unionByName(edges))

@@ -31,6 +31,21 @@ def test_equals_brute_force(docs_of, threshold):
     assert [bytes(row["kept"]) for row in sorted(got, key=lambda row: row["doc_id"])] == expected
 
 
+@pytest.mark.parametrize("threshold", [48, 400])
+def test_padding_around_a_shorter_repeat_stays(docs_of, threshold):
+    r = random.Random(threshold)
+    base = sentence(r, 200)
+    texts = []
+    for at in range(16):  # each place that the string can have in a group of windows
+        string, pad = base[at:at + threshold - 15], " " * 15
+        texts += [f"{sentence(r, 20)}<{string}>{sentence(r, 20)}", f"{sentence(r, 20)}#{pad}{string}{pad}#{sentence(r, 20)}"]
+    for pair in zip(texts[::2], texts[1::2]):
+        assert brute_force([t.encode() for t in pair], threshold) == [t.encode() for t in pair]
+    got = remove_repeated_passages(docs_of(texts), threshold=threshold).collect()
+    expected = brute_force([t.encode() for t in texts], threshold)
+    assert [bytes(row["kept"]) for row in sorted(got, key=lambda row: row["doc_id"])] == expected
+
+
 def test_odd_rows_and_empty_table(odd_docs):
     got = remove_repeated_passages(odd_docs, as_text=True)
     assert got.count() == odd_docs.count()
