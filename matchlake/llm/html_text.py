@@ -27,6 +27,8 @@ _SIMPLE_SELECTOR = re.compile(r"[.#]?[\w-]+")
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style textarea title".split())
 HIDDEN = set("head script style template noscript title datalist object video audio canvas iframe svg".split())
+# Tags that leave an open head open.
+IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # Blocks, with the blank lines that browsers leave around them.
 BLOCKS = dict.fromkeys("address article aside body center dd details dialog div dt fieldset figcaption footer "
                        "form header hr html legend li main nav section summary table tr caption".split(), 0) | \
@@ -136,6 +138,8 @@ class Page:
                     return
 
     def start(self, name: str, source: str) -> None:
+        if self.open[-1].name == "head" and name not in IN_HEAD:
+            self._pop()
         if name in IMPLIED_ENDS:
             self._end_up_to(*IMPLIED_ENDS[name])
         elif name in _CLOSES_PARAGRAPH[0]:
@@ -215,6 +219,8 @@ class Page:
                     return
 
     def text(self, text: str) -> None:
+        if self.open[-1].name == "head" and _SPACE.sub("", html.unescape(text)):
+            self._pop()
         element = self.open[-1]
         if element.hidden or not text:
             return

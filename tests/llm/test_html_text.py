@@ -19,6 +19,12 @@ def test_odd_markup():
         visible_text(part * 20_000)  # takes time in proportion to the length
 
 
+def test_head_without_end_tag():
+    assert visible_text("<head><title>T</title><h1>A</h1><p>text") == "A\n\ntext"
+    assert visible_text("<html><head>\n<meta charset=utf-8><style>p{}</style>\ntext <b>on</b>") == "text on"
+    assert visible_text("<head><noscript><p>no</p></noscript><title>no</title></head><p>yes") == "yes"
+
+
 def test_rows(spark):
     pages = spark.createDataFrame([(1, "<p>a"), (1, "<p>a"), (None, "b"), (2, None), (3, "")], "page_id long, html string")
     got = [(r["page_id"], r["text"]) for r in extract_text(pages.selectExpr("*", "1 as text", "2 as id")).collect()]
