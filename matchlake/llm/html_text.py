@@ -21,7 +21,9 @@ _TAG_END = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*+>""")
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-_HIDING_RULE = re.compile(r"([^{}]*)\{[^{}]*(?:display\s*:\s*none|visibility\s*:\s*hidden)[^{}]*\}", re.I)
+_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+_STYLE_MARK = re.compile(r"""[{};]|"(?:[^"\\\n]|\\.)*+"?|'(?:[^'\\\n]|\\.)*+'?""", re.S)
+_ANY_SCREEN = re.compile(r"\s*(?:(?:only\s+)?(?:all|screen)|not\s+(?:print|speech))\s*", re.I)
 _SIMPLE_SELECTOR = re.compile(r"[.#]?[\w-]+")
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -45,6 +47,47 @@ _CLOSES_PARAGRAPH = (set(BLOCKS) - {"html", "body", "li", "dd", "dt", "tr", "cap
 WIDEST_COLUMN = 40
 
 
+def on_any_screen(media: str) -> bool:
+    """Whether a list of media queries holds on every screen, whatever its size."""
+    return not media.strip() or any(_ANY_SCREEN.fullmatch(query) for query in media.split(","))
+
+
+def _applies(at_rule: str) -> bool:
+    """Whether the rules in the block of an at-rule hold on every screen."""
+    name, condition = re.match(r"@([\w-]*)(.*)", at_rule, re.S).groups()
+    return name.lower() == "layer" or name.lower() == "media" and on_any_screen(condition)
+
+
+def hiding_selectors(style: str) -> set[str]:
+    """The simple selectors of a style sheet whose elements no screen shows.
+
+    Rules for print or for some screens only, and rules nested in other rules, hide nothing.
+    """
+    found: set[str] = set()
+    if not _HIDDEN_STYLE.search(style):
+        return found
+    style = _STYLE_COMMENT.sub(" ", style)
+    # For each open block: whether rules in it count, and the selectors of its own declarations.
+    blocks: list[tuple[bool, set[str]]] = [(True, set())]
+    at = 0
+    for mark in _STYLE_MARK.finditer(style):
+        if mark[0] not in ("{", "}", ";"):
+            continue
+        before, at = style[at:mark.start()].strip(), mark.end()
+        counts, selectors = blocks[-1]
+        if mark[0] != "{":
+            if selectors and _HIDDEN_STYLE.search(before):
+                found |= selectors
+            if mark[0] == "}" and len(blocks) > 1:
+                blocks.pop()
+        elif before.startswith("@"):
+            blocks.append((counts and _applies(before), set()))
+        else:
+            names = {s.strip() for s in before.split(",")} if counts else set()
+            blocks.append((False, {s for s in names if _SIMPLE_SELECTOR.fullmatch(s)}))
+    return found
+
+
 class Block:
     """Lines of text under construction: a page, or a cell of a table."""
 
@@ -274,11 +317,12 @@ def _markup(source: str) -> Iterator[tuple[str, str, str, str]]:
 
 def visible_text(source: str) -> str:
     """The text that a page shows, in its layout."""
-    page = Page()
+    page, media = Page(), ""
     for text, slash, name, attributes in _markup(source):
         if name == "style" and slash:
-            for selectors in _HIDING_RULE.findall(text):
-                page.hiding |= {s.strip() for s in selectors.split(",") if _SIMPLE_SELECTOR.fullmatch(s.strip())}
+            page.hiding |= hiding_selectors(text) if on_any_screen(media) else set()
+        elif name == "style":
+            media = next((v.strip("\"'") for k, v in _ATTRIBUTE.findall(attributes) if k.lower() == "media"), "")
         page.text(text)
         if slash:
             page.end(name)

@@ -25,6 +25,18 @@ def test_head_without_end_tag():
     assert visible_text("<head><noscript><p>no</p></noscript><title>no</title></head><p>yes") == "yes"
 
 
+def test_styles_for_print_and_some_screens():
+    page = "<nav>menu</nav><p class=a>text"
+    for style in ("@media print{nav,.a{display:none}}", "@media (max-width:9em){nav{color:red}.a{display:none}}",
+                  "@media print{@media screen{nav{display:none}}}", ".b{color:red;nav{display:none}}",
+                  "@media print{q{content:'}'}nav{display:none}}", "@media print{/*}*/nav{display:none}}"):
+        assert visible_text(f"<style>{style}</style>{page}") == "menu\n\ntext"
+    assert visible_text(f"<style media='print'>nav{{display:none}}</style>{page}") == "menu\n\ntext"
+    for style in ("@media print{.a{display:none}} nav{color:red;display:none}", "@media screen{nav{display:none}}",
+                  "@media print, all{nav{display:none}}", "@layer x{nav{visibility:hidden}}"):
+        assert visible_text(f"<style>{style}</style>{page}") == "text"
+
+
 def test_rows(spark):
     pages = spark.createDataFrame([(1, "<p>a"), (1, "<p>a"), (None, "b"), (2, None), (3, "")], "page_id long, html string")
     got = [(r["page_id"], r["text"]) for r in extract_text(pages.selectExpr("*", "1 as text", "2 as id")).collect()]
