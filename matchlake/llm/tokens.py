@@ -26,11 +26,11 @@ def byte_characters() -> dict[str, int]:
 def load_encoding(path: str) -> tiktoken.Encoding:
     """The vocabulary of a ``tokenizers`` file. Ids are in merge order, as ranks must be."""
     tokenizer = Tokenizer.from_file(path)
-    special = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+    special = {token.content: i for i, token in tokenizer.get_added_tokens_decoder().items()}
     byte = byte_characters()
     ranks = {bytes(byte[c] for c in token): i
              for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if token not in special}
-    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def stretches(text: str, most: int = STRETCH) -> Iterator[str]:
@@ -44,6 +44,6 @@ def stretches(text: str, most: int = STRETCH) -> Iterator[str]:
 
 
 def token_ids(encoding: tiktoken.Encoding, text: str, end_id: int) -> np.ndarray:
-    """The ids of a text and ``end_id``. Names of special tokens in the text are plain text."""
-    ids = [np.array(encoding.encode_ordinary(part), "<u4") for part in stretches(text)]
+    """The ids of a text and ``end_id``. The name of a special token in the text is that token."""
+    ids = [np.array(encoding.encode(part, allowed_special="all"), "<u4") for part in stretches(text)]
     return np.concatenate([*ids, np.array([end_id], "<u4")])

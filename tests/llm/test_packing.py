@@ -18,11 +18,11 @@ def path():
 
 def test_ids_are_those_of_the_tokenizer(path):
     tokenizer, encoding, r = Tokenizer.from_file(path), load_encoding(path), random.Random(2)
-    parts = [" ", "  ", "\n", "\t ", "a", "don't", "'ll", "É", "½²٣", "\x1c", "\x85", "\xa0", "　", "🙂", "中文", "12,5", "!!", "_"]
+    parts = [" ", "  ", "\n", "\t ", "a", "don't", "'ll", "É", "½²٣", "\x1c", "\x85", "\xa0", "　", "🙂", "中文", "12,5", "!!", "_", "<|endoftext|>"]
     for text in ["", *("".join(r.choices(parts, k=r.randint(1, 40))) for _ in range(500))]:
         expected = tokenizer.encode(text, add_special_tokens=False).ids
         assert token_ids(encoding, text, 1).tolist() == [*expected, 1]
-        assert [i for part in stretches(text, 7) for i in encoding.encode_ordinary(part)] == expected
+        assert [i for part in stretches(text, 7) for i in encoding.encode(part, allowed_special="all")] == expected
 
 
 def test_round_trip(docs_of, odd_docs, path):
