@@ -65,13 +65,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
 
     Returns one row for each document row and item: the id columns, ``windows`` (template windows
     they share in the best alignment) and ``share`` of the item's windows, at least ``min_share``.
-    Documents without a leak have no row. Items with equal templates are one question, reported
-    under the smallest item id. Null texts and items under eight tokens match nothing; repeated
+    Documents without a leak have no row. Items with equal templates whose slots repeat
+    alike are one question, reported under the smallest item id. Null texts and items under eight tokens match nothing; repeated
     rows are reported once; null ids are reported as null. Other columns are ignored.
     """
     items = _tokens(benchmark.select(F.col(item_column).alias("item_id"), F.col(item_text_column).alias("text"))
                     .where("text is not null"))
-    items = items.groupBy(F.xxhash64("template").alias("question")).agg(
+    # One consistent mapping stands for all items only if equal slots are equal in each of them.
+    slots = F.filter("tokens", lambda _, i: F.get("template", i).isin(*SLOTS))
+    pattern = F.transform(slots, lambda value: F.array_position(slots, value))
+    items = items.groupBy(F.xxhash64("template", pattern).alias("question")).agg(
         F.min_by(F.struct("tokens", "template"), F.struct("item_id", "text")).alias("item"),
         F.min("item_id").alias("item_id"))
     items = written(items.select("question", "item_id", F.col("item.tokens").alias("item_tokens"),

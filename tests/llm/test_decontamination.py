@@ -7,6 +7,17 @@ QUESTION = ("A farmer named Tom has 12 apples and sells 5 km of rope to Anna . I
             "his friend Anna , how many apples are left in the basket of the farmer at the end of the day ?")
 
 
+def leaks(spark, docs_of, texts, items):
+    table = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    return sorted((r["doc_id"], r["item_id"]) for r in benchmark_leaks(docs_of(texts), table).collect())
+
+
+def test_items_of_one_template_with_other_repeats(spark, docs_of):
+    items = [f"the basket on the table holds 5 apples and {n} pears before the children come home" for n in (5, 7)]
+    # Two values of an item may both become one, so the first text is also the second item.
+    assert leaks(spark, docs_of, items, items) == [(0, 0), (0, 1), (1, 1)]
+
+
 def test_copies_and_new_values(spark, docs_of, odd_docs):
     noise = [sentence(random.Random(i), 80) for i in range(4)]
     other = QUESTION.replace("Tom", "Max").replace("12", "30").replace("Anna", "Eva")
