@@ -42,11 +42,29 @@ def _tokens(texts: DataFrame) -> DataFrame:
             .withColumn("template", _templates("tokens")))
 
 
-def _windows(template: str) -> Column:
-    """Hashes of all windows of the array column ``template``, in order."""
-    last = F.size(template) - WINDOW
+def _windows(tokens: str, length: int = WINDOW) -> Column:
+    """Hashes of all windows of ``length`` in the array column ``tokens``, in order."""
+    last = F.size(tokens) - length
     return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-                                         lambda i: F.xxhash64(F.slice(template, i + 1, WINDOW))))
+                                         lambda i: F.xxhash64(F.slice(tokens, i + 1, length))))
+
+
+def _indexed(items: DataFrame) -> DataFrame:
+    """The windows of all items: ``question``, ``at``, ``length``, ``exact`` and ``window``.
+
+    A window with few words besides its slots is common in other texts, so it is ``exact``: its
+    tokens are hashed as they are. So is an item shorter than a window, as a whole.
+    """
+    words = F.size(F.filter(F.slice("template", F.col("at") + 1, WINDOW), lambda t: ~t.isin(*SLOTS, ".")))
+    long = (items.where(F.size("template") >= WINDOW)
+            .select("question", "tokens", "template", F.posexplode(_windows("template")).alias("at", "window"))
+            .withColumn("exact", words < WINDOW // 2)
+            .select("question", "at", F.lit(WINDOW).alias("length"), "exact", F.when(
+                F.col("exact"), F.xxhash64(F.slice("tokens", F.col("at") + 1, WINDOW))).otherwise(F.col("window")).alias("window")))
+    short = items.where(F.size("template") < WINDOW).select(
+        "question", F.lit(0).alias("at"), F.size("tokens").alias("length"), F.lit(True).alias("exact"),
+        F.xxhash64("tokens").alias("window"))
+    return long.unionByName(short).distinct()
 
 
 def _consistent() -> Column:
@@ -63,38 +81,51 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
                     broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Documents that hold a benchmark item, word for word or with other numbers, names and units.
 
-    Returns one row for each document row and item: the id columns, ``windows`` (template windows
-    they share in the best alignment) and ``share`` of the item's windows, at least ``min_share``.
+    Returns one row for each document row and item: the id columns, ``windows`` (those they
+    share in the best alignment) and ``share`` of the item's windows that can match, at least
+    ``min_share``. Windows of mostly numbers, names and units match word for word only.
     Documents without a leak have no row. Items with equal templates whose slots repeat
-    alike are one question, reported under the smallest item id. Null texts and items under eight tokens match nothing; repeated
-    rows are reported once; null ids are reported as null. Other columns are ignored.
+    alike are one question, reported under the smallest item id. Items under eight tokens are found word for
+    word only. Null texts and items without a token match nothing; repeated rows are reported once; null ids are reported as null. Other columns are ignored.
     """
     items = _tokens(benchmark.select(F.col(item_column).alias("item_id"), F.col(item_text_column).alias("text"))
                     .where("text is not null"))
     # One consistent mapping stands for all items only if equal slots are equal in each of them.
     slots = F.filter("tokens", lambda _, i: F.get("template", i).isin(*SLOTS))
     pattern = F.transform(slots, lambda value: F.array_position(slots, value))
-    items = items.groupBy(F.xxhash64("template", pattern).alias("question")).agg(
+    # Short items are found as they are only, so each is a question of its own.
+    question = F.when(F.size("tokens") < WINDOW, F.xxhash64("tokens")).otherwise(F.xxhash64("template", pattern))
+    items = items.where(F.size("tokens") > 0).withColumn("question", question)
+    known = written(_indexed(items), "benchmark-windows")
+    items = items.groupBy("question").agg(
         F.min_by(F.struct("tokens", "template"), F.struct("item_id", "text")).alias("item"),
         F.min("item_id").alias("item_id"))
     items = written(items.select("question", "item_id", F.col("item.tokens").alias("item_tokens"),
-                                 F.col("item.template").alias("item_template"))
-                    .where(F.size("item_template") >= WINDOW), "benchmark-items")
-    literal = F.size(F.filter(F.slice("item_template", F.col("at") + 1, WINDOW), lambda t: ~t.isin(*SLOTS, ".")))
-    known = written(items.select("question", "item_template", F.posexplode(_windows("item_template")).alias("at", "window"))
-                    .where(literal >= WINDOW // 2).select("question", "at", "window"), "benchmark-windows")
-    sizes = items.select("question", (F.size("item_template") - WINDOW + 1).alias("most"))
+                                 F.col("item.template").alias("item_template")), "benchmark-items")
+    sizes = known.groupBy("question").agg(F.count_distinct("at").alias("most"),
+                                          F.count_distinct(F.when(~F.col("exact"), F.col("at"))).alias("general"))
+    # At most one length for each up to WINDOW; texts are hashed token by token only if items need it.
+    lengths = sorted(row["length"] for row in known.where("exact").select("length").distinct().collect())
 
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
     source = source.withColumn("doc_key", F.xxhash64("id", "text"))
-    found = (_tokens(source).select("doc_key", F.posexplode(_windows("template")).alias("place", "window"))
-             .join(F.broadcast(known) if known.count() <= broadcast_rows else known, "window"))
+    index = F.broadcast(known) if known.count() <= broadcast_rows else known
+    hashes = F.array(F.struct(F.lit(WINDOW).alias("length"), F.lit(False).alias("exact"), _windows("template").alias("windows")),
+                     *(F.struct(F.lit(n).alias("length"), F.lit(True).alias("exact"), _windows("tokens", n).alias("windows"))
+                       for n in lengths))
+    found = (_tokens(source).select("doc_key", F.explode(hashes).alias("hashed"))
+             .select("doc_key", "hashed.length", "hashed.exact", F.posexplode("hashed.windows").alias("place", "window"))
+             .join(index, ["window", "length", "exact"]))
     shift = (F.col("place") - F.col("at")).alias("shift")
-    aligned = (found.groupBy("doc_key", "question", shift, "at").agg(F.lit(1))
+    aligned = (found.groupBy("doc_key", "question", shift, "at").agg(F.min("exact").alias("exact"), F.max("length").alias("length"))
                .groupBy("doc_key", "question", "shift")
-               .agg(F.count("*").alias("windows"), F.min("at").alias("first"), (F.max("at") + WINDOW - 1).alias("last")))
-    likely = written(aligned.join(sizes, "question").withColumn("share", F.col("windows") / F.col("most"))
-                     .where(F.col("share") >= min_share).drop("most"), "leak-candidates")
+               .agg(F.count("*").alias("windows"), F.count_if(~F.col("exact")).alias("alike"), F.min("at").alias("first"),
+                    F.max(F.col("at") + F.col("length") - 1).alias("last")))
+    # With other values only the general windows can match. A few of them are no question, though.
+    share = F.greatest(F.col("windows") / F.col("most"),
+                       F.col("alike") / F.greatest("general", F.least("most", F.lit(WINDOW))))
+    likely = written(aligned.join(sizes, "question").withColumn("share", share)
+                     .where(F.col("share") >= min_share).drop("most", "general", "alike"), "leak-candidates")
     texts = source.join(likely.select("doc_key").distinct(), "doc_key", "left_semi").dropDuplicates(["doc_key"])
     leaks = _tokens(texts).join(likely, "doc_key").join(items, "question").where(_consistent())
     best = leaks.groupBy("doc_key", "question").agg(

@@ -18,6 +18,14 @@ def test_items_of_one_template_with_other_repeats(spark, docs_of):
     assert leaks(spark, docs_of, items, items) == [(0, 0), (0, 1), (1, 1)]
 
 
+def test_short_items_and_items_of_numbers(spark, docs_of):
+    items = ["What is the capital of France?", "What is the capital of Spain?",
+             "Sort 12, 7, 45, 3, 88, 21, 9, 64, 30, 5 in ascending order.", "Sort 1, 2, 45, 3, 88, 21, 9, 64, 30, 6 in ascending order."]
+    texts = [f"some words before. {item} And some after" for item in items] + ["What is the capital of Peru? 12, 7, 45, 3"]
+    # The two lists have one template, so they are one question under the first id.
+    assert leaks(spark, docs_of, texts, items) == [(0, 0), (1, 1), (2, 2), (3, 2)]
+
+
 def test_copies_and_new_values(spark, docs_of, odd_docs):
     noise = [sentence(random.Random(i), 80) for i in range(4)]
     other = QUESTION.replace("Tom", "Max").replace("12", "30").replace("Anna", "Eva")
