@@ -10,36 +10,52 @@ All steps are DataFrame operations in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm.tables import written
 
 WINDOW = 8
-# Words, numbers with their separators, and sentence ends, after which a capital is no name.
+# Words, numbers with their separators, and sentence ends, after which a common word has a capital.
 TOKEN = r"[\p{L}\p{M}]+|\p{N}+(?:[.,:/]\p{N}+)*|[.!?]+|[%$€£°]"
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "miles", "mg", "g", "kg", "lb", "pounds", "ml",
          "l", "liters", "litres", "seconds", "minutes", "hours", "days", "weeks", "months", "years",
          "dollars", "cents", "euros", "percent", "degrees", "mph", "%", "$", "€", "£", "°")
 SLOTS = ("<number>", "<name>", "<unit>")
+# Words that are no names at the start of a sentence, and about how many texts they are learned from.
+COMMON, SAMPLED = 200, 2000
+# Alignments that differ by up to this many tokens are added up, since a value can have more words.
+NEAR = 2
 # Benchmark windows are sent to every task up to this many rows of about 40 bytes, else shuffled.
 BROADCAST_ROWS = 1_000_000
 
 
-def _templates(tokens: str) -> Column:
+def _common_words(docs: DataFrame, items: DataFrame) -> list[str]:
+    """The words that most texts of the items and of a sample of ``docs`` hold in lower case."""
+    every = docs.count() // SAMPLED + 1
+    texts = docs.where(F.pmod("doc_key", F.lit(every)) == 0).select("text").unionByName(items.select("text"))
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"(?<![\p{L}\p{M}])\p{Ll}[\p{Ll}\p{M}]*"), F.lit(0)))
+    found = texts.select(F.explode(words).alias("word")).groupBy("word").count()
+    return [row["word"] for row in found.orderBy(F.desc("count"), "word").limit(COMMON).collect()]
+
+
+def _templates(tokens: str, common: list[str]) -> Column:
     """The canonical form of each token in the array column ``tokens``."""
     def canonical(token: Column, i: Column) -> Column:
         low = F.lower(token)
-        named = token.rlike(r"^\p{Lu}\p{Ll}") & (i > 0) & ~F.get(tokens, i - 1).rlike(r"^[.!?]")
+        inside = (i > 0) & ~F.get(tokens, i - 1).rlike(r"^[.!?]")
+        named = token.rlike(r"^\p{Lu}\p{Ll}") & (inside | ~low.isin(common))
         return (F.when(token.rlike(r"^\p{N}"), F.lit("<number>")).when(low.isin(*UNITS), F.lit("<unit>"))
                 .when(named, F.lit("<name>")).when(token.rlike(r"^[.!?]"), F.lit(".")).otherwise(low))
     return F.transform(tokens, canonical)
 
 
-def _tokens(texts: DataFrame) -> DataFrame:
-    """Add ``tokens`` and their ``template``."""
-    return (texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0)))
-            .withColumn("template", _templates("tokens")))
+def _tokens(texts: DataFrame, common: list[str]) -> DataFrame:
+    """Add ``tokens`` and their ``template``. A name of several words is one token."""
+    openers = "|".join(word.capitalize() for word in common)
+    name = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{openers})(?![\p{{L}}\p{{M}}]))[\p{{L}}\p{{M}}]+"
+    return (texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(f"{name}(?: {name})*|{TOKEN}"), F.lit(0)))
+            .withColumn("template", _templates("tokens", common)))
 
 
 def _windows(tokens: str, length: int = WINDOW) -> Column:
@@ -68,11 +84,18 @@ def _indexed(items: DataFrame) -> DataFrame:
 
 
 def _consistent() -> Column:
-    """Whether each slot value of the item stands for one value of the document."""
-    at = F.filter(F.sequence("first", "last"), lambda i: F.get("item_template", i).isin(*SLOTS) & (
-        F.get("item_template", i) == F.get("template", i + F.col("shift"))))
-    pairs = F.transform(at, lambda i: F.struct(F.get("item_tokens", i).alias("item"),
-                                               F.get("tokens", i + F.col("shift")).alias("document")))
+    """Whether each slot value of the item stands for one value of the document.
+
+    A name at either end of the item is left out: in the document it can run on into other words.
+    """
+    def pairs_of(part: Column) -> Column:
+        kind = lambda i: F.get("item_template", i)
+        end = lambda i: (kind(i) == "<name>") & ((i == 0) | (i == F.size("item_template") - 1))
+        at = F.filter(F.sequence(part["first"], part["last"]), lambda i: kind(i).isin(*SLOTS) & ~end(i) & (
+            kind(i) == F.get("template", i + part["shift"])))
+        return F.transform(at, lambda i: F.struct(F.get("item_tokens", i).alias("item"),
+                                                  F.get("tokens", i + part["shift"]).alias("document")))
+    pairs = F.flatten(F.transform("parts", pairs_of))
     return F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item"])))
 
 
@@ -88,8 +111,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
     alike are one question, reported under the smallest item id. Items under eight tokens are found word for
     word only. Null texts and items without a token match nothing; repeated rows are reported once; null ids are reported as null. Other columns are ignored.
     """
-    items = _tokens(benchmark.select(F.col(item_column).alias("item_id"), F.col(item_text_column).alias("text"))
-                    .where("text is not null"))
+    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
+    source = source.withColumn("doc_key", F.xxhash64("id", "text"))
+    items = benchmark.select(F.col(item_column).alias("item_id"), F.col(item_text_column).alias("text")).where("text is not null")
+    common = _common_words(source, items)
+    items = _tokens(items, common)
     # One consistent mapping stands for all items only if equal slots are equal in each of them.
     slots = F.filter("tokens", lambda _, i: F.get("template", i).isin(*SLOTS))
     pattern = F.transform(slots, lambda value: F.array_position(slots, value))
@@ -107,27 +133,32 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
     # At most one length for each up to WINDOW; texts are hashed token by token only if items need it.
     lengths = sorted(row["length"] for row in known.where("exact").select("length").distinct().collect())
 
-    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
-    source = source.withColumn("doc_key", F.xxhash64("id", "text"))
     index = F.broadcast(known) if known.count() <= broadcast_rows else known
     hashes = F.array(F.struct(F.lit(WINDOW).alias("length"), F.lit(False).alias("exact"), _windows("template").alias("windows")),
                      *(F.struct(F.lit(n).alias("length"), F.lit(True).alias("exact"), _windows("tokens", n).alias("windows"))
                        for n in lengths))
-    found = (_tokens(source).select("doc_key", F.explode(hashes).alias("hashed"))
+    found = (_tokens(source, common).select("doc_key", F.explode(hashes).alias("hashed"))
              .select("doc_key", "hashed.length", "hashed.exact", F.posexplode("hashed.windows").alias("place", "window"))
              .join(index, ["window", "length", "exact"]))
     shift = (F.col("place") - F.col("at")).alias("shift")
     aligned = (found.groupBy("doc_key", "question", shift, "at").agg(F.min("exact").alias("exact"), F.max("length").alias("length"))
                .groupBy("doc_key", "question", "shift")
-               .agg(F.count("*").alias("windows"), F.count_if(~F.col("exact")).alias("alike"), F.min("at").alias("first"),
-                    F.max(F.col("at") + F.col("length") - 1).alias("last")))
+               .agg(F.collect_list("at").alias("all"), F.collect_list(F.when(~F.col("exact"), F.col("at"))).alias("general_at"),
+                    F.min("at").alias("first"), F.max(F.col("at") + F.col("length") - 1).alias("last")))
+    part = F.struct("shift", "first", "last", "all", "general_at")
+    near = F.collect_list(part).over(Window.partitionBy("doc_key", "question").orderBy("shift").rangeBetween(-NEAR, NEAR))
+    # Each alignment counts alone too: a chance match beside it must not make it inconsistent.
+    aligned = (aligned.select("doc_key", "question", F.array(part).alias("alone"), near.alias("near"))
+               .select("doc_key", "question", F.explode(F.array_distinct(F.array("alone", "near"))).alias("parts"))
+               .withColumn("windows", F.size(F.array_distinct(F.flatten("parts.all"))).cast("long"))
+               .withColumn("alike", F.size(F.array_distinct(F.flatten("parts.general_at")))))
     # With other values only the general windows can match. A few of them are no question, though.
     share = F.greatest(F.col("windows") / F.col("most"),
                        F.col("alike") / F.greatest("general", F.least("most", F.lit(WINDOW))))
     likely = written(aligned.join(sizes, "question").withColumn("share", share)
                      .where(F.col("share") >= min_share).drop("most", "general", "alike"), "leak-candidates")
     texts = source.join(likely.select("doc_key").distinct(), "doc_key", "left_semi").dropDuplicates(["doc_key"])
-    leaks = _tokens(texts).join(likely, "doc_key").join(items, "question").where(_consistent())
+    leaks = _tokens(texts, common).join(likely, "doc_key").join(items, "question").where(_consistent())
     best = leaks.groupBy("doc_key", "question").agg(
         F.first("id").alias(id_column), F.first("item_id").alias(item_column),
         F.max(F.struct("windows", "share")).alias("best"))

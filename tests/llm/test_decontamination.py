@@ -26,6 +26,16 @@ def test_short_items_and_items_of_numbers(spark, docs_of):
     assert leaks(spark, docs_of, texts, items) == [(0, 0), (1, 1), (2, 2), (3, 2)]
 
 
+def test_names_that_start_sentences_or_have_more_words(spark, docs_of):
+    words = sentence(random.Random(9), 40).split()
+    items = ["Tom has 12 apples. Anna gives Tom 5 pears. Ben eats 3 plums. How many are left?",
+             "the train from Paris takes the tourists to Rome before Paris sees the sun and Rome goes to sleep", " ".join(words)]
+    texts = ["Max has 4 apples. Eva gives Max 9 pears. Leo eats 2 plums. How many are left?",
+             "the train from New York takes the tourists to New Jersey before New York sees the sun and New Jersey goes to sleep",
+             " ".join([*words[:13], "more", *words[13:26], "more", *words[26:]]), "Question " + items[0]]
+    assert leaks(spark, docs_of, texts, items) == [(0, 0), (1, 1), (2, 2), (3, 0)]
+
+
 def test_copies_and_new_values(spark, docs_of, odd_docs):
     noise = [sentence(random.Random(i), 80) for i in range(4)]
     other = QUESTION.replace("Tom", "Max").replace("12", "30").replace("Anna", "Eva")
