@@ -1,4 +1,4 @@
-"""Exact removal of passages that repeat anywhere in a corpus, by distributed prefix doubling.
+"""Exact removal of passages that repeat anywhere in a corpus, by hashes of selected positions.
 
 A suffix array groups equal substrings by sorting positions by *rank pairs*: two strings of length
 ``2h`` are equal when the ranks of their first and last ``h`` bytes are. Ranks here are 64-bit

@@ -1,9 +1,8 @@
-"""Near-duplicate documents by SimHash fingerprints and multi-index hashing.
+"""Near-duplicate documents by SimHash fingerprints and an index of their neighbours.
 
-A fingerprint is split into segments, and two fingerprints that differ in at most two bits differ
-in at most one bit on each side of some meeting point. So every fingerprint is listed in the index
-under each value of the radius-one Hamming ball of each segment, with the other segments as they
-are: 65 entries of 64 bits. Fingerprints that meet in an entry are the matches, and their complete
+Two fingerprints that differ in at most two bits differ in at most one bit from some value between
+them. So every fingerprint is listed in the index under itself and each value that differs from it
+in one bit: 65 entries of 64 bits. Fingerprints that meet in an entry are the matches, and their complete
 distance is verified before they are linked.
 
 An entry can hold at most 65 different fingerprints, so it is kept as one 64-bit mask of the bits
