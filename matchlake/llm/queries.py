@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.decontamination import benchmark_leaks
+from matchlake.llm.fill_in_middle import fill_in_middle, original_text
 from matchlake.llm.html_text import extract_text
 from matchlake.llm.languages import identify_languages, learn_profiles
 from matchlake.llm.neighbours import nearest_neighbours
@@ -18,6 +19,7 @@ from matchlake.llm.sharding import shuffled_shards
 from matchlake.llm.simhash import simhash_components
 from matchlake.llm.tables import fold_of, labelled_sample
 from matchlake.llm.toxicity import classify_toxicity, learn_toxicity
+from matchlake.llm.whitening import fit_whitening, grid_values, whiten
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -89,3 +91,24 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visible text of each web page in the page's layout."""
     return extract_text(_table(spark, tables_dir, "pages"))
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in training form, half of them with their middle at the end, as checksums.
+
+    ``restored_sha256`` is that of the text rebuilt from the output.
+    """
+    done = fill_in_middle(_table(spark, tables_dir, "documents"))
+    return done.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding along the 16 directions in which all differ most, scaled to variance 1."""
+    rows = _table(spark, tables_dir, "embeddings").select("vec_id", grid_values(F.col("embedding")).alias("x"))
+    fitted = fit_whitening(rows, components=16)
+    explained = F.array(*map(F.lit, fitted.explained.tolist())).cast("array<double>")
+    return whiten(rows, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation",
+        "whitened", explained[F.col("place")].alias("explained"),
+        F.lit(fitted.identity_error).cast("double").alias("identity_error"))
