@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.decontamination import benchmark_leaks
@@ -13,6 +13,7 @@ from matchlake.llm.html_text import extract_text
 from matchlake.llm.languages import identify_languages, learn_profiles
 from matchlake.llm.neighbours import nearest_neighbours
 from matchlake.llm.packing import pack_sequences
+from matchlake.llm.personal_data import KINDS, find_personal_data
 from matchlake.llm.quality import learn_quality, score_quality
 from matchlake.llm.repeated_passages import remove_repeated_passages
 from matchlake.llm.sharding import shuffled_shards
@@ -112,3 +113,16 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation",
         "whitened", explained[F.col("place")].alias("explained"),
         F.lit(fitted.identity_error).cast("double").alias("identity_error"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds e-mail or IP addresses, card or phone numbers."""
+    names = F.array(*map(F.lit, KINDS))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+
+    found = find_personal_data(_table(spark, tables_dir, "documents"))
+    counts = (F.size(F.filter("certain", lambda s: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(KINDS))
+    return found.select("doc_id", *counts, F.sha2(listed("certain"), 256).alias("base_sha256"), listed("spans").alias("spans"))
