@@ -34,6 +34,11 @@ def is_json_object(body: Column | str) -> Column:
     return F.coalesce(_col(body).rlike(r"^\s*\{"), F.lit(False)) & _is_one_value(_col(body))
 
 
+def is_json_array(body: Column | str) -> Column:
+    """True when all of the body parses as a JSON array, whatever its elements are."""
+    return F.coalesce(_col(body).rlike(r"^\s*\["), F.lit(False)) & _is_one_value(_col(body))
+
+
 def is_string_array(body: Column | str) -> Column:
     """True when the body parses as a JSON array whose elements are all strings or null."""
     shape = F.schema_of_variant(F.try_parse_json(_col(body)))
@@ -41,8 +46,8 @@ def is_string_array(body: Column | str) -> Column:
 
 
 def json_array_length(body: Column | str) -> Column:
-    """Length of a JSON array body, null when the body is not a JSON array."""
-    return F.json_array_length(_col(body))
+    """Length of a JSON array body, null when the body as a whole is not a JSON array."""
+    return F.when(is_json_array(body), F.json_array_length(_col(body)))
 
 
 def parse_id_page(body: Column | str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matchlake.config import work_root
 from matchlake.functions.keys import player_key
-from matchlake.functions.payloads import account_is_complete, parse_account
+from matchlake.functions.payloads import account_is_complete, is_json_array, parse_account
 from matchlake.operators.documents import choose_documents, fact_columns
 from matchlake.operators.incremental import (
     listed_ids,
@@ -133,12 +133,13 @@ def discovered_ids(players: DataFrame, id_pages: DataFrame, stored_ids: DataFram
 
 
 def page_rejects(players: DataFrame, id_pages: DataFrame) -> DataFrame:
-    """One reject per tracked player's listing page whose status is not 200 (``puuid@start``)."""
-    bad = tracked_pages(id_pages, players).filter(~F.col("status").eqNullSafe(200))
+    """One reject per tracked player's listing page (``puuid@start``) that failed or is no JSON array."""
+    failed = ~F.col("status").eqNullSafe(200)
+    bad = tracked_pages(id_pages, players).filter(failed | ~is_json_array("body"))
     return bad.select(
         F.lit("ids").alias("stage"),
         F.concat_ws("@", F.col("puuid"), F.col("start").cast("string")).alias("request_key"),
-        "status", F.lit("status").alias("reason"), "fetched_at")
+        "status", F.when(failed, "status").otherwise("body").alias("reason"), "fetched_at", "puuid")
 
 
 def discover_match_ids(spark: SparkSession, store: Store, id_pages: DataFrame,
@@ -214,11 +215,11 @@ def load_match_facts(spark: SparkSession, store: Store, match_responses: DataFra
         outcomes = _materialise(spark, pair_outcomes(pending, match_responses))
         facts = facts_from_outcomes(outcomes, match_id_from).select(*FACT_COLUMN_NAMES)
         unresolved = outcomes.filter(~F.col("has_doc") | (F.size(F.coalesce("entries", F.array())) == 0))
-        rejects = unresolved.select(
-            F.lit("match").alias("stage"), F.col("matchId").alias("request_key"),
-            F.lit(None).cast("int").alias("status"),
+        last = match_responses.groupBy("matchId").agg(F.max(F.struct("fetched_at", "status")).alias("last"))
+        rejects = unresolved.join(last, "matchId", "left").select(
+            F.lit("match").alias("stage"), F.col("matchId").alias("request_key"), F.col("last.status").alias("status"),
             F.when(F.col("has_doc"), F.lit("missing_participant")).otherwise(F.lit("no_document")).alias("reason"),
-            F.lit(None).cast("timestamp").alias("fetched_at"))
+            F.col("last.fetched_at").alias("fetched_at"), "puuid")
         written += _append_nonempty(store, facts, "match_fact")
         _append_rejects(spark, store, rejects)
         batches.append(facts)

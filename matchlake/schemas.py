@@ -141,13 +141,19 @@ MATCH_RESPONSE_SCHEMA = struct_of([
 ])
 REJECT_SCHEMA = struct_of([
     ("stage", "string"), ("request_key", "string"), ("status", "int"), ("reason", "string"),
-    ("fetched_at", "timestamp"),
+    ("fetched_at", "timestamp"), ("puuid", "string"),
 ])
 
 REGISTRATION_SCHEMA = struct_of([
     ("request_key", "string"), ("gameName", "string"), ("tagLine", "string"), ("puuid", "string"),
 ])
 
+# What became of each request of a fetch; ``run`` names the call that sent it.
+REQUEST_LOG_SCHEMA = struct_of([
+    ("run", "string"), ("kind", "string"), ("request_key", "string"), ("start", "int"), ("status", "int"),
+    ("usable", "boolean"), ("fetched_at", "timestamp"),
+])
+
 TABLE_SCHEMAS: dict[str, StructType] = {
     "player": PLAYER_SCHEMA,
     "match_id": MATCH_ID_SCHEMA,
@@ -159,6 +165,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "match_response": MATCH_RESPONSE_SCHEMA,
     "rejects": REJECT_SCHEMA,
     "registrations": REGISTRATION_SCHEMA,
+    "request_log": REQUEST_LOG_SCHEMA,
 }
 
 # Payload schemas. Only fields some job reads are declared, so the JSON reader skips the rest.

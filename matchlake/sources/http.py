@@ -2,8 +2,8 @@
 
 Requests are rows of a DataFrame; ``mapInPandas`` sends them from a fixed number of partitions,
 each holding one transport session and an equal share of the request budget, so the whole job
-never exceeds ``requests_per_second``. A throttled response (429) is retried after the
-service's ``Retry-After`` (or ``throttle_wait_s``) up to ``max_attempts``; every final response,
+never exceeds ``requests_per_second``. A throttled response (429) or a broken connection is retried
+after the service's ``Retry-After`` (or ``throttle_wait_s``) up to ``max_attempts``; every final response,
 good or bad, lands as one raw row with its status, body and number of attempts. 401 and 403 end
 the job at once, since a bad key fails every request.
 
@@ -20,6 +20,9 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from email.utils import parsedate_to_datetime
+from http.client import HTTPException
+from itertools import islice
 from typing import Protocol
 from urllib.parse import quote
 
@@ -117,6 +120,20 @@ class _Pacer:
         self.next_at = now + self.interval
 
 
+def _retry_wait(headers: dict[str, str] | None, default: float) -> float:
+    """Seconds to wait by ``Retry-After``, which names seconds or a date."""
+    value = ((headers or {}).get("Retry-After") or "").strip()
+    try:
+        return max(0.0, float(value))
+    except ValueError:
+        pass
+    try:
+        until = parsedate_to_datetime(value)
+    except ValueError:
+        return default
+    return max(0.0, (until.replace(tzinfo=until.tzinfo or timezone.utc) - _now()).total_seconds())
+
+
 def _call(client: ServiceClient, session: Session, pacer: _Pacer, url: str) -> tuple[int | None, str, int]:
     attempts = 0
     while True:
@@ -124,13 +141,12 @@ def _call(client: ServiceClient, session: Session, pacer: _Pacer, url: str) -> t
         pacer.wait()
         try:
             status, body, headers = session.get(url, client.headers(), client.timeout_s)
-        except OSError as err:
+        except (OSError, HTTPException) as err:
             status, body, headers = None, f'{{"error": "{type(err).__name__}"}}', {}
         if status in (401, 403):
             raise FatalStatus(f"service answered {status}; check the API key")
-        if status == 429 and attempts < client.max_attempts:
-            retry_after = (headers or {}).get("Retry-After")
-            client.sleep(float(retry_after) if retry_after else client.throttle_wait_s)
+        if status in (None, 429) and attempts < client.max_attempts:
+            client.sleep(_retry_wait(headers, client.throttle_wait_s))
             continue
         return status, body, attempts
 
@@ -194,38 +210,46 @@ def fetch_id_pages(players: DataFrame, client: ServiceClient, page_size: int = 1
     Pages of one player are sequential by nature (the end is only known by reading it), so one
     task walks one player's pages; players are spread over the partitions.
     """
+    first = players.select("puuid", F.lit(0).alias("start")).filter(F.col("puuid").isNotNull()).distinct()
+    return continue_listings(first, client, page_size, queue, match_type)
+
+
+def continue_listings(due: DataFrame, client: ServiceClient, page_size: int = 100, queue: int = 420,
+                      match_type: str = "ranked", most_pages: int | None = None) -> DataFrame:
+    """Page through the listing of each row's ``puuid`` from its ``start`` on, like ``fetch_id_pages``,
+    but for at most ``most_pages`` pages each."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pacer = _Pacer(client)
         for batch in batches:
-            yield from _walk_listings(client, pacer, batch["puuid"].tolist(), page_size, queue, match_type)
-
-    tracked = players.select("puuid").filter(F.col("puuid").isNotNull()).distinct()
-    return tracked.repartition(client.partitions, "puuid").mapInPandas(run, ID_PAGE_RESPONSE_SCHEMA)
-
-
-def _walk_listings(client: ServiceClient, pacer: _Pacer, puuids: list[str], page_size: int, queue: int,
-                   match_type: str) -> Iterator[pd.DataFrame]:
-    session = client.transport.open(
-        [f"{client.base_url}/lol/match/v5/matches/by-puuid/{_quote(p)}/ids" for p in puuids])
-    out = []
-    for puuid in puuids:
-        start = 0
-        while True:
-            path = (f"/lol/match/v5/matches/by-puuid/{_quote(puuid)}/ids"
-                    f"?queue={queue}&type={match_type}&start={start}&count={page_size}")
-            status, body, attempts = _call(client, session, pacer, client.base_url + path)
-            out.append((puuid, start, page_size, queue, match_type, status, body, attempts, _now()))
-            if status != 200:
-                break
-            try:
-                ids = json.loads(body)
-            except ValueError:
-                break
-            if not isinstance(ids, list) or not ids:
-                break
-            start += page_size
-    yield pd.DataFrame(out, columns=ID_PAGE_RESPONSE_SCHEMA.fieldNames()).astype(
-        {"start": "Int32", "count": "Int32", "queue": "Int32", "status": "Int32", "attempts": "Int32"})
+            session = client.transport.open(
+                [f"{client.base_url}/lol/match/v5/matches/by-puuid/{_quote(p)}/ids" for p in batch["puuid"]])
+            for puuid, start in zip(batch["puuid"], batch["start"]):
+                pages = _walk_listing(client, session, pacer, puuid, int(start), page_size, queue, match_type)
+                while part := list(islice(pages, min(100, most_pages or 100))):
+                    yield pd.DataFrame(part, columns=ID_PAGE_RESPONSE_SCHEMA.fieldNames()).astype(
+                        {"start": "Int32", "count": "Int32", "queue": "Int32", "status": "Int32", "attempts": "Int32"})
+                    if most_pages:
+                        break
+
+    return due.select("puuid", "start").repartition(client.partitions, "puuid").mapInPandas(run, ID_PAGE_RESPONSE_SCHEMA)
+
+
+def _walk_listing(client: ServiceClient, session: Session, pacer: _Pacer, puuid: str, start: int, page_size: int,
+                  queue: int, match_type: str) -> Iterator[tuple]:
+    while True:
+        path = (f"/lol/match/v5/matches/by-puuid/{_quote(puuid)}/ids"
+                f"?queue={queue}&type={match_type}&start={start}&count={page_size}")
+        status, body, attempts = _call(client, session, pacer, client.base_url + path)
+        yield puuid, start, page_size, queue, match_type, status, body, attempts, _now()
+        if status != 200:
+            return
+        try:
+            ids = json.loads(body)
+        except ValueError:
+            return
+        if not isinstance(ids, list) or not ids:
+            return
+        start += page_size
 
 
 def _quote(value: str) -> str:
