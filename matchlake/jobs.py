@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchlake.config import fresh_dir
 from matchlake.operators.incremental import pending_pairs
-from matchlake.plans import games, ingest, listings, maintenance, matches, models, players, reports, stats
+from matchlake.plans import builds, games, ingest, listings, maintenance, matches, models, players, reports, sittings, stats
 from matchlake.sources.store import Store, read_tables
 from matchlake.streaming import jobs as streams
 
@@ -32,6 +32,39 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _t(spark, tables_dir, "match_response")
 
 
+# Advice to players.
+
+def champion_item_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of items that players of each champion often end games with, and how often they win."""
+    return builds.champion_item_sets(_facts(spark, tables_dir))
+
+
+def champion_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten champions for each player that the player has not played yet, best first."""
+    return builds.champion_recommendations(spark, _facts(spark, tables_dir)).rows
+
+
+def losing_streak_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Win rate by the number of games lost in a row just before, in the same sitting."""
+    return sittings.losing_streak_win_rates(_responses(spark, tables_dir))
+
+
+def player_coaching_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each player should improve in each position."""
+    return stats.player_coaching_report(_facts(spark, tables_dir))
+
+
+def champion_ban_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each patch's games in which each champion was banned."""
+    return matches.champion_ban_rates(_responses(spark, tables_dir))
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusable responses per source, reason and day."""
+    return reports.reject_summary(_t(spark, tables_dir, "account_response"), _t(spark, tables_dir, "id_page_response"),
+                                  _responses(spark, tables_dir))
+
+
 # Stored facts: win rates and play statistics.
 
 def champion_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

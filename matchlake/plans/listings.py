@@ -45,12 +45,12 @@ def shared_match_ids(match_ids: DataFrame) -> DataFrame:
     return grouped.filter(F.col("rows") > 1)
 
 
-def listing_coverage(players: DataFrame, pages: DataFrame) -> DataFrame:
+def listing_coverage(players: DataFrame, pages: DataFrame, page_size: int = 100) -> DataFrame:
     """Per tracked player: ranked pages read, distinct IDs listed, whether the listing reached its
     end, and the status of the first failed page.
 
     The listing is complete when some successful page is empty and every page start below it
-    (0, count, 2 * count, ...) has a successful page. Work is done on per-(puuid, start) summaries
+    (0, page_size, 2 * page_size, ...) has a successful page. Work is done on per-(puuid, start) summaries
     and per-player aggregates joined back, so a player with very many pages is combined map-side
     and never sorted in one task.
     """
@@ -63,7 +63,6 @@ def listing_coverage(players: DataFrame, pages: DataFrame) -> DataFrame:
         F.count("*").alias("n_pages"),
         F.bool_or(ok).alias("has_ok"),
         F.bool_or(ok & (length == 0)).alias("has_empty"),
-        F.max("count").alias("page_size"),
         F.min(F.when(~ok, F.struct("fetched_at", "status"))).alias("failed"))
     ends = per_start.groupBy("puuid").agg(F.min(F.when(F.col("has_empty"), F.col("start"))).alias("_end"))
     per_start = per_start.join(ends, "puuid")
@@ -71,13 +70,10 @@ def listing_coverage(players: DataFrame, pages: DataFrame) -> DataFrame:
     summary = per_start.groupBy("puuid").agg(
         F.sum("n_pages").alias("pages"),
         F.first("_end").alias("_end"),
-        F.count_if(below & F.col("has_ok")).alias("_ok_below"),
-        F.count_if(below).alias("_below"),
-        F.max("page_size").alias("_size"),
+        F.count_if(below & F.col("has_ok") & (F.col("start") >= 0) & (F.col("start") % page_size == 0)).alias("_ok_below"),
         F.min(F.when(F.col("failed").isNotNull(),
                      F.struct(F.col("start"), F.col("failed.fetched_at"), F.col("failed.status")))).alias("_first_fail"))
-    complete = (F.col("_end").isNotNull() & (F.col("_ok_below") == F.col("_below"))
-                & (F.col("_below") * F.greatest(F.col("_size"), F.lit(1)) >= F.col("_end")))
+    complete = F.col("_end").isNotNull() & (F.col("_ok_below") == F.ceil(F.col("_end") / page_size))
     ids = (ranked.filter(ok & length.isNotNull())
            .select("puuid", F.explode(parse_id_page("body")).alias("matchId"))
            .filter(F.col("matchId").isNotNull())

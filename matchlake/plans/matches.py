@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.keys import patch_version
 from matchlake.functions.payloads import is_json_object, parse_match
 from matchlake.operators.documents import (
     choose_documents,
+    earliest_usable,
     usable_responses,
     facts_for_all_participants,
     facts_for_pairs,
@@ -88,6 +89,21 @@ def patch_versions(responses: DataFrame) -> DataFrame:
     return docs.select("matchId", version.alias("game_version"), patch_version(version).alias("patch"))
 
 
+def champion_ban_rates(responses: DataFrame) -> DataFrame:
+    """In how many of a patch's fetched games each champion was banned, by either team or both."""
+    info = F.from_json("body", "info STRUCT<gameVersion: STRING, teams: ARRAY<STRUCT<bans: ARRAY<STRUCT<championId: BIGINT>>>>>")["info"]
+    docs = earliest_usable(responses).select(info.alias("info")).where("info.gameVersion is not null")
+    bans = F.flatten(F.transform("info.teams", lambda t: F.coalesce(F.transform(t["bans"], lambda b: b["championId"]), F.array().cast("array<bigint>"))))
+    docs = docs.select(patch_version("info.gameVersion").alias("patch"),
+                       F.array_distinct(F.filter(bans, lambda c: c > 0)).alias("banned"))
+    # A zero stands for the game itself, so games and bans are counted in one pass.
+    counts = docs.select("patch", F.explode(F.concat(F.array(F.lit(0).cast("bigint")), F.coalesce("banned", F.array().cast("array<bigint>")))).alias("champion_id"))
+    counts = counts.groupBy("patch", "champion_id").agg(F.count("*").alias("bans"))
+    games = F.max(F.when(F.col("champion_id") == 0, F.col("bans"))).over(Window.partitionBy("patch"))
+    return counts.withColumn("patch_games", games).where("champion_id > 0").select(
+        "patch", "champion_id", "bans", "patch_games", (F.col("bans") / F.col("patch_games")).cast("double").alias("ban_rate"))
+
+
 def all_participant_facts(responses: DataFrame) -> DataFrame:
     """Fact rows for every participant of every document, keyed by the requested matchId."""
     return facts_for_all_participants(choose_documents(responses))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.keys import path_segment, player_key
-from matchlake.functions.payloads import is_json_object, json_array_length
+from matchlake.functions.payloads import is_json_array, is_json_object
 from matchlake.operators.incremental import new_player_requests, pending_pairs
 from matchlake.sources.store import STORE_TABLES, Store
 
@@ -43,10 +43,27 @@ def response_rejects(account: DataFrame, id_pages: DataFrame, matches: DataFrame
     return (rejected(account, "account", player_key("gameName", "tagLine"), is_json_object("body"))
             .unionByName(rejected(id_pages, "ids",
                                   F.concat_ws("@", F.col("puuid"), F.col("start").cast("string")),
-                                  F.coalesce(json_array_length("body").isNotNull(), F.lit(False))))
+                                  is_json_array("body")))
             .unionByName(rejected(matches, "match", F.col("matchId"), is_json_object("body"))))
 
 
+def reject_summary(account: DataFrame, id_pages: DataFrame, matches: DataFrame) -> DataFrame:
+    """Rejected responses per source, reason and UTC day of fetch, beside all responses of that day."""
+    def by_day(df: DataFrame, source: str, shape_ok) -> DataFrame:
+        ok_status = F.col("status").eqNullSafe(200)
+        # Days since the epoch, so that the session's time zone does not matter.
+        day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("fetched_at") / 86_400_000_000).cast("int"))
+        return df.groupBy(day.alias("day")).agg(
+            F.count("*").alias("responses"), F.count_if(~ok_status).alias("status"), F.count_if(ok_status & ~shape_ok).alias("body")
+        ).select(F.lit(source).alias("source"), "*")
+
+    days = (by_day(account, "account", is_json_object("body")).unionByName(by_day(id_pages, "ids", is_json_array("body")))
+            .unionByName(by_day(matches, "match", is_json_object("body"))))
+    reasons = F.array(*(F.struct(F.lit(r).alias("reason"), F.col(r).alias("rejects")) for r in ("status", "body")))
+    return days.select("source", "day", "responses", F.inline(reasons)).where("rejects > 0").select(
+        "source", "reason", "day", "rejects", "responses")
+
+
 def fetch_attempt_stats(account: DataFrame, id_pages: DataFrame, matches: DataFrame) -> DataFrame:
     """Per source and status: responses, total attempts and responses that needed retries."""
     def tagged(df: DataFrame, source: str) -> DataFrame:

@@ -257,6 +257,29 @@ def approx_damage_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFra
                           F.col("q")[2].alias("p99"))
 
 
+COACHING_METRICS = ["kills", "deaths", "assists", "goldEarned", "totalMinionsKilled", "totalDamageDealtToChampions",
+                    "damageDealtToObjectives", "visionScore"]
+
+
+def player_coaching_report(facts: DataFrame) -> DataFrame:
+    """How far each part of a player's game is from that of won games, per position and minute.
+
+    ``room`` is above 0 where the player is short of the level of won games, and the larger the more
+    that part tells won from lost games: the distance is scaled by the gap between won and lost
+    games over the variance of all.
+    """
+    usable = (F.col("win").isNotNull() & (F.coalesce("teamPosition", F.lit("")) != "") & (F.coalesce("gameDuration", F.lit(0)) > 0))
+    rows = distinct_facts(facts, ["puuid", "teamPosition", "win", "gameDuration", *COACHING_METRICS], usable)
+    values = F.array(*(F.struct(F.lit(m).alias("metric"), (F.col(m) * 60 / F.col("gameDuration")).alias("value")) for m in COACHING_METRICS))
+    rows = rows.select("puuid", "teamPosition", "win", F.inline(values)).where("value is not null")
+    keys = ["teamPosition", "metric"]
+    level = rows.groupBy(*keys).agg(F.avg(F.when(F.col("win"), F.col("value"))).alias("win_avg"),
+                                    F.avg(F.when(~F.col("win"), F.col("value"))).alias("loss_avg"), F.var_pop("value").alias("spread"))
+    players = rows.groupBy("puuid", *keys).agg(F.count("*").alias("games"), F.avg("value").alias("player_avg"))
+    room = F.when(F.col("spread") > 0, (F.col("win_avg") - F.col("player_avg")) * (F.col("win_avg") - F.col("loss_avg")) / F.col("spread"))
+    return players.join(level, keys).select("puuid", *keys, "games", "player_avg", "win_avg", "loss_avg", room.alias("room"))
+
+
 # Reference SQL (DuckDB, tables as views) stating what the measures above return.
 
 _DISTINCT_FACTS = "WITH f AS (SELECT DISTINCT * FROM match_fact) "

@@ -10,8 +10,16 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PythonException
 
+from matchlake.plans.listings import listing_coverage
+from matchlake.plans.reports import response_rejects
 from matchlake.plans.resume import ResumableFetch, due_listings, fetch_and_load
-from matchlake.schemas import ID_PAGE_RESPONSE_SCHEMA, PLAYER_REQUEST_SCHEMA, PLAYER_SCHEMA
+from matchlake.schemas import (
+    ACCOUNT_RESPONSE_SCHEMA,
+    ID_PAGE_RESPONSE_SCHEMA,
+    MATCH_RESPONSE_SCHEMA,
+    PLAYER_REQUEST_SCHEMA,
+    PLAYER_SCHEMA,
+)
 from matchlake.sources.http import ServiceClient
 from matchlake.sources.store import Store
 from tests.test_edge_cases import document, participant, team
@@ -89,3 +97,18 @@ def test_first_missing_page_of_each_listing(spark):
     table = table.unionByName(spark.createDataFrame([("none", 0, 100, 440, "ranked", 200, "[]", 1, DAY)], ID_PAGE_RESPONSE_SCHEMA))
     got = {r["puuid"]: r["start"] for r in due_listings(players, table).collect()}
     assert got == {"none": 0, "gap": 100, "failed": 100, "junk": 0, "odd": 0, "short": 200}
+
+
+def test_listing_is_complete_only_without_a_missing_page(spark):
+    cases = {"whole": ([(0, 200, '["a"]'), (100, 200, "[]")], True), "no first": ([(100, 200, "[]")], False),
+             "failed between": ([(0, 200, '["a"]'), (50, 500, ""), (100, 200, "[]")], True),
+             "gap": ([(0, 200, '["a"]'), (200, 200, '["b"]'), (300, 200, "[]")], False), "junk": ([(0, 200, "[] junk")], False),
+             "odd empty": ([(0, 200, '["a"]'), (150, 200, "[]")], False), "empty": ([(0, 200, "[]")], True)}
+    players = spark.createDataFrame([("n", "t", p) for p in cases], PLAYER_SCHEMA)
+    pages = spark.createDataFrame([(p, s, 200, 420, "ranked", status, body, 1, DAY) for p, (rows, _) in cases.items()
+                                   for s, status, body in rows], ID_PAGE_RESPONSE_SCHEMA)
+    got = {r["puuid"]: r["complete"] for r in listing_coverage(players, pages).collect()}
+    assert got == {p: complete for p, (_, complete) in cases.items()}
+    empty = spark.createDataFrame([], MATCH_RESPONSE_SCHEMA)
+    rejected = response_rejects(spark.createDataFrame([], ACCOUNT_RESPONSE_SCHEMA), pages, empty).collect()
+    assert sorted((r["request_key"], r["reason"]) for r in rejected) == [("failed between@50", "status"), ("junk@0", "body")]
