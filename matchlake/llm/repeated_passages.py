@@ -9,9 +9,11 @@ numbering has to be sent back. Positions whose rank is unique drop out after eac
    from single bytes inside the tasks. Only *anchor* positions take part in the first Spark round:
    every window of threshold length picks the smallest rank near its start, so equal windows pick
    the same anchor and one position in about ``u`` is shuffled instead of every byte.
-2. The windows that share an anchor are ranked as one longer string (their extent). If all strings
-   around a repeated anchor are equal, every window in them repeats and nothing is left to decide.
-3. Where the surroundings differ, which is at the edges of a repeated passage, the windows are
+2. The windows that share an anchor are ranked as one longer string (their extent). Spark sorts the
+   anchors by this rank pair and compares each with its neighbours. Equal pairs repeat with every
+   window in them; anchors that equal no neighbour even in the first rank are unique and drop out.
+   The sort also splits groups of any size, since positions decide between equal pairs.
+3. Where only the first ranks are equal, which is at the edges of a repeated passage, the windows are
    ranked in short groups by the long string that all windows of a group contain, and what is
    unique drops out. In the groups that are left, a window is that rank, its place in the group and
    the few bytes around the long string, which are compared exactly.
@@ -22,6 +24,7 @@ No position is sampled away: each window of the threshold length is decided in r
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +43,7 @@ _SHIFT = np.uint64(29)
 GROUP = 16
 
 ANCHORS = "doc_key long, core long, extent long, start long, width int, lead int"
+COMPARED = ANCHORS + ", whole boolean, copies int, edge boolean"
 GROUPS = "doc_key long, shared long, edges binary, low long, first int, last int, copies int"
 SPANS = "array<struct<start:long,end:long>>"
 
@@ -141,6 +145,41 @@ def _find_anchors(threshold: int):
     return run
 
 
+def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the sorted anchors that equal a neighbour.
+
+    ``whole``: both ranks are equal. ``edge``: only the first is, so the next round decides. The first and
+    the last anchor of a partition have neighbours elsewhere and count as edges, too.
+    """
+    held = None
+    for batch in chain(batches, [None]):
+        rows = [b for b in (held and held[0], batch) if b is not None]
+        if not rows or not sum(map(len, rows)):
+            continue
+        table = pa.Table.from_batches(rows).combine_chunks().to_batches()[0]
+        core, extent = (table.column(name).to_numpy() for name in ("core", "extent"))
+        core_equal = core[1:] == core[:-1]
+        equal = core_equal & (extent[1:] == extent[:-1])
+        changes = core_equal & ~equal
+        # What is known of the row before the first one: (equal, changes); at the start, nothing.
+        equal_before, change_before = held[1:] if held else (False, True)
+        if batch is None:
+            whole = np.append(equal_before, equal) | np.append(equal, False)
+            edge = np.append(change_before, changes) | np.append(changes, True)
+        else:  # the last row waits for its next neighbour
+            held = (table.slice(len(table) - 1), *((bool(equal[-1]), bool(changes[-1])) if len(equal) else (equal_before, change_before)))
+            whole = np.append(equal_before, equal)[:-1] | equal
+            edge = np.append(change_before, changes)[:-1] | changes
+            table = table.slice(0, len(table) - 1)
+        kept = whole | edge
+        if kept.any():
+            columns = [c.filter(pa.array(kept)) for c in table.columns]
+            whole, edge = whole[kept], edge[kept]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(whole), pa.array(whole.astype(np.int32) + np.int32(1)), pa.array(edge)],
+                [*table.schema.names, "whole", "copies", "edge"])
+
+
 def _group_windows(threshold: int):
     """Split the windows of each listed anchor into groups and rank what a group's windows share.
 
@@ -245,17 +284,11 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     source = source.select(F.xxhash64("id", "text").alias("doc_key"), "id", "text")
     anchors = written(source.select("doc_key", "text").mapInArrow(_find_anchors(threshold), ANCHORS),
                       "anchors")
-    cores = written(anchors.groupBy("core")
-                    .agg(F.count("*").alias("n"), (F.min("extent") != F.max("extent")).alias("mixed"))
-                    .where("n > 1").select("core", "mixed"), "cores")
-    repeated = written(anchors.join(cores, "core"), "repeated-anchors")
-    mixed = repeated.where("mixed")
-    extents = written(mixed.groupBy("core", "extent")
-                      .agg(F.count("*").alias("n"), F.min(F.struct("doc_key", "start", "width", "lead")).alias("first")),
-                      "extents")
-    decided = mixed.join(extents.where("n > 1").select("core", "extent"), ["core", "extent"])
-    probes = extents.groupBy("first.doc_key").agg(F.collect_list(F.struct(
-        "first.start", "first.width", "first.lead", F.least("n", F.lit(2)).cast("int").alias("copies"))).alias("probes"))
+    order = ["core", "extent", "doc_key", "start"]
+    compared = written(anchors.repartitionByRange(*order).sortWithinPartitions(*order)
+                       .mapInArrow(_compare_neighbours, COMPARED), "equal-neighbours")
+    probes = compared.where("edge").groupBy("doc_key").agg(
+        F.collect_set(F.struct("start", "width", "lead", "copies")).alias("probes"))
     texts = source.select("doc_key", "text").join(probes, "doc_key")
     groups = written(texts.mapInArrow(_group_windows(threshold), GROUPS), "window-groups")
     # Two anchors can list parts of one group, which is then still one place.
@@ -275,10 +308,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     single = windows.where("copies = 1")
     edges = (single.where("edge is null").select("doc_key", "start", "width")
              .unionByName(single.join(pairs, ["shared", "edge", "i"]).select("doc_key", "start", "width")))
-    found = (repeated.where("not mixed").select("doc_key", "start", "width")
-             .unionByName(decided.select("doc_key", "start", "width"))
-             .unionByName(edges))
-    runs = found.groupBy("doc_key").agg(F.collect_list(F.struct("start", "width")).alias("runs"))
+    found = compared.where("whole").select("doc_key", "start", "width").unionByName(edges)
+    runs = found.groupBy("doc_key").agg(F.collect_set(F.struct("start", "width")).alias("runs"))
     id_type = docs.schema[id_column].dataType.simpleString()
     out = source.join(runs, "doc_key", "left").mapInArrow(
         _cut(threshold, as_text),
