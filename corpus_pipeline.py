@@ -19,6 +19,7 @@ from matchlake.llm.simhash import simhash_components
 from matchlake.llm.tables import labelled_sample, written
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+PASSAGE_BYTES = 220
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -42,9 +43,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur more than once; null texts become empty."""
+    """Cut passages that occur more than once and have at least 220 bytes, as 50 words nearly always do.
+
+    Null texts become empty, and repeated rows lose all that they share.
+    """
     rows = docs.select(F.struct("doc_id", "lang", "source").alias("row"), "text")
-    cut = remove_repeated_passages(rows, id_column="row", threshold=400, as_text=True)
+    cut = remove_repeated_passages(rows, id_column="row", threshold=PASSAGE_BYTES, as_text=True)
     return cut.select("row.doc_id", F.col("kept").alias("text"), "row.lang", "row.source",
                       F.length("kept").cast("long").alias("n_chars"))
 
