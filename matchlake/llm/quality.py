@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.tables import prefix_hashes, text_blocks, text_bytes, word_spans
+from matchlake.llm.tables import text_blocks, text_bytes, word_hashes, word_spans
 
 ROWS = 1 << 14
 _REPEATED_WORD = 0
@@ -46,7 +46,7 @@ def _buckets(data: np.ndarray, starts: np.ndarray) -> tuple[tuple[np.ndarray, np
         tokens.append((at, np.maximum(value[at], 1)))
     start, end = word_spans(~_SPACE[data], starts)
     if len(start):
-        (_, value), = prefix_hashes(data, start, end, (16,))
+        value = word_hashes(data, start, end)
         repeated = np.append(False, value[1:] == value[:-1]) & ~np.isin(start, starts)
         tokens.append((start, np.where(repeated, _REPEATED_WORD, np.maximum(value >> np.uint32(18), 1))))
     return tuple(tokens)

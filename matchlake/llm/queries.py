@@ -28,11 +28,12 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte passages found more than once."""
+    """What is left of each document without the 400-byte passages found more than once, as ``text`` too."""
     cut = remove_repeated_passages(_table(spark, tables_dir, "documents"), threshold=400)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"),
-                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,16 +30,15 @@ def fold_of(key: Column, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds, F.lit(0)).cast("int")
 
 
-def bounded_sample(df: DataFrame, by: str, most: int, groups: int = 200) -> DataFrame:
+def bounded_sample(df: DataFrame, by: str, most: int) -> DataFrame:
     """About ``most`` different rows for each value of ``by``, chosen by a hash of the whole row.
 
     Smaller groups are taken whole. The same rows are chosen whatever the partitioning, and a row
-    that is repeated many times counts once. At most ``groups`` values take part, the most
-    frequent ones, so the sample has a fixed largest size.
+    that is repeated many times counts once. ``by`` should have few values, such as labels or languages.
     """
     mark = F.xxhash64(*df.columns)
     sizes = (df.where(F.col(by).isNotNull()).groupBy(by).agg(F.approx_count_distinct(mark).alias("n"))
-             .orderBy(F.desc("n"), by).limit(groups).collect())
+             .orderBy(by).collect())
     if not sizes:
         return df.limit(0)
     shares = F.create_map(*(F.lit(v) for row in sizes for v in (row[by], most / max(row["n"], 1))))
@@ -105,14 +104,17 @@ def word_spans(member: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.n
             np.sort(np.concatenate((np.flatnonzero(edges == -1), inner))))
 
 
-def prefix_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lengths: tuple[int, ...]
-                  ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length: which words have that many bytes, and 32-bit hashes of their first bytes."""
-    value = np.zeros(len(start), np.uint32)
-    for i in range(max(lengths)):
-        inside = start + i < end
-        byte = data[np.minimum(start + i, len(data) - 1)].astype(np.uint32) + np.uint32(1)
-        value = np.where(inside, (value ^ byte) * np.uint32(0x9E3779B1), value)
-        value ^= np.where(inside, value >> np.uint32(15), np.uint32(0))
-        if i + 1 in lengths:
-            yield inside, value * np.uint32(0x85EBCA6B) + np.uint32(i)
+_STEP = 0x9E3779B97F4A7C15
+_STEP_BACK = pow(_STEP, -1, 1 << 64)
+
+
+def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """32-bit hashes of whole words, from running sums over all bytes: a word's length costs nothing."""
+    power = np.ones((2, len(data) + 1), np.uint64)
+    power[0, 1:], power[1, 1:] = _STEP, _STEP_BACK
+    power = np.cumprod(power, axis=1, dtype=np.uint64)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[0, :-1], out=sums[1:])
+    value = (sums[end] - sums[start]) * power[1, start]
+    value = (value ^ (value >> np.uint64(32))) * np.uint64(_STEP)
+    return (value >> np.uint64(32)).astype(np.uint32)

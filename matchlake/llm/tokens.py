@@ -13,6 +13,8 @@ from tokenizers import Tokenizer
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters encoded at a time. No merge reaches over a space between two words.
 STRETCH = 1 << 20
+# Merges join equal characters in pairs from the left, so a run may be cut after any power of two.
+_LONG_RUN = re.compile(r"(\s)\1{1023}(?=\1)")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -43,7 +45,18 @@ def stretches(text: str, most: int = STRETCH) -> Iterator[str]:
         at = end
 
 
+def without_long_runs(text: str) -> Iterator[str]:
+    """The text in parts that hold no very long run of one white-space character. On such runs the
+    pattern's matcher is slow, and in the end its stack overflows."""
+    at = 0
+    for run in _LONG_RUN.finditer(text):
+        yield text[at:run.end()]
+        at = run.end()
+    yield text[at:]
+
+
 def token_ids(encoding: tiktoken.Encoding, text: str, end_id: int) -> np.ndarray:
     """The ids of a text and ``end_id``. The name of a special token in the text is that token."""
-    ids = [np.array(encoding.encode(part, allowed_special="all"), "<u4") for part in stretches(text)]
+    ids = [np.array(encoding.encode(part, allowed_special="all"), "<u4")
+           for stretch in stretches(text) for part in without_long_runs(stretch)]
     return np.concatenate([*ids, np.array([end_id], "<u4")])

@@ -1,11 +1,17 @@
 """Held-out accuracy of the trained models, and their results for odd rows."""
 
+import random
+import re
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from matchlake.llm import queries
 from matchlake.llm.languages import identify_languages, learn_profiles
 from matchlake.llm.quality import learn_quality, score_quality
+from matchlake.llm.tables import word_hashes
 from matchlake.llm.toxicity import classify_toxicity, learn_toxicity
+from tests.llm.conftest import sentence
 
 
 def test_languages(spark, sf001, odd_docs):
@@ -41,3 +47,19 @@ def test_toxicity(spark, docs_of, odd_docs):
     assert classify_toxicity(odd_docs, chain).count() == odd_docs.count()
     unknown = learn_toxicity(sample.limit(0), ["insult", "hate"])
     assert classify_toxicity(odd_docs, unknown).where("insult = 0.5 and hate = 0.5").count() == odd_docs.count()
+
+
+def test_every_language_is_learned(spark):
+    names = [f"l{i}" for i in range(230)]
+    r = random.Random(1)
+    own = {name: [sentence(r, 1) for _ in range(6)] for name in names}
+    rows = [(name, " ".join(r.choices(own[name], k=30))) for name in names for _ in range(3)]
+    assert set(learn_profiles(spark.createDataFrame(rows, "lang string, text string"))) == set(names)
+
+
+def test_words_are_hashed_whole():
+    text = b"internationalization internationalizations internationalizations a"
+    data = np.frombuffer(text, np.uint8)
+    start, end = (np.array(x) for x in zip(*(m.span() for m in re.finditer(rb"\S+", text))))
+    one, other, again, short = word_hashes(data, start, end)
+    assert one != other == again != short

@@ -25,6 +25,12 @@ def test_ids_are_those_of_the_tokenizer(path):
         assert [i for part in stretches(text, 7) for i in encoding.encode(part, allowed_special="all")] == expected
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 2_000_000 + "b", " " * 4096 + "b", "\n" * 100_003 + "b", "x \t" + "\t" * 70_000])
+def test_ids_of_long_white_space(path, text):
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert token_ids(load_encoding(path), text, 1).tolist() == [*expected, 1]
+
+
 def test_round_trip(docs_of, odd_docs, path):
     r = random.Random(3)
     docs = docs_of([sentence(r, r.choice((0, 3, 40, 200, 1500))) for _ in range(150)]).unionByName(
