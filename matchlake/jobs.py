@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchlake.config import fresh_dir
 from matchlake.operators.incremental import pending_pairs
-from matchlake.plans import builds, games, ingest, listings, maintenance, matches, models, players, reports, sittings, stats
+from matchlake.plans import builds, games, ingest, listings, maintenance, matches, models, players, ratings, reports, sittings, stats
 from matchlake.sources.store import Store, read_tables
 from matchlake.streaming import jobs as streams
 
@@ -49,6 +49,11 @@ def losing_streak_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sittings.losing_streak_win_rates(_responses(spark, tables_dir))
 
 
+def daily_batch_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team rating of every player, updated once per UTC day from that day's games."""
+    return ratings.daily_batch_ratings(spark, _responses(spark, tables_dir))
+
+
 def player_coaching_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each player should improve in each position."""
     return stats.player_coaching_report(_facts(spark, tables_dir))
