@@ -18,44 +18,45 @@ from matchlake.llm.tables import written
 WINDOW = 8
 # Words, numbers with their separators, and sentence ends, after which a common word has a capital.
 TOKEN = r"[\p{L}\p{M}]+|\p{N}+(?:[.,:/]\p{N}+)*|[.!?]+|[%$€£°]"
-UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "miles", "mg", "g", "kg", "lb", "pounds", "ml",
-         "l", "liters", "litres", "seconds", "minutes", "hours", "days", "weeks", "months", "years",
-         "dollars", "cents", "euros", "percent", "degrees", "mph", "%", "$", "€", "£", "°")
+# Units by symbol, and by name, which stands for its plural too.
+UNIT_SYMBOLS = ("mm", "cm", "m", "km", "mg", "g", "kg", "lb", "lbs", "oz", "ml", "l", "mph", "ft", "%", "$", "€", "£", "°")
+UNIT_NAMES = ("millimeter", "millimetre", "centimeter", "centimetre", "meter", "metre", "kilometer", "kilometre", "inch",
+              "yard", "mile", "milligram", "gram", "kilogram", "ounce", "pound", "ton", "tonne", "milliliter", "millilitre",
+              "liter", "litre", "gallon", "second", "minute", "hour", "day", "week", "month", "year", "cent", "dollar",
+              "euro", "degree")
+UNITS = (*UNIT_SYMBOLS, *UNIT_NAMES, *(name + "s" for name in UNIT_NAMES), "inches", "foot", "feet", "percent")
 SLOTS = ("<number>", "<name>", "<unit>")
-# Words that are no names at the start of a sentence, and about how many texts they are learned from.
-COMMON, SAMPLED = 200, 2000
+# Words that often begin a sentence or question, where their capital makes no name of them.
+OPENERS = ("a", "after", "all", "an", "and", "another", "are", "as", "at", "because", "before", "both", "but", "by",
+           "calculate", "can", "compute", "consider", "could", "did", "do", "does", "during", "each", "either", "every",
+           "explain", "find", "for", "from", "given", "had", "has", "have", "he", "her", "here", "his", "how", "however",
+           "i", "if", "in", "is", "it", "its", "let", "many", "most", "my", "no", "not", "now", "of", "on", "one", "only",
+           "or", "our", "she", "should", "since", "so", "some", "sort", "suppose", "that", "the", "their", "then", "there",
+           "these", "they", "this", "those", "to", "today", "two", "under", "until", "was", "we", "were", "what", "when",
+           "where", "which", "while", "who", "whose", "why", "will", "with", "would", "write", "yes", "you", "your")
 # Alignments that differ by up to this many tokens are added up, since a value can have more words.
 NEAR = 2
 # Benchmark windows are sent to every task up to this many rows of about 40 bytes, else shuffled.
 BROADCAST_ROWS = 1_000_000
 
 
-def _common_words(docs: DataFrame, items: DataFrame) -> list[str]:
-    """The words that most texts of the items and of a sample of ``docs`` hold in lower case."""
-    every = docs.count() // SAMPLED + 1
-    texts = docs.where(F.pmod("doc_key", F.lit(every)) == 0).select("text").unionByName(items.select("text"))
-    words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"(?<![\p{L}\p{M}])\p{Ll}[\p{Ll}\p{M}]*"), F.lit(0)))
-    found = texts.select(F.explode(words).alias("word")).groupBy("word").count()
-    return [row["word"] for row in found.orderBy(F.desc("count"), "word").limit(COMMON).collect()]
-
-
-def _templates(tokens: str, common: list[str]) -> Column:
+def _templates(tokens: str) -> Column:
     """The canonical form of each token in the array column ``tokens``."""
     def canonical(token: Column, i: Column) -> Column:
         low = F.lower(token)
         inside = (i > 0) & ~F.get(tokens, i - 1).rlike(r"^[.!?]")
-        named = token.rlike(r"^\p{Lu}\p{Ll}") & (inside | ~low.isin(common))
+        named = token.rlike(r"^\p{Lu}\p{Ll}") & (inside | ~low.isin(*OPENERS))
         return (F.when(token.rlike(r"^\p{N}"), F.lit("<number>")).when(low.isin(*UNITS), F.lit("<unit>"))
                 .when(named, F.lit("<name>")).when(token.rlike(r"^[.!?]"), F.lit(".")).otherwise(low))
     return F.transform(tokens, canonical)
 
 
-def _tokens(texts: DataFrame, common: list[str]) -> DataFrame:
+def _tokens(texts: DataFrame) -> DataFrame:
     """Add ``tokens`` and their ``template``. A name of several words is one token."""
-    openers = "|".join(word.capitalize() for word in common)
+    openers = "|".join(word.capitalize() for word in OPENERS)
     name = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{openers})(?![\p{{L}}\p{{M}}]))[\p{{L}}\p{{M}}]+"
     return (texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(f"{name}(?: {name})*|{TOKEN}"), F.lit(0)))
-            .withColumn("template", _templates("tokens", common)))
+            .withColumn("template", _templates("tokens")))
 
 
 def _windows(tokens: str, length: int = WINDOW) -> Column:
@@ -83,6 +84,11 @@ def _indexed(items: DataFrame) -> DataFrame:
     return long.unionByName(short).distinct()
 
 
+def _singular(unit: Column) -> Column:
+    """The same short form for one and for many of a unit."""
+    return F.regexp_replace(F.regexp_replace(F.lower(unit), "^foot$", "feet"), "e?s?$", "")
+
+
 def _consistent() -> Column:
     """Whether each slot value of the item stands for one value of the document.
 
@@ -93,8 +99,10 @@ def _consistent() -> Column:
         end = lambda i: (kind(i) == "<name>") & ((i == 0) | (i == F.size("item_template") - 1))
         at = F.filter(F.sequence(part["first"], part["last"]), lambda i: kind(i).isin(*SLOTS) & ~end(i) & (
             kind(i) == F.get("template", i + part["shift"])))
-        return F.transform(at, lambda i: F.struct(F.get("item_tokens", i).alias("item"),
-                                                  F.get("tokens", i + part["shift"]).alias("document")))
+        def value(tokens: str, i: Column, place: Column) -> Column:
+            return F.when(kind(i) == "<unit>", _singular(F.get(tokens, place))).otherwise(F.get(tokens, place))
+        return F.transform(at, lambda i: F.struct(value("item_tokens", i, i).alias("item"),
+                                                  value("tokens", i, i + part["shift"]).alias("document")))
     pairs = F.flatten(F.transform("parts", pairs_of))
     return F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item"])))
 
@@ -114,8 +122,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
     source = source.withColumn("doc_key", F.xxhash64("id", "text"))
     items = benchmark.select(F.col(item_column).alias("item_id"), F.col(item_text_column).alias("text")).where("text is not null")
-    common = _common_words(source, items)
-    items = _tokens(items, common)
+    items = _tokens(items)
     # One consistent mapping stands for all items only if equal slots are equal in each of them.
     slots = F.filter("tokens", lambda _, i: F.get("template", i).isin(*SLOTS))
     pattern = F.transform(slots, lambda value: F.array_position(slots, value))
@@ -137,7 +144,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
     hashes = F.array(F.struct(F.lit(WINDOW).alias("length"), F.lit(False).alias("exact"), _windows("template").alias("windows")),
                      *(F.struct(F.lit(n).alias("length"), F.lit(True).alias("exact"), _windows("tokens", n).alias("windows"))
                        for n in lengths))
-    found = (_tokens(source, common).select("doc_key", F.explode(hashes).alias("hashed"))
+    found = (_tokens(source).select("doc_key", F.explode(hashes).alias("hashed"))
              .select("doc_key", "hashed.length", "hashed.exact", F.posexplode("hashed.windows").alias("place", "window"))
              .join(index, ["window", "length", "exact"]))
     shift = (F.col("place") - F.col("at")).alias("shift")
@@ -158,7 +165,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
     likely = written(aligned.join(sizes, "question").withColumn("share", share)
                      .where(F.col("share") >= min_share).drop("most", "general", "alike"), "leak-candidates")
     texts = source.join(likely.select("doc_key").distinct(), "doc_key", "left_semi").dropDuplicates(["doc_key"])
-    leaks = _tokens(texts, common).join(likely, "doc_key").join(items, "question").where(_consistent())
+    leaks = _tokens(texts).join(likely, "doc_key").join(items, "question").where(_consistent())
     best = leaks.groupBy("doc_key", "question").agg(
         F.first("id").alias(id_column), F.first("item_id").alias(item_column),
         F.max(F.struct("windows", "share")).alias("best"))

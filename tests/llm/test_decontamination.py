@@ -49,3 +49,21 @@ def test_copies_and_new_values(spark, docs_of, odd_docs):
     assert sorted((r["doc_id"] or 0) for r in repeated.collect()) == [0, 1]
     assert benchmark_leaks(odd_docs, items).count() == 0
     assert benchmark_leaks(odd_docs.limit(0), items.limit(0)).count() == 0
+
+
+def test_spelled_out_units_in_singular_and_plural(spark, docs_of):
+    item = ("A truck drives 12 miles in 3 hours and rests for 2 hours before the driver takes it back to the old "
+            "garage behind the hill. How many miles does the truck drive?")
+    changed = ("A truck drives 20 kilometers in 1 hour and rests for 4 hours before the driver takes it back to the old "
+               "garage behind the hill. How many kilometers does the truck drive?")
+    mixed = changed.replace("many kilometers", "many pounds")  # one unit became two
+    assert leaks(spark, docs_of, [changed, mixed.replace("drives 20", "drives 7")], [item]) == [(0, 0)]
+
+
+def test_other_documents_do_not_matter(spark, docs_of):
+    item = "Rivers carry 12 boats to Lima. Markets open when 5 bells ring. Bakers sell 3 loaves to Lima. How many loaves?"
+    text = "Rivers carry 7 boats to Oslo. Markets open when 2 bells ring. Bakers sell 9 loaves to Oslo. How many loaves?"
+    others = ["rivers markets bakers carry boats and loaves"] * 40
+    alone = benchmark_leaks(docs_of([text]), spark.createDataFrame([(0, item)], "item_id int, text string")).collect()
+    beside = benchmark_leaks(docs_of([text, *others]), spark.createDataFrame([(0, item)], "item_id int, text string")).collect()
+    assert len(alone) == 1 and alone == beside
