@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import compress, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,7 +34,7 @@ HIDDEN = set("head script style template noscript title datalist object video au
 IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # Blocks, with the blank lines that browsers leave around them.
 BLOCKS = dict.fromkeys("address article aside body center dd details dialog div dt fieldset figcaption footer "
-                       "form header hr html legend li main nav section summary table tr caption".split(), 0) | \
+                       "form header hr html legend li main nav optgroup option section summary table tr caption".split(), 0) | \
     dict.fromkeys("blockquote dl figure h1 h2 h3 h4 h5 h6 menu ol p pre ul".split(), 1)
 # Start tags that end an open element: what they end, and the elements that shield it.
 _ROW_ENDS, _TABLE = {"td", "th", "tr", "caption", "colgroup"}, {"table"}
@@ -42,9 +43,12 @@ IMPLIED_ENDS = {
     "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}), "tr": (_ROW_ENDS, _TABLE),
     "tbody": (_ROW_ENDS | {"thead", "tbody"}, _TABLE), "tfoot": (_ROW_ENDS | {"thead", "tbody"}, _TABLE),
     "option": ({"option"}, {"select"}), "body": ({"head"}, set())}
-_CLOSES_PARAGRAPH = (set(BLOCKS) - {"html", "body", "li", "dd", "dt", "tr", "caption", "legend", "summary"}, {"table", "td", "th", "li"})
+_CLOSES_PARAGRAPH = (set(BLOCKS) - {"html", "body", "li", "dd", "dt", "tr", "caption", "legend", "summary",
+                                        "optgroup", "option"}, {"table", "td", "th", "li"})
 # Columns are aligned up to this width; longer cells push their neighbours aside.
 WIDEST_COLUMN = 40
+# Spans are followed, and cells of several lines set side by side, up to this many columns.
+MOST_COLUMNS = 100
 
 
 def on_any_screen(media: str) -> bool:
@@ -131,24 +135,53 @@ class Block:
             self.end_line()
 
 
-def aligned(rows: list[list[str]]) -> list[str]:
-    """One line for each row, with columns as wide as their longest cell of ordinary length."""
+def _side_by_side(row: list[list[str]]) -> bool:
+    """Whether a row's cells stand next to each other: always when each has one line at most.
+
+    Cells of several lines do so only while the lines are short. Long ones are the columns of a
+    page laid out as a table, and are read one after the other.
+    """
+    if all(len(cell) <= 1 for cell in row):
+        return True
+    return len(row) <= MOST_COLUMNS and all(len(line) <= WIDEST_COLUMN for cell in row for line in cell)
+
+
+def aligned(rows: list[list[list[str]]]) -> list[str]:
+    """The lines of a table whose cells are lists of lines, with columns as wide as their longest
+    line of ordinary length."""
     widths: list[int] = []
-    for row in rows:
+    level = [_side_by_side(row) for row in rows]
+    for row in compress(rows, level):
         widths += [0] * (len(row) - len(widths))
         for i, cell in enumerate(row):
-            if len(cell) <= WIDEST_COLUMN:
-                widths[i] = max(widths[i], len(cell))
-    return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows if any(row)]
+            widths[i] = max(widths[i], *(len(line) for line in cell if len(line) <= WIDEST_COLUMN), 0)
+    lines = []
+    for row, beside in zip(rows, level):
+        if beside:
+            for parts in zip_longest(*row, fillvalue=""):
+                lines.append("  ".join(part.ljust(width) for part, width in zip(parts, widths)).rstrip())
+        else:
+            lines += [line for cell in row for line in cell]
+    return lines
 
 
 class _Element:
-    __slots__ = ("name", "hidden", "indent", "count", "rows", "cell")
+    __slots__ = ("name", "hidden", "indent", "count", "rows", "cell", "covered")
 
     def __init__(self, name: str, hidden: bool, indent: int):
         self.name, self.hidden, self.indent = name, hidden, indent
         self.count, self.rows, self.cell = 0, None, None
 
+    def start_table(self) -> _Element:
+        """Collect rows; ``covered`` has the last row that a cell reaches down to, by column."""
+        self.rows, self.covered = [], {}
+        return self
+
+
+def _span(value: str, most: int) -> int:
+    """How many columns or rows a cell takes; anything but a positive number counts as one."""
+    return max(1, min(int(value), most)) if value.isascii() and value.isdigit() and len(value) < 6 else 1
+
 
 class Page:
     """Tree builder and renderer: keeps the open elements and writes text as it comes."""
@@ -212,20 +245,36 @@ class Page:
             block.mark = f"{lists.count}. " if lists.name == "ol" else "- "
             element.indent = max(1, above.indent)
         elif name == "table":
-            element.rows = []
+            element.start_table()
         elif name == "tr":
-            self._table().append([])
+            self._table().rows.append([])
         elif name in ("td", "th"):
-            rows = self._table()
-            if not rows:
-                rows.append([])
-            span = attributes.get("colspan", "1")
-            element.cell = min(int(span), 100) if span.isascii() and span.isdigit() and len(span) < 4 else 1
+            table = self._table()
+            if not table.rows:
+                table.rows.append([])
+            element.cell = _span(attributes.get("colspan", ""), MOST_COLUMNS), _span(attributes.get("rowspan", ""), 65534)
             element.indent = 0
             self.blocks.append(Block())
 
-    def _table(self) -> list[list[str]]:
-        return next((e.rows for e in reversed(self.open) if e.rows is not None), [])
+    def _table(self) -> _Element:
+        """The innermost open table; outside of tables, one that nothing shows."""
+        found = next((e for e in reversed(self.open) if e.rows is not None), None)
+        return found or _Element("table", False, 0).start_table()
+
+    def _end_cell(self, element: _Element) -> None:
+        block, table = self.blocks.pop(), self._table()
+        block.end_line()
+        if not table.rows:
+            self.blocks[-1].add_lines(block.lines, element.indent)
+            return
+        row, number = table.rows[-1], len(table.rows) - 1
+        while table.covered.get(len(row), -1) >= number:
+            row.append([])
+        columns, reach = element.cell
+        if reach > 1:
+            for column in range(len(row), min(len(row) + columns, MOST_COLUMNS)):
+                table.covered[column] = number + reach - 1
+        row += [block.lines, *([] for _ in range(columns - 1))]
 
     def _pop(self) -> None:
         element = self.open.pop()
@@ -233,13 +282,7 @@ class Page:
         if element.hidden:
             return
         if element.cell is not None:
-            block = self.blocks.pop()
-            block.end_line()
-            rows = self._table()
-            if rows:
-                rows[-1] += [" ".join(line.strip() for line in block.lines if line), *[""] * (element.cell - 1)]
-            else:
-                self.blocks[-1].add_lines(block.lines, element.indent)
+            self._end_cell(element)
         elif element.rows is not None:
             self.blocks[-1].end_line()
             self.blocks[-1].add_lines(aligned(element.rows), element.indent)

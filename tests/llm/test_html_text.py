@@ -37,6 +37,19 @@ def test_styles_for_print_and_some_screens():
         assert visible_text(f"<style>{style}</style>{page}") == "text"
 
 
+def test_cells_over_rows_and_of_several_lines():
+    assert visible_text("<table><tr><td rowspan=2>A<td>b<td>c<tr><td>d<td>e<tr><td>f<td>g</table>x") == \
+        "A  b  c\n   d  e\nf  g\nx"
+    assert visible_text("<table><tr><td colspan=2 rowspan=2>A<td>b<tr><td>c<tr><td>d<td>e<td>f") == "A     b\n      c\nd  e  f"
+    assert visible_text("<table><tr><td><ul><li>x<li>y</ul><td>right<tr><td>n<td>m<br>k</table>") == \
+        "- x  right\n- y\nn    m\n     k"
+    assert visible_text("<table><tr><td>o<td><table><tr><td>1<td>2<tr><td>3<td>4</table><td>z</table>") == "o  1  2  z\n   3  4"
+    column = "a long line of a page that is laid out as a table"
+    assert visible_text(f"<table><tr><td>{column}<p>next<td>side</table>") == f"{column}\n\nnext\nside"
+    assert visible_text("<p>Pick <select><option>a<option>b</select> now") == "Pick\na\nb\nnow"
+    visible_text("<table><tr>" + "<td rowspan=60000>a" * 5_000 + "<tr><td>b" * 5_000)
+
+
 def test_rows(spark):
     pages = spark.createDataFrame([(1, "<p>a"), (1, "<p>a"), (None, "b"), (2, None), (3, "")], "page_id long, html string")
     got = [(r["page_id"], r["text"]) for r in extract_text(pages.selectExpr("*", "1 as text", "2 as id")).collect()]
