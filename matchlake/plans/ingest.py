@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.config import work_root
@@ -38,11 +38,15 @@ def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def _append_nonempty(store: Store, df: DataFrame, name: str) -> int:
-    """Append ``df`` (already materialised) when it has rows; return how many were appended."""
-    count = df.count()
-    if count:
-        store.append(df, name)
-    return count
+    """Append ``df`` (already materialised) when it has rows; return how many were appended.
+
+    The rows are counted by the write itself, so the number is that of the rows that landed.
+    """
+    if df.isEmpty():
+        return 0
+    appended = Observation()
+    store.append(df.observe(appended, F.count(F.lit(1)).alias("rows")), name)
+    return appended.get["rows"]
 
 
 def _append_rejects(spark: SparkSession, store: Store, rejects: DataFrame) -> None:
