@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from matchlake.llm.personal_data import KINDS, find_personal_data, running_totals
+from matchlake.llm.personal_data import FEATURES, KINDS, find_personal_data, learn_selector, running_totals
 from tests.llm.conftest import sentence
 
 PATTERNS = {
@@ -76,3 +76,14 @@ def test_running_totals_over_block_edges(spark):
     table = spark.createDataFrame([(n, list(range(n))) for n in sizes], "n int, v array<int>")
     for row in table.select("n", running_totals(F.col("v")).alias("t")).collect():
         assert row["t"] == [i * (i + 1) // 2 for i in range(row["n"])]
+
+
+def test_selector_learns_from_every_candidate(spark):
+    # Each kind has one candidate with the fewest digits and one with the most.
+    rows = spark.range(24_000).selectExpr(
+        "concat('n', id) AS text", "element_at(array('email', 'ip', 'card', 'phone'), int(id % 4) + 1) AS kind", "int(id % 8 < 4) AS label",
+        "CASE WHEN id < 4 THEN 1D WHEN id BETWEEN 8 AND 11 THEN 30D ELSE 10D + id % 5 END AS digits",
+        *(f"double(id % 8 < 4) AS {name}" for name in FEATURES if name != "digits"))
+    selector = learn_selector(rows)
+    assert {kind: ranges["digits"] for kind, ranges in selector.ranges.items()} == dict.fromkeys(KINDS, (1.0, 30.0))
+    assert selector.least.keys() == set(KINDS)
