@@ -5,7 +5,8 @@ each holding one transport session and an equal share of the request budget, so
 never exceeds ``requests_per_second``. A throttled response (429) or a broken connection is retried
 after the service's ``Retry-After`` (or ``throttle_wait_s``) up to ``max_attempts``; every final response,
 good or bad, lands as one raw row with its status, body and number of attempts. 401 and 403 end
-the job at once, since a bad key fails every request.
+the job at once, since a bad key fails every request. Tasks pass answers on in small parts, so their
+memory does not depend on the number of requests.
 
 Because a task may be retried after an executor is lost, a request can be sent more than once
 (at-least-once). Land the raw rows in a table and derive everything else from that table, so no
@@ -27,7 +28,7 @@ from typing import Protocol
 from urllib.parse import quote
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.keys import path_segment
@@ -44,6 +45,10 @@ RAW_RESPONSE_SCHEMA = struct_of([
 ])
 
 
+# A task passes its answers on whenever it has this much text.
+PART_CHARS = 1_000_000
+
+
 class Session(Protocol):
     """One partition's connection to the service."""
 
@@ -55,8 +60,8 @@ class Transport(Protocol):
     """Opens sessions; picklable, so it travels to executors inside the client."""
 
     def open(self, urls: list[str]) -> Session:
-        """Open a session for one partition's requests. ``urls`` lists the URLs it will send, or
-        for paged listings the URL each player's pages start with."""
+        """Open a session for some of a partition's requests. ``urls`` lists the URLs it will send, or
+        for paged listings the URL each player's pages start with, in the order of ``send_order``."""
 
 
 class UrllibSession:
@@ -156,33 +161,73 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
+def send_order(path: Column) -> Column:
+    """The number by which requests are dealt to batches and tasks, and sorted in a task.
+
+    It spreads them evenly. A transport that looks its answers up in a store sorted the same way
+    reads each part of that store once, not once for every task.
+    """
+    return F.crc32(path.cast("binary"))
+
+
+def _dealt(requests: DataFrame, client: ServiceClient, path: Column) -> DataFrame:
+    ordered = requests.withColumn("_order", send_order(path))
+    return ordered.repartitionByRange(client.partitions, "_order").sortWithinPartitions("_order").drop("_order")
+
+
+def _frames(answers: Iterator[tuple], columns: list[str], body: int) -> Iterator[pd.DataFrame]:
+    """Data frames of consecutive answers with about ``PART_CHARS`` characters of text each."""
+    part, chars = [], 0
+    whole = [name for name in ("start", "count", "queue", "status", "attempts") if name in columns]
+    for answer in answers:
+        part.append(answer)
+        chars += len(answer[body]) + 200
+        if chars >= PART_CHARS:
+            yield pd.DataFrame(part, columns=columns).astype(dict.fromkeys(whole, "Int32"))
+            part, chars = [], 0
+    if part:
+        yield pd.DataFrame(part, columns=columns).astype(dict.fromkeys(whole, "Int32"))
+
+
 def fetch_paths(requests: DataFrame, client: ServiceClient) -> DataFrame:
     """Send one GET per row of ``requests`` (``kind``, ``request_key``, ``path``).
 
     Returns one raw row per request: ``kind, request_key, path, status, body, attempts,
-    fetched_at``. Rows are spread over ``client.partitions`` partitions by request key.
+    fetched_at``. Rows are spread over ``client.partitions`` partitions by ``send_order``.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def answers(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         pacer = _Pacer(client)
         for todo in batches:
             session = client.transport.open([client.base_url + p for p in todo["path"]])
-            out = []
             for kind, key, path in zip(todo["kind"], todo["request_key"], todo["path"]):
                 status, body, attempts = _call(client, session, pacer, client.base_url + path)
-                out.append((kind, key, path, status, body, attempts, _now()))
-            yield pd.DataFrame(out, columns=RAW_RESPONSE_SCHEMA.fieldNames()).astype(
-                {"status": "Int32", "attempts": "Int32"})
+                yield kind, key, path, status, body, attempts, _now()
 
-    spread = requests.select("kind", "request_key", "path").repartition(client.partitions, "request_key")
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _frames(answers(batches), RAW_RESPONSE_SCHEMA.fieldNames(), body=4)
+
+    spread = _dealt(requests.select("kind", "request_key", "path"), client, F.col("path"))
     return spread.mapInPandas(run, RAW_RESPONSE_SCHEMA)
 
 
+def account_path() -> Column:
+    return F.concat(F.lit("/riot/account/v1/accounts/by-riot-id/"), path_segment("gameName"), F.lit("/"), path_segment("tagLine"))
+
+
+def match_path(match_id: str) -> Column:
+    return F.concat(F.lit("/lol/match/v5/matches/"), path_segment(match_id))
+
+
+def listing_path(puuid: str) -> Column:
+    """The path of a player's listing, without the part that names a page."""
+    return F.concat(F.lit("/lol/match/v5/matches/by-puuid/"), path_segment(puuid), F.lit("/ids"))
+
+
 def account_requests(new_requests: DataFrame) -> DataFrame:
     """Lookup paths for requested names (``player_key``, ``gameName``, ``tagLine`` as typed)."""
     return new_requests.select(
         F.lit("account").alias("kind"), F.col("player_key").alias("request_key"),
-        F.concat(F.lit("/riot/account/v1/accounts/by-riot-id/"), path_segment("gameName"), F.lit("/"),
-                 path_segment("tagLine")).alias("path"))
+        account_path().alias("path"))
 
 
 def fetch_accounts(new_requests: DataFrame, client: ServiceClient) -> DataFrame:
@@ -197,7 +242,7 @@ def fetch_matches(pending: DataFrame, client: ServiceClient) -> DataFrame:
     """One document request per distinct pending ``matchId``, in ``match_response`` shape."""
     ids = pending.select("matchId").filter(F.col("matchId").isNotNull()).distinct()
     paths = ids.select(F.lit("match").alias("kind"), F.col("matchId").alias("request_key"),
-                       F.concat(F.lit("/lol/match/v5/matches/"), path_segment("matchId")).alias("path"))
+                       match_path("matchId").alias("path"))
     raw = fetch_paths(paths, client)
     return raw.select(F.col("request_key").alias("matchId"), "status", "body", "attempts", "fetched_at")
 
@@ -218,20 +263,19 @@ def continue_listings(due: DataFrame, client: ServiceClient, page_size: int = 10
                       match_type: str = "ranked", most_pages: int | None = None) -> DataFrame:
     """Page through the listing of each row's ``puuid`` from its ``start`` on, like ``fetch_id_pages``,
     but for at most ``most_pages`` pages each."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def answers(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         pacer = _Pacer(client)
         for batch in batches:
             session = client.transport.open(
                 [f"{client.base_url}/lol/match/v5/matches/by-puuid/{_quote(p)}/ids" for p in batch["puuid"]])
             for puuid, start in zip(batch["puuid"], batch["start"]):
                 pages = _walk_listing(client, session, pacer, puuid, int(start), page_size, queue, match_type)
-                while part := list(islice(pages, min(100, most_pages or 100))):
-                    yield pd.DataFrame(part, columns=ID_PAGE_RESPONSE_SCHEMA.fieldNames()).astype(
-                        {"start": "Int32", "count": "Int32", "queue": "Int32", "status": "Int32", "attempts": "Int32"})
-                    if most_pages:
-                        break
+                yield from islice(pages, most_pages)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _frames(answers(batches), ID_PAGE_RESPONSE_SCHEMA.fieldNames(), body=6)
 
-    return due.select("puuid", "start").repartition(client.partitions, "puuid").mapInPandas(run, ID_PAGE_RESPONSE_SCHEMA)
+    return _dealt(due.select("puuid", "start"), client, listing_path("puuid")).mapInPandas(run, ID_PAGE_RESPONSE_SCHEMA)
 
 
 def _walk_listing(client: ServiceClient, session: Session, pacer: _Pacer, puuid: str, start: int, page_size: int,

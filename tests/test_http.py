@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import json
+import zlib
 from dataclasses import dataclass, field
 
 import pytest
 from pyspark.errors import PythonException
 
 from matchlake.sources.http import (
+    PART_CHARS,
+    RAW_RESPONSE_SCHEMA,
     ServiceClient,
+    _frames,
     fetch_id_pages,
     fetch_matches,
     fetch_paths,
@@ -150,3 +154,17 @@ def test_listed_ids_do_not_depend_on_page_size(spark, page):
     ids = [i for p in sorted(pages, key=lambda p: p.start) for i in json.loads(p.body)]
     assert ids == [f"AM1_{i}" for i in range(250)]
     assert len(pages) == -(-250 // page) + 1
+
+
+def test_answers_leave_a_task_in_small_parts():
+    columns = RAW_RESPONSE_SCHEMA.fieldNames()
+    answers = (("match", str(i), f"/{i}", 200, "x" * 100_000, 1, None) for i in range(100))
+    parts = list(_frames(answers, columns, body=4))
+    assert [key for part in parts for key in part["request_key"]] == [str(i) for i in range(100)]
+    assert max(part["body"].str.len().sum() for part in parts) <= PART_CHARS + 100_000
+
+
+def test_tasks_send_separate_ranges_in_order(spark):
+    requests = spark.range(200).selectExpr("'match' AS kind", "string(id) AS request_key", "concat('/', id) AS path")
+    sent = [zlib.crc32(row.path.encode()) for row in fetch_paths(requests, client({})).collect()]
+    assert len(sent) == 200 and sent == sorted(sent)
