@@ -22,7 +22,16 @@ from matchlake.functions.keys import player_key
 from matchlake.functions.payloads import account_is_complete, is_json_array, is_json_object, json_array_length, parse_account
 from matchlake.operators.incremental import new_player_requests, pending_pairs, ranked_pages
 from matchlake.plans import ingest
-from matchlake.sources.http import ServiceClient, continue_listings, fetch_accounts, fetch_matches
+from matchlake.sources.http import (
+    ServiceClient,
+    account_path,
+    continue_listings,
+    fetch_accounts,
+    fetch_matches,
+    listing_path,
+    match_path,
+    send_order,
+)
 from matchlake.sources.store import Store
 
 LOG = "request_log"
@@ -100,16 +109,19 @@ class ResumableFetch:
             F.lit(self.run).alias("run"), F.lit(kind).alias("kind"), key.alias("request_key"),
             start.cast("int").alias("start"), "status", usable_answer(kind).alias("usable"), "fetched_at"), LOG)
 
-    def _batches(self, due: DataFrame, key: str):
-        work_root(self.spark)
-        due = due.checkpoint()
+    def _batches(self, due: DataFrame, path: Column):
+        # Sorted, so each batch reads its own part of the file and its own part of the answers.
+        folder = fresh_dir(self.spark, "due")
+        due.withColumn("place", send_order(path)).sort("place").write.parquet(folder)
+        due = self.spark.read.parquet(folder)
         parts = -(-due.count() // self.batch)
-        for part in range(parts):
-            yield due.where(F.pmod(F.xxhash64(key), F.lit(parts)) == part)
+        edges = [-(-part * 2**32 // parts) for part in range(parts + 1)] if parts else []
+        for first, end in zip(edges, edges[1:]):
+            yield due.where((F.col("place") >= first) & (F.col("place") < end)).drop("place")
 
     def accounts(self, requests: DataFrame, players: DataFrame) -> None:
         """Look up every new name that is due."""
-        for part in self._batches(due_accounts(requests, players, self.landed("account_response")), "player_key"):
+        for part in self._batches(due_accounts(requests, players, self.landed("account_response")), account_path()):
             self._commit(fetch_accounts(part, self.client), "account_response", "account",
                          player_key("gameName", "tagLine"), F.lit(None))
 
@@ -119,7 +131,7 @@ class ResumableFetch:
             stopped = self.log().where("kind = 'ids' and not usable").select(F.col("request_key").alias("puuid"))
             due = due_listings(players, self.landed("id_page_response"), self.page_size).join(stopped, "puuid", "left_anti")
             sent = False
-            for part in self._batches(due, "puuid"):
+            for part in self._batches(due, listing_path("puuid")):
                 sent = True
                 pages = continue_listings(part, self.client, self.page_size, most_pages=self.most_pages)
                 self._commit(pages, "id_page_response", "ids", F.col("puuid"), F.col("start"))
@@ -128,7 +140,7 @@ class ResumableFetch:
 
     def matches(self, match_ids: DataFrame, facts: DataFrame) -> None:
         """Fetch every pending document that is due."""
-        for part in self._batches(due_matches(match_ids, facts, self.landed("match_response")), "matchId"):
+        for part in self._batches(due_matches(match_ids, facts, self.landed("match_response")), match_path("matchId")):
             self._commit(fetch_matches(part, self.client), "match_response", "match", F.col("matchId"), F.lit(None))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import zlib
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -20,7 +21,7 @@ from matchlake.schemas import (
     PLAYER_REQUEST_SCHEMA,
     PLAYER_SCHEMA,
 )
-from matchlake.sources.http import ServiceClient
+from matchlake.sources.http import ServiceClient, match_path
 from matchlake.sources.store import Store
 from tests.test_edge_cases import document, participant, team
 
@@ -112,3 +113,13 @@ def test_listing_is_complete_only_without_a_missing_page(spark):
     empty = spark.createDataFrame([], MATCH_RESPONSE_SCHEMA)
     rejected = response_rejects(spark.createDataFrame([], ACCOUNT_RESPONSE_SCHEMA), pages, empty).collect()
     assert sorted((r["request_key"], r["reason"]) for r in rejected) == [("failed between@50", "status"), ("junk@0", "body")]
+
+
+def test_batches_are_separate_ranges_and_hold_every_request_once(spark, tmp_path):
+    fetch = fetch_with(spark, tmp_path)
+    due = spark.range(950).selectExpr("concat('AM1_', id) AS matchId")
+    batches = [[row.matchId for row in part.collect()] for part in fetch._batches(due, match_path("matchId"))]
+    places = [[zlib.crc32(f"/lol/match/v5/matches/{name}".encode()) for name in part] for part in batches]
+    assert len(batches) == 10 and sorted(sum(batches, [])) == sorted(f"AM1_{i}" for i in range(950))
+    assert all(max(before) < min(after) for before, after in zip(places, places[1:]))
+    assert list(fetch._batches(due.limit(0), match_path("matchId"))) == []
