@@ -5,7 +5,8 @@ days are rated at once, pass after pass: each pass scores every game with the ra
 before gave each player for that day. The first day is right from the start, and every pass makes at
 least one more day right. Since one rating moves another by about a hundredth of a point at most for each
 game they share, what is still wrong shrinks much faster than that: years of games settle in some ten to
-twenty passes, each of which runs in parallel over all games.
+twenty passes, each of which runs in parallel over all games. Players and games are numbered first, so
+that the passes do not move their long names again and again.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlake.config import work_root
+from matchlake.config import fresh_dir
 from matchlake.operators.documents import choose_documents
 
 DAY_MS = 86_400_000
@@ -40,21 +41,28 @@ def rated_entries(responses: DataFrame) -> DataFrame:
         "matchId", "day", F.col("p.puuid").alias("puuid"), F.when(F.col("p.teamId") == 100, 1).otherwise(-1).alias("side"), "won")
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the work folder and read back, so it is worked out once."""
+    path = fresh_dir(df.sparkSession, "ratings")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _rate(entries: DataFrame, ratings: DataFrame) -> DataFrame:
     """One pass over all days. ``ratings`` and the result have a row per player and day played:
     the rating at the ``start`` of the day and at its ``end``, and how far the start ``moved``."""
-    known = entries.join(ratings.select("puuid", "day", "start"), ["puuid", "day"])
+    known = entries.join(ratings.select("player", "day", "start"), ["player", "day"])
     # A game has ten players, so its list is short.
-    scored = known.groupBy("matchId", "day", "won").agg(
-        (F.sum(F.col("side") * F.col("start")) / 5).alias("ahead"), F.collect_list(F.struct("puuid", "side")).alias("players"))
+    scored = known.groupBy("game", "day", "won").agg(
+        (F.sum(F.col("side") * F.col("start")) / 5).alias("ahead"), F.collect_list(F.struct("player", "side")).alias("players"))
     surprise = F.col("won") - 1 / (1 + F.pow(F.lit(10.0), -F.col("ahead") / SCALE))
     scores = scored.select("day", surprise.alias("surprise"), F.explode("players").alias("p"))
-    days = scores.groupBy("p.puuid", "day").agg((STEP * F.avg(F.col("p.side") * F.col("surprise"))).alias("gain"))
+    days = scores.groupBy("p.player", "day").agg((STEP * F.avg(F.col("p.side") * F.col("surprise"))).alias("gain"))
     # One row per day played, so a window over a player stays short however many games they play.
-    so_far = START + F.sum("gain").over(Window.partitionBy("puuid").orderBy("day"))
-    rated = days.select("puuid", "day", "gain", so_far.alias("end")).withColumn("next", F.col("end") - F.col("gain"))
-    return rated.join(ratings.select("puuid", "day", "start"), ["puuid", "day"]).select(
-        "puuid", "day", F.col("next").alias("start"), "end", F.abs(F.col("next") - F.col("start")).alias("moved"))
+    so_far = START + F.sum("gain").over(Window.partitionBy("player").orderBy("day"))
+    rated = days.select("player", "day", "gain", so_far.alias("end")).withColumn("next", F.col("end") - F.col("gain"))
+    return rated.join(ratings.select("player", "day", "start"), ["player", "day"]).select(
+        "player", "day", F.col("next").alias("start"), "end", F.abs(F.col("next") - F.col("start")).alias("moved"))
 
 
 def daily_batch_ratings(spark: SparkSession, responses: DataFrame, settled: float = SETTLED) -> DataFrame:
@@ -63,13 +71,19 @@ def daily_batch_ratings(spark: SparkSession, responses: DataFrame, settled: floa
     All players start at 1500. A game is scored by how far its result differs from what the teams' mean
     ratings at the start of its day let expect, and a day moves a player by 32 times their mean score.
     """
-    work_root(spark)
-    entries = rated_entries(responses).checkpoint()
-    ratings = entries.groupBy("puuid", "day").agg(F.lit(START).alias("start"))
+    named = _stored(rated_entries(responses))
+    numbered = lambda name, number: _stored(named.select(name).distinct().select(name, F.monotonically_increasing_id().alias(number)))
+    players = numbered("puuid", "player")
+    # A null matchId is a game like any other.
+    games = numbered("matchId", "game").withColumnRenamed("matchId", "_id")
+    entries = _stored(named.join(players, "puuid").join(games, F.col("matchId").eqNullSafe(F.col("_id"))).select(
+        "game", "day", "player", F.col("side").cast("byte").alias("side"), "won"))
+    ratings = entries.groupBy("player", "day").agg(F.lit(START).alias("start"))
     while True:
-        ratings = _rate(entries, ratings).checkpoint()
+        ratings = _stored(_rate(entries, ratings))
         moved = ratings.agg(F.max("moved")).first()[0]
         if moved is None or moved <= settled:
             break
-    last = ratings.groupBy("puuid").agg(F.max_by("end", "day").alias("rating"))
-    return last.join(entries.groupBy("puuid").agg(F.count("*").alias("games")), "puuid")
+    last = ratings.groupBy("player").agg(F.max_by("end", "day").alias("rating"))
+    played = entries.groupBy("player").agg(F.count("*").alias("games"))
+    return last.join(played, "player").join(players, "player").select("puuid", "rating", "games")

@@ -10,6 +10,7 @@ from statistics import mean
 import pytest
 
 from matchlake import jobs
+from matchlake.plans import ratings
 from matchlake.plans.ratings import daily_batch_ratings
 from tests import brute
 
@@ -69,3 +70,10 @@ def test_long_chains_and_games_that_are_not_rated(spark):
     assert max(n for _, n in want.values()) >= 60
     check(daily_batch_ratings(spark, table), want)
     assert daily_batch_ratings(spark, table.limit(0)).count() == 0
+
+
+def test_passes_move_numbers_and_no_names(spark, data_root, monkeypatch):
+    seen, rate = [], ratings._rate
+    monkeypatch.setattr(ratings, "_rate", lambda *tables: seen.extend(tables) or rate(*tables))
+    assert jobs.daily_batch_ratings(spark, f"{data_root}/sf0.001").count()
+    assert seen and not [kind for table in seen for _, kind in table.dtypes if kind == "string"]
