@@ -241,20 +241,17 @@ def stream_player_registrations(spark: SparkSession, store: Store, account_respo
     return _read_sink(spark, sink, REGISTRATION_SCHEMA)
 
 
-DOCUMENT_SCHEMA = struct_of([("matchId", "string"), ("body", "string")])
+TAKEN_SCHEMA = struct_of([("matchId", "string"), ("batch_id", "bigint")])
 
 
-def _first_document(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass on a match's earliest usable document once (ties: smallest body)."""
-    if state.exists:
-        return
-    best = None
-    for frame in batches:
-        row = frame.sort_values(["fetched_at", "body"], kind="mergesort").iloc[0]
-        candidate = (row["fetched_at"], row["body"])
-        best = candidate if best is None or candidate < best else best
-    state.update((True,))
-    yield pd.DataFrame({"matchId": [key[0]], "body": [best[1]]})
+def _first_documents(df: DataFrame, taken: DataFrame) -> DataFrame:
+    """Each match's earliest document of a micro-batch (ties: smallest body), unless one was taken before.
+
+    The pick is a ``min`` aggregate, so documents stay in Spark and are never gathered for a match.
+    """
+    first = F.min(F.struct(F.col("fetched_at").isNull().alias("late"), "fetched_at", "body")).alias("_first")
+    fresh = df.join(taken.select("matchId"), "matchId", "left_anti")
+    return fresh.groupBy("matchId").agg(first).select("matchId", parse_match("_first.body").alias("doc"))
 
 
 def _catch_up_facts(spark: SparkSession, store: Store, responses: DataFrame, sink: str) -> None:
@@ -277,7 +274,7 @@ def stream_match_facts(spark: SparkSession, store: Store, source: str, checkpoin
     """Flatten match documents as they land and append facts for pending pairs exactly once.
 
     Pending pairs are computed once at start from the store. Each match's first usable document
-    is taken once (its flag lives in the stream state); its facts are appended to ``match_fact``
+    is taken once (the checkpoint folder lists the matches taken); its facts are appended to ``match_fact``
     guarded by (puuid, matchId), and each batch's facts are also written to the sink. A run that
     continues an earlier one ends by catching up on pairs stored since their document was read.
     """
@@ -288,17 +285,18 @@ def stream_match_facts(spark: SparkSession, store: Store, source: str, checkpoin
     rows = read_stream(spark, source, MATCH_RESPONSE_SCHEMA, max_files_per_trigger, file_glob)
     usable = (rows.filter(F.col("status").eqNullSafe(200) & is_json_object("body"))
               .join(wanted, "matchId", "left_semi").select("matchId", "fetched_at", "body"))
-    documents = usable.groupBy("matchId").applyInPandasWithState(
-        _first_document, DOCUMENT_SCHEMA, "taken BOOLEAN", "append", GroupStateTimeout.NoTimeout)
+    listed = f"{checkpoint}/taken"
 
     def commit(df: DataFrame, batch_id: int) -> None:
-        docs = df.select("matchId", parse_match("body").alias("doc"))
-        facts = facts_for_pairs(pending, docs).select(*FACT_COLUMN_NAMES).persist()
+        # A replayed batch takes its own matches again.
+        taken = _read_sink(spark, listed, TAKEN_SCHEMA).where(F.col("batch_id") < batch_id)
+        facts = facts_for_pairs(pending, _first_documents(df, taken)).select(*FACT_COLUMN_NAMES).persist()
         _write_batch(facts, sink, batch_id)
         _append_new(store, spark, facts, "match_fact", ["puuid", "matchId"], batch_id, checkpoint)
         facts.unpersist()
+        _write_batch(df.select("matchId").distinct(), listed, batch_id)
 
-    _run(documents.writeStream.outputMode("append").foreachBatch(commit), checkpoint)
+    _run(usable.writeStream.outputMode("append").foreachBatch(commit), checkpoint)
     if continued:
         location = f"{source}/{file_glob}" if file_glob else source
         _catch_up_facts(spark, store, spark.read.schema(MATCH_RESPONSE_SCHEMA).parquet(location), sink)

@@ -112,3 +112,14 @@ def test_stream_catches_up_on_pairs_stored_after_their_document(spark, data_root
     second, n = run()
     assert first < second == {tuple(r) for r in expected.collect()}
     assert run() == (second, n)
+
+
+def test_first_document_of_a_match_is_taken_once_without_python(spark):
+    rows = [("a", 2, '{"info": {"gameDuration": 1}}'), ("a", 1, '{"info": {"gameDuration": 3}}'),
+            ("a", 1, '{"info": {"gameDuration": 2}}'), ("b", 1, '{"info": {"gameDuration": 4}}')]
+    batch = spark.createDataFrame(rows, "matchId string, at int, body string").selectExpr(
+        "matchId", "timestamp_seconds(at) AS fetched_at", "body")
+    taken = spark.createDataFrame([("b", 0)], streams.TAKEN_SCHEMA)
+    first = streams._first_documents(batch, taken)
+    assert [(r.matchId, r.doc.info.gameDuration) for r in first.collect()] == [("a", 2)]
+    assert "Python" not in first._jdf.queryExecution().executedPlan().toString()
