losing_streak_win_rates: parse and shuffle each document's games once

Symptom: The query wrote 263 MB and read 450 MB of shuffle data for 0.08 GB of match documents, at 650 CPU seconds a GB.
Evidence: The games are joined with their own daily summary. A null check on one side only kept Spark from reusing the shuffle, so every document was parsed and exploded twice, and the filter on game times parsed it again.
Fix: Both sides now have the null check and share one shuffle, documents without times are left out where their players are picked, and the daily summary passes on only the fields it needs.
Effect: at 1 GB of input CPU 645 -> 410 s, shuffle 2.68 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 2937 -> 1574 s, shuffle 16.29 -> 14.30 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 4.62 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 739 -> 739 MB; with hot keys, at 1 GB of input CPU 680 -> 403 s, shuffle 2.68 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -17,13 +17,16 @@ DAY_MS = 86_400_000
 
 def player_games(responses: DataFrame) -> DataFrame:
     """One row per player and document with times: ``puuid``, ``matchId``, ``begun``, ``ended``, ``won``."""
-    docs = choose_documents(responses).select("matchId", F.col("doc.info.gameStartTimestamp").alias("begun"),
-                                              F.col("doc.info.gameEndTimestamp").alias("ended"),
-                                              F.filter("doc.info.participants", lambda p: p["puuid"].isNotNull() & p["win"].isNotNull()).alias("parts"))
-    docs = docs.where("begun is not null and ended is not null")
+    begun, ended = F.col("doc.info.gameStartTimestamp"), F.col("doc.info.gameEndTimestamp")
+    parts = F.filter("doc.info.participants", lambda p: p["puuid"].isNotNull() & p["win"].isNotNull())
+    # A document without times has no parts. Filtering by the times would parse each document for the filter, too.
+    parts = F.when(begun.isNotNull() & ended.isNotNull(), parts)
+    docs = choose_documents(responses).select("matchId", begun.alias("begun"), ended.alias("ended"), parts.alias("parts"))
     each = docs.withColumn("puuid", F.explode(F.array_distinct(F.transform("parts", lambda p: p["puuid"]))))
     won = F.exists("parts", lambda p: (p["puuid"] == F.col("puuid")) & p["win"])
-    return each.select("puuid", "matchId", "begun", "ended", won.alias("won"))
+    # No puuid is null here, but a join on it adds this filter to one side only, and then the two sides of a
+    # join of these games with their own summary can't share one shuffle.
+    return each.select("puuid", "matchId", "begun", "ended", won.alias("won")).where("puuid is not null")
 
 
 def losses_before(games: DataFrame, break_minutes: int = 60) -> DataFrame:
@@ -40,6 +43,7 @@ def losses_before(games: DataFrame, break_minutes: int = 60) -> DataFrame:
 
     last = F.max(F.struct("begun", "matchId", "ended", "won", "stretch", "lost")).alias("last")
     days = games.groupBy("puuid", "day").agg(F.min("begun").alias("begun"), last)
+    days = days.select("puuid", "day", "begun", F.struct("last.ended", "last.won", "last.stretch", "last.lost").alias("last"))
     by_day = Window.partitionBy("puuid").orderBy("day")
     before = F.lag("last").over(by_day)
     joins = F.coalesce(~before["won"] & (F.col("begun") - before["ended"] <= longest), F.lit(False))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter, defaultdict
-from datetime import timezone
+from datetime import datetime, timezone
 from itertools import combinations
 from statistics import mean, pvariance
 
@@ -11,8 +12,9 @@ import pytest
 
 from matchlake import jobs
 from matchlake.plans import builds
-from matchlake.plans.sittings import losses_before
+from matchlake.plans.sittings import losing_streak_win_rates, losses_before
 from matchlake.plans.stats import COACHING_METRICS
+from matchlake.schemas import MATCH_RESPONSE_SCHEMA
 from tests import brute
 from tests.conftest import normalised, spark_rows
 
@@ -81,6 +83,21 @@ def test_losing_streaks(spark, data_root, scale):
     assert normalised(spark_rows(jobs.losing_streak_win_rates(spark, f"{data_root}/{scale}"))) == normalised(want)
 
 
+def test_losing_streaks_parse_each_document_once(spark):
+    def game(match_id, begun, *players, ended=True):
+        info = {"gameStartTimestamp": begun, "participants": [{"puuid": p, "win": win} for p, win in players]}
+        return match_id, 200, json.dumps({"info": info | ({"gameEndTimestamp": begun + 1000} if ended else {})}), 1, datetime(2025, 1, 1)
+
+    midnight = 86_400_000
+    rows = [game("m1", midnight - 5000, ("a", False), ("b", True), (None, False)), game("m2", midnight - 3000, ("a", False), ("a", False), ("b", None)),
+            game("m3", midnight + 5, ("a", False), ("b", False)), game("m4", midnight + 9, ("a", True), ended=False), game(None, midnight + 5000, ("a", True))]
+    games = losing_streak_win_rates(spark.createDataFrame(rows + rows[:2], MATCH_RESPONSE_SCHEMA))
+    assert sorted(map(tuple, games.collect())) == [(0, 3, 1, 1 / 3), (1, 1, 0, 0.0), (2, 1, 0, 0.0), (3, 1, 1, 1.0)]
+    plan = games._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0].splitlines()
+    assert sum("Generate explode" in line for line in plan) == 1
+    assert not [line for line in plan if "Filter" in line and "from_json" in line]
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_coaching_report(spark, data_root, scale):
     level, own = defaultdict(lambda: ([], [])), defaultdict(list)
