@@ -22,6 +22,7 @@ from matchlake.functions.keys import player_key
 from matchlake.functions.payloads import account_is_complete, is_json_array, is_json_object, json_array_length, parse_account
 from matchlake.operators.incremental import new_player_requests, pending_pairs, ranked_pages
 from matchlake.plans import ingest
+from matchlake.schemas import ID_PAGE_RESPONSE_SCHEMA
 from matchlake.sources.http import (
     ServiceClient,
     account_path,
@@ -50,24 +51,39 @@ def due_accounts(requests: DataFrame, players: DataFrame, answers: DataFrame) ->
     return new_player_requests(requests, players).join(done, "player_key", "left_anti")
 
 
-def due_listings(players: DataFrame, pages: DataFrame, page_size: int = 100) -> DataFrame:
-    """The first page of each player's listing without a usable answer: ``puuid``, ``start``.
+def usable_pages(pages: DataFrame, page_size: int = 100) -> DataFrame:
+    """The listing pages with a usable answer: ``puuid``, ``start`` and whether they are ``empty``."""
+    read = ranked_pages(pages).where(usable_answer("ids") & (F.col("start") >= 0) & (F.col("start") % page_size == 0))
+    return read.select("puuid", "start", (json_array_length("body") == 0).alias("empty"))
 
-    Players whose listing was read up to an empty page have none. The first gap is the smallest
-    page that is not there but follows one that is, found by grouping single pages, so no player's
-    pages are gathered and a player with very many is spread over all tasks.
+
+def next_pages(begun: DataFrame, read: DataFrame, page_size: int = 100) -> DataFrame:
+    """Where each listing in ``begun`` (``puuid``, ``start``) goes on, given its usable pages from
+    ``start`` on; those that were read up to an empty page are left out.
+
+    The first gap is the smallest page that is not there but follows one that is, found by grouping
+    single pages, so no player's pages are gathered and a player with very many is spread over all tasks.
     """
-    read = ranked_pages(pages).where(usable_answer("ids") & (F.col("start") >= 0) & (F.col("start") % page_size == 0))
-    read = read.select("puuid", "start", (json_array_length("body") == 0).alias("empty"))
-    known = players.select("puuid").where("puuid is not null").distinct()
-    there = read.withColumn("there", F.lit(True))
-    follows = read.select("puuid", (F.col("start") + page_size).alias("start")).unionByName(
-        known.select("puuid", F.lit(0).alias("start"))).select("puuid", "start", F.lit(False).alias("empty"), F.lit(False).alias("there"))
-    page = there.unionByName(follows).groupBy("puuid", "start").agg(F.max("there").alias("there"), F.max("empty").alias("empty"))
-    ends = page.groupBy("puuid").agg(F.min(F.when(~F.col("there"), F.col("start"))).alias("start"),
+    def page(start: Column, there: bool, empty: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(there).alias("there"), empty.alias("empty"))
+
+    start, none = F.col("start"), F.lit(False)
+    each = read.select("puuid", F.inline(F.array(page(start, True, F.col("empty")), page(start + page_size, False, none))))
+    each = each.unionByName(begun.select("puuid", "start", none.alias("there"), none.alias("empty")))
+    each = each.groupBy("puuid", "start").agg(F.max("there").alias("there"), F.max("empty").alias("empty"))
+    ends = each.groupBy("puuid").agg(F.min(F.when(~F.col("there"), F.col("start"))).alias("start"),
                                      F.min(F.when(F.col("empty"), F.col("start"))).alias("end"))
     open_ends = ends.where("end is null or start < end").select("puuid", F.col("start").cast("int").alias("start"))
-    return open_ends.join(known, "puuid", "left_semi")
+    return open_ends.join(begun, "puuid", "left_semi")
+
+
+def due_listings(players: DataFrame, pages: DataFrame, page_size: int = 100) -> DataFrame:
+    """The first page of each player's listing without a usable answer: ``puuid``, ``start``.
+
+    Players whose listing was read up to an empty page have none.
+    """
+    known = players.select("puuid", F.lit(0).alias("start")).where("puuid is not null").distinct()
+    return next_pages(known, usable_pages(pages, page_size), page_size)
 
 
 def due_matches(match_ids: DataFrame, facts: DataFrame, answers: DataFrame) -> DataFrame:
@@ -99,7 +115,8 @@ class ResumableFetch:
         """The requests of this call."""
         return self.landed(LOG).where(F.col("run") == self.run)
 
-    def _commit(self, answers: DataFrame, name: str, kind: str, key: Column, start: Column) -> None:
+    def _commit(self, answers: DataFrame, name: str, kind: str, key: Column, start: Column) -> str:
+        """Land the answers and log their requests; return the folder that holds just these answers."""
         # Reading the answers again must not send the requests again.
         path = fresh_dir(self.spark, f"{kind}-answers")
         answers.write.parquet(path)
@@ -108,6 +125,7 @@ class ResumableFetch:
         self.landing.append(answers.select(
             F.lit(self.run).alias("run"), F.lit(kind).alias("kind"), key.alias("request_key"),
             start.cast("int").alias("start"), "status", usable_answer(kind).alias("usable"), "fetched_at"), LOG)
+        return path
 
     def _batches(self, due: DataFrame, path: Column):
         # Sorted, so each batch reads its own part of the file and its own part of the answers.
@@ -126,17 +144,30 @@ class ResumableFetch:
                          player_key("gameName", "tagLine"), F.lit(None))
 
     def listings(self, players: DataFrame) -> None:
-        """Read every listing on to its end, or to a page that fails."""
-        while True:
-            stopped = self.log().where("kind = 'ids' and not usable").select(F.col("request_key").alias("puuid"))
-            due = due_listings(players, self.landed("id_page_response"), self.page_size).join(stopped, "puuid", "left_anti")
-            sent = False
-            for part in self._batches(due, listing_path("puuid")):
-                sent = True
-                pages = continue_listings(part, self.client, self.page_size, most_pages=self.most_pages)
-                self._commit(pages, "id_page_response", "ids", F.col("puuid"), F.col("start"))
-            if not sent:
+        """Read every listing on to its end, or to a page that fails.
+
+        Where a very long listing goes on follows from the pages just read and those that had landed
+        beyond them, so the landed pages are not all read again for each of its parts.
+        """
+        work_root(self.spark)
+        failed = self.log().where("kind = 'ids' and not usable").select(F.col("request_key").alias("puuid"))
+        due = due_listings(players, self.landed("id_page_response"), self.page_size)
+        due, read = due.join(failed, "puuid", "left_anti").checkpoint(), None
+        while sent := [self._commit(continue_listings(part, self.client, self.page_size, most_pages=self.most_pages),
+                                    "id_page_response", "ids", F.col("puuid"), F.col("start"))
+                       for part in self._batches(due, listing_path("puuid"))]:
+            answers = self.spark.read.schema(ID_PAGE_RESPONSE_SCHEMA).parquet(*sent)
+            done = answers.where(~usable_answer("ids") | (json_array_length("body") == 0)).select("puuid")
+            due = due.join(done, "puuid", "left_anti").checkpoint()
+            if due.isEmpty():
                 return
+            if read is None:
+                read = usable_pages(self.landed("id_page_response"), self.page_size)
+            else:
+                read = read.unionByName(usable_pages(answers, self.page_size))
+            begun = due.select("puuid", F.col("start").alias("begun"))
+            read = read.join(begun, "puuid").where("start >= begun").drop("begun").checkpoint()
+            due = next_pages(due, read, self.page_size).checkpoint()
 
     def matches(self, match_ids: DataFrame, facts: DataFrame) -> None:
         """Fetch every pending document that is due."""

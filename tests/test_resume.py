@@ -115,6 +115,20 @@ def test_listing_is_complete_only_without_a_missing_page(spark):
     assert sorted((r["request_key"], r["reason"]) for r in rejected) == [("failed between@50", "status"), ("junk@0", "body")]
 
 
+def test_long_listing_skips_landed_pages_without_reading_all_of_them_again(spark, tmp_path, monkeypatch):
+    reads, landed = [], ResumableFetch.landed
+    monkeypatch.setattr(ResumableFetch, "landed", lambda self, name: reads.append(name) or landed(self, name))
+    fetch = fetch_with(spark, tmp_path)
+    pages = [("p-ann", 100, 200, '["a"]'), ("p-ann", 100, 200, '["a"]'), ("p-ann", 200, 500, None), ("p-ann", 50, 200, "[]")]
+    fetch.landing.append(spark.createDataFrame([(p, s, 100, 420, "ranked", status, body, 1, DAY) for p, s, status, body in pages],
+                                               ID_PAGE_RESPONSE_SCHEMA), "id_page_response")
+    players = [("Ann", "EU", "p-ann"), ("Ann", "NA", "p-ann"), ("Ben", "EU", "p-ben"), ("Gone", "EU", None)]
+    fetch.listings(spark.createDataFrame(players, PLAYER_SCHEMA))
+    sent = [re.search("by-puuid/(.*)/ids.*start=([0-9]+)", url).groups() for url in calls(tmp_path)]
+    assert sorted(sent) == [("p-ann", "0"), ("p-ann", "200"), ("p-ann", "300"), ("p-ben", "0")]
+    assert reads.count("id_page_response") == 2  # one more for each turn would grow with the longest listing
+
+
 def test_batches_are_separate_ranges_and_hold_every_request_once(spark, tmp_path):
     fetch = fetch_with(spark, tmp_path)
     due = spark.range(950).selectExpr("concat('AM1_', id) AS matchId")
