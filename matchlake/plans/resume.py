resume_fetch: find what is due once

Symptom: Continuing a fetch read 1,453,600 rows on 0.10 GB, at 610 CPU seconds a GB.
Evidence: The requests that are due were worked out once for the returned table and again before sending them. Each time all landed documents were parsed and the work list and fact table were compared.
Fix: Each stage keeps the requests it finds due, sends those and returns them, and the result is put together from the three.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 849 -> 562 s, shuffle 2.81 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 4.18 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 2822 -> 2116 s, shuffle 17.03 -> 14.32 GB, spill 0.00 -> 0.00 GB, read 36.61 -> 25.14 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 302 -> 235 MB; with hot keys, at 1 GB of input CPU 1123 -> 910 s, shuffle 2.80 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 4.28 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -96,6 +96,8 @@ def due_matches(match_ids: DataFrame, facts: DataFrame, answers: DataFrame) -> D
 class ResumableFetch:
     """One call that sends what is due and lands the answers in ``landing``.
 
+    ``accounts``, ``listings`` and ``matches`` each find once what is due, send it and return it.
+
     ``batch`` bounds the requests between two commits; a listing counts as one request there and is
     read for ``most_pages`` pages at a time.
     """
@@ -127,6 +129,11 @@ class ResumableFetch:
             start.cast("int").alias("start"), "status", usable_answer(kind).alias("usable"), "fetched_at"), LOG)
         return path
 
+    def _found(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are now, kept so that later uses neither search for them again nor see new answers."""
+        work_root(self.spark)
+        return rows.checkpoint()
+
     def _batches(self, due: DataFrame, path: Column):
         # Sorted, so each batch reads its own part of the file and its own part of the answers.
         folder = fresh_dir(self.spark, "due")
@@ -137,42 +144,46 @@ class ResumableFetch:
         for first, end in zip(edges, edges[1:]):
             yield due.where((F.col("place") >= first) & (F.col("place") < end)).drop("place")
 
-    def accounts(self, requests: DataFrame, players: DataFrame) -> None:
+    def accounts(self, requests: DataFrame, players: DataFrame) -> DataFrame:
         """Look up every new name that is due."""
-        for part in self._batches(due_accounts(requests, players, self.landed("account_response")), account_path()):
+        due = self._found(due_accounts(requests, players, self.landed("account_response")))
+        for part in self._batches(due, account_path()):
             self._commit(fetch_accounts(part, self.client), "account_response", "account",
                          player_key("gameName", "tagLine"), F.lit(None))
+        return due
 
-    def listings(self, players: DataFrame) -> None:
+    def listings(self, players: DataFrame) -> DataFrame:
         """Read every listing on to its end, or to a page that fails.
 
         Where a very long listing goes on follows from the pages just read and those that had landed
         beyond them, so the landed pages are not all read again for each of its parts.
         """
-        work_root(self.spark)
+        first = self._found(due_listings(players, self.landed("id_page_response"), self.page_size))
         failed = self.log().where("kind = 'ids' and not usable").select(F.col("request_key").alias("puuid"))
-        due = due_listings(players, self.landed("id_page_response"), self.page_size)
-        due, read = due.join(failed, "puuid", "left_anti").checkpoint(), None
+        due, read = first.join(failed, "puuid", "left_anti"), None
         while sent := [self._commit(continue_listings(part, self.client, self.page_size, most_pages=self.most_pages),
                                     "id_page_response", "ids", F.col("puuid"), F.col("start"))
                        for part in self._batches(due, listing_path("puuid"))]:
             answers = self.spark.read.schema(ID_PAGE_RESPONSE_SCHEMA).parquet(*sent)
             done = answers.where(~usable_answer("ids") | (json_array_length("body") == 0)).select("puuid")
-            due = due.join(done, "puuid", "left_anti").checkpoint()
+            due = self._found(due.join(done, "puuid", "left_anti"))
             if due.isEmpty():
-                return
+                break
             if read is None:
                 read = usable_pages(self.landed("id_page_response"), self.page_size)
             else:
                 read = read.unionByName(usable_pages(answers, self.page_size))
             begun = due.select("puuid", F.col("start").alias("begun"))
-            read = read.join(begun, "puuid").where("start >= begun").drop("begun").checkpoint()
-            due = next_pages(due, read, self.page_size).checkpoint()
+            read = self._found(read.join(begun, "puuid").where("start >= begun").drop("begun"))
+            due = self._found(next_pages(due, read, self.page_size))
+        return first
 
-    def matches(self, match_ids: DataFrame, facts: DataFrame) -> None:
+    def matches(self, match_ids: DataFrame, facts: DataFrame) -> DataFrame:
         """Fetch every pending document that is due."""
-        for part in self._batches(due_matches(match_ids, facts, self.landed("match_response")), match_path("matchId")):
+        due = self._found(due_matches(match_ids, facts, self.landed("match_response")))
+        for part in self._batches(due, match_path("matchId")):
             self._commit(fetch_matches(part, self.client), "match_response", "match", F.col("matchId"), F.lit(None))
+        return due
 
 
 def resume_fetch(fetch: ResumableFetch, requests: DataFrame, players: DataFrame, match_ids: DataFrame,
@@ -182,18 +193,11 @@ def resume_fetch(fetch: ResumableFetch, requests: DataFrame, players: DataFrame,
     Columns: ``kind``, ``request_key`` and ``start``, the page at which a listing goes on.
     """
     none = F.lit(None).cast("int").alias("start")
-    due = due_accounts(requests, players, fetch.landed("account_response")).select(
+    accounts = fetch.accounts(requests, players).select(
         F.lit("account").alias("kind"), F.col("player_key").alias("request_key"), none)
-    due = due.unionByName(due_listings(players, fetch.landed("id_page_response"), fetch.page_size).select(
-        F.lit("ids").alias("kind"), F.col("puuid").alias("request_key"), "start"))
-    due = due.unionByName(due_matches(match_ids, facts, fetch.landed("match_response")).select(
-        F.lit("match").alias("kind"), F.col("matchId").alias("request_key"), none))
-    work_root(fetch.spark)
-    due = due.checkpoint()
-    fetch.accounts(requests, players)
-    fetch.listings(players)
-    fetch.matches(match_ids, facts)
-    return due
+    listings = fetch.listings(players).select(F.lit("ids").alias("kind"), F.col("puuid").alias("request_key"), "start")
+    matches = fetch.matches(match_ids, facts).select(F.lit("match").alias("kind"), F.col("matchId").alias("request_key"), none)
+    return accounts.unionByName(listings).unionByName(matches)
 
 
 def fetch_and_load(fetch: ResumableFetch, store: Store, requests: DataFrame) -> DataFrame:

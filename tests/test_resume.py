@@ -11,6 +11,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PythonException
 
+from matchlake.plans import resume
 from matchlake.plans.listings import listing_coverage
 from matchlake.plans.reports import response_rejects
 from matchlake.plans.resume import ResumableFetch, due_listings, fetch_and_load
@@ -129,6 +130,22 @@ def test_long_listing_skips_landed_pages_without_reading_all_of_them_again(spark
     assert reads.count("id_page_response") == 2  # one more for each turn would grow with the longest listing
 
 
+def test_resumed_fetch_finds_what_is_due_once(spark, tmp_path, monkeypatch):
+    found = []
+    for name in ("due_accounts", "due_listings", "due_matches"):
+        monkeypatch.setattr(resume, name, lambda *args, f=getattr(resume, name): found.append(f.__name__) or f(*args))
+    fetch = fetch_with(spark, tmp_path)
+    fetch.landing.append(spark.createDataFrame([("AM1_1", 200, "{}", 1, DAY), ("AM1_2", 200, "[]", 1, DAY)], MATCH_RESPONSE_SCHEMA), "match_response")
+    requests = spark.createDataFrame([(i, n, "EU", None, DAY) for i, n in enumerate(["ann", "ben", "BEN", None])], PLAYER_REQUEST_SCHEMA)
+    players = spark.createDataFrame([("Ann", "EU", "p-ann"), ("Ann", "EU", "p-ann"), ("Gone", "EU", None)], PLAYER_SCHEMA)
+    pairs = [("p-ann", "AM1_0"), ("p-ann", "AM1_1"), ("p-ann", "AM1_2"), ("p-ann", "AM1_2"), (None, "AM1_5"), ("p-ann", None)]
+    pairs = spark.createDataFrame(pairs, "puuid string, matchId string")
+    due = resume.resume_fetch(fetch, requests, players, pairs, pairs.where("matchId = 'AM1_0'"))
+    assert sorted(map(tuple, due.collect())) == [
+        ("account", "BEN#EU", None), ("ids", "p-ann", 0), ("match", "AM1_2", None), ("match", "AM1_5", None)]
+    assert sorted(found) == ["due_accounts", "due_listings", "due_matches"]
+
+
 def test_batches_are_separate_ranges_and_hold_every_request_once(spark, tmp_path):
     fetch = fetch_with(spark, tmp_path)
     due = spark.range(950).selectExpr("concat('AM1_', id) AS matchId")
